@@ -15,6 +15,7 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": checkpoint,
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="clickscope-warehouse-"),
             "spark.driver.memory": "4g",
         },
     )
