@@ -82,3 +82,15 @@ def cast_with_default(col: Column, dtype: str, default=0) -> Column:
     """Numeric text to a number: empty text gives ``default``, unreadable
     text gives NULL."""
     return F.when(col == "", F.lit(default).cast(dtype)).otherwise(col.try_cast(dtype))
+
+
+def pin_column(df: DataFrame, col: str) -> DataFrame:
+    """Fix an expensive computed column behind a one-row generator.
+
+    Filter pushdown and projection collapsing substitute a column's whole
+    expression wherever it is read; for a parse result read by several
+    filters and keys that means parsing each row several times. Neither
+    rewrite crosses a generator, so the value is computed once per row.
+    """
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode(F.array(col)).alias(col))

@@ -24,6 +24,7 @@ from clickscope.functions.beacon import (
 from clickscope.functions.dates import format_instant, seconds_text_to_millis
 from clickscope.functions.delimited import java_trim
 from clickscope.operators.ranges import broadcast_if_small
+from clickscope.operators.relational import pin_column
 from clickscope.plans import geo
 from clickscope.sinks.files import write_partitioned
 from clickscope.session import scratch_path
@@ -71,11 +72,13 @@ def utc_day_of_millis(ms: Column) -> Column:
 
 
 def parsed_strict(lines: DataFrame) -> DataFrame:
-    return with_strict_params(lines.select("line"))
+    """``line, params``; the map is pinned so it is built once per line
+    however many of its fields later steps read."""
+    return pin_column(with_strict_params(lines.select("line")), "params")
 
 
 def parsed_lenient(lines: DataFrame, null_label: str = NULL_LABEL) -> DataFrame:
-    return with_lenient_params(lines.select("line"), null_label=null_label)
+    return pin_column(with_lenient_params(lines.select("line"), null_label=null_label), "params")
 
 
 def rejected_strict(lines: DataFrame) -> DataFrame:
