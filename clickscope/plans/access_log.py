@@ -28,7 +28,7 @@ from clickscope.functions.dates import format_instant
 from clickscope.operators.ranking import top_k_by_count
 from clickscope.operators.relational import count_by_key, count_rows, frequent_keys
 from clickscope.plans.geo import CITY_RANGES_CTE, enrich_geo, ipv4_long_sql
-from clickscope.session import scratch_path
+from clickscope.session import ensure_checkpoint_dir, scratch_path
 from clickscope.sources.files import read_lines, read_table
 
 
@@ -120,24 +120,25 @@ def requests_by_country(logs: DataFrame, city_ends: DataFrame) -> DataFrame:
     )
 
 
-_REPORT_SQL = """
-WITH g AS (
-  SELECT grouping_id() AS gid, response_code, ip_address, endpoint,
-         count(1) AS n, sum(content_size) AS size_sum,
-         min(content_size) AS size_min, max(content_size) AS size_max
-  FROM {logs}
-  GROUP BY GROUPING SETS ((), (response_code), (ip_address), (endpoint))
-)
+_GROUPED_SQL = """
+SELECT grouping_id() AS gid, response_code, ip_address, endpoint,
+       count(1) AS n, sum(content_size) AS size_sum,
+       min(content_size) AS size_min, max(content_size) AS size_max
+FROM {logs}
+GROUP BY GROUPING SETS ((), (response_code), (ip_address), (endpoint))
+"""
+
+_SECTIONS_SQL = """
 SELECT 'line_count' AS section, CAST(NULL AS STRING) AS key, n,
-       CAST(NULL AS DOUBLE) AS value FROM g WHERE gid = 7
-UNION ALL SELECT 'avg_size', NULL, size_sum DIV n, size_sum / n FROM g WHERE gid = 7
-UNION ALL SELECT 'min_size', NULL, size_min, NULL FROM g WHERE gid = 7
-UNION ALL SELECT 'max_size', NULL, size_max, NULL FROM g WHERE gid = 7
-UNION ALL SELECT 'status', CAST(response_code AS STRING), n, NULL FROM g WHERE gid = 3
-UNION ALL SELECT 'frequent_client', ip_address, n, NULL FROM g
+       CAST(NULL AS DOUBLE) AS value FROM {g} WHERE gid = 7
+UNION ALL SELECT 'avg_size', NULL, size_sum DIV n, size_sum / n FROM {g} WHERE gid = 7
+UNION ALL SELECT 'min_size', NULL, size_min, NULL FROM {g} WHERE gid = 7
+UNION ALL SELECT 'max_size', NULL, size_max, NULL FROM {g} WHERE gid = 7
+UNION ALL SELECT 'status', CAST(response_code AS STRING), n, NULL FROM {g} WHERE gid = 3
+UNION ALL SELECT 'frequent_client', ip_address, n, NULL FROM {g}
           WHERE gid = 5 AND (n > :threshold OR (:inclusive AND n = :threshold))
 UNION ALL SELECT 'top_endpoint', endpoint, n, NULL FROM (
-          SELECT endpoint, n FROM g WHERE gid = 6
+          SELECT endpoint, n FROM {g} WHERE gid = 6
           ORDER BY n DESC, endpoint DESC LIMIT :k)
 """
 
@@ -150,13 +151,16 @@ def access_log_report(
     ``n``), status counts, frequent clients and the top ``k`` endpoints.
 
     A single aggregation with grouping sets computes every section in one
-    pass over the parsed lines; the sections are cut from its result,
-    whose shuffle is reused rather than recomputed.
+    pass over the parsed lines. Its result (one row per status, client and
+    endpoint) is checkpointed to the shared checkpoint folder, so the
+    sections are cut from it without re-reading or re-parsing the logs.
     """
-    return logs.sparkSession.sql(
-        _REPORT_SQL,
-        args={"threshold": threshold, "k": k, "inclusive": inclusive},
-        logs=logs,
+    spark = logs.sparkSession
+    grouped = spark.sql(_GROUPED_SQL, logs=logs)
+    ensure_checkpoint_dir(spark)
+    grouped = grouped.checkpoint(eager=True)
+    return spark.sql(
+        _SECTIONS_SQL, args={"threshold": threshold, "k": k, "inclusive": inclusive}, g=grouped
     )
 
 
