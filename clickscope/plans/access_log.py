@@ -100,10 +100,11 @@ def heavy_endpoints_approx(logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Endpoints holding at least ``share`` of all valid requests.
 
     Counts come from a partial aggregation, so they are exact; the total
-    is a scalar subquery evaluated once and compared against each count.
+    is a scalar subquery summing those same counts, whose shuffle Spark
+    reuses, so the logs are read once.
     """
     counts = logs.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n_approx"))
-    total = logs.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n_approx")).scalar()
     return counts.where(F.col("n_approx") >= F.lit(share) * total)
 
 

@@ -2,9 +2,10 @@
 
 Scale notes: parsing is a per-row projection of native expressions.
 Geography is looked up once per distinct address text (client or server
-address), then joined back by text; that join is broadcast when the
-distinct addresses are few (checked) and is otherwise a shuffle join
-whose hot addresses adaptive execution splits. Monthly users and daily
+address), then joined back by text. The address side is derived from the
+events, so its size is known only at run time: adaptive execution measures
+it after its shuffle and broadcasts it when it is small; otherwise the join
+stays a shuffle join whose hot addresses adaptive execution splits. Monthly users and daily
 users are distinct aggregations keyed by (period, user), which Spark
 pre-aggregates before the shuffle, so the test account holding a tenth of
 all lines shrinks to one row per task.
@@ -23,7 +24,6 @@ from clickscope.functions.beacon import (
 )
 from clickscope.functions.dates import format_instant, seconds_text_to_millis
 from clickscope.functions.delimited import java_trim
-from clickscope.operators.ranges import broadcast_if_small
 from clickscope.operators.relational import pin_column
 from clickscope.plans import geo
 from clickscope.sinks.files import write_partitioned
@@ -171,7 +171,7 @@ def daily_uv_by_province(parsed: DataFrame, city_ends: DataFrame) -> DataFrame:
         param("userId").alias("user_id"),
     ).agg(F.count(F.lit(1)).alias("events"))
     addresses = per_key.select("ip").where(F.col("ip").isNotNull()).distinct()
-    places = broadcast_if_small(geo.enrich_geo(addresses, city_ends))
+    places = geo.enrich_geo(addresses, city_ends)
     located = per_key.join(places, per_key["ip"].eqNullSafe(places["ip"]), "left")
     unknown = F.lit(geo.UNKNOWN)
     return located.groupBy(
@@ -186,7 +186,7 @@ def add_geography(parsed: DataFrame, city_ends: DataFrame, unknown: str = geo.UN
     the address in its ``ip`` entry."""
     with_ip = parsed.withColumn("_ip", param("ip"))
     addresses = with_ip.select(F.col("_ip").alias("ip")).where(F.col("ip").isNotNull()).distinct()
-    places = broadcast_if_small(geo.enrich_geo(addresses, city_ends, unknown=unknown))
+    places = geo.enrich_geo(addresses, city_ends, unknown=unknown)
     joined = with_ip.join(places, with_ip["_ip"] == places["ip"], "left")
     label = F.lit(unknown)
     geo_map = F.create_map(
