@@ -94,3 +94,20 @@ def pin_column(df: DataFrame, col: str) -> DataFrame:
     """
     others = [c for c in df.columns if c != col]
     return df.select(*others, F.explode(F.array(col)).alias(col))
+
+
+def filter_well_formed(
+    lines: DataFrame, sep: str, exactly: int | None = None, at_least: int | None = None,
+    line_col: str = "line",
+) -> DataFrame:
+    """Keep non-empty lines whose field count (trailing empty fields not
+    counted) is ``exactly`` or ``at_least`` the given number."""
+    from clickscope.functions.delimited import split_fields
+
+    size = F.size(split_fields(F.col(line_col), sep))
+    cond = F.col(line_col) != ""
+    if exactly is not None:
+        cond = cond & (size == exactly)
+    if at_least is not None:
+        cond = cond & (size >= at_least)
+    return lines.where(cond)

@@ -43,6 +43,7 @@ def test_odd_tables(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), duck_connection(odd_dir), sql)
 
 
+# A made-up access-log line (documentation address range).
 GOOD = '192.0.2.7 - - [03/Feb/2024:09:15:02 -0800] "GET /docs/a?x=1 HTTP/1.1" 200 512'
 
 

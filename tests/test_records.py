@@ -35,6 +35,7 @@ def test_matches_reference_sql(spark, data_root, scale, job, sql):
 
 
 def test_word_edges(spark):
+    # Made-up log text.
     lines = ["a 1 11 12 a", "  a", "a  b ", "   ", "", "x\ty 10"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     counts = {r.word: r.n for r in W.word_count(df).collect()}

@@ -28,6 +28,7 @@ def test_odd_tables_match(spark, odd_dir):
     assert_matches(T.daily_pv_uv_job(spark, odd_dir), duck_connection(odd_dir), T.DAILY_PV_UV_SQL)
 
 
+# Made-up tracking lines for the edge cases below.
 def _line(day_time, guid="g1", url="http://a/", short=False):
     fields = [""] * 25
     fields[0], fields[1], fields[5], fields[17] = "1", url, guid, day_time
