@@ -69,18 +69,19 @@ def top_values_salted(
     value: str,
     n: int = 2,
     salts: int = 16,
-    seed: int = 17,
     out: str = "top_values",
 ) -> DataFrame:
     """``top_values_per_key`` for keys that hold a large share of the rows.
 
-    Rows get a salt in ``[0, salts)``; the top ``n`` is taken per
-    (key, salt) first, spreading a hot key over ``salts`` tasks, then per
-    key over at most ``n * salts`` survivors. The salt is its own column,
-    so keys are never rewritten. The result equals the unsalted one.
+    Rows get a salt in ``[0, salts)`` from a hash of their own values, so
+    a task recomputed after an executor loss assigns the same salts. The
+    top ``n`` is taken per (key, salt) first, spreading a hot key over
+    ``salts`` tasks, then per key over at most ``n * salts`` survivors. The
+    salt is its own column, so keys are never rewritten. The result equals
+    the unsalted one.
     """
     salted = df.where(F.col(value).isNotNull()).withColumn(
-        "_salt", F.floor(F.rand(seed) * salts).cast("int")
+        "_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")
     )
     first = rank_top_n(salted, [key, "_salt"], F.col(value).desc(), n).drop("rank")
     ranked = rank_top_n(first, key, F.col(value).desc(), n)
