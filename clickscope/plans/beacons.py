@@ -214,7 +214,7 @@ def beacon_etl(lines: DataFrame, city_ends: DataFrame, path: str) -> None:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, "beacon_log")
+    return read_lines(spark, data_dir, "beacon_log", parallel=True)
 
 
 def strict_from(spark: SparkSession, data_dir: str) -> DataFrame:

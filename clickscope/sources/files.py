@@ -41,9 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, data_dir: str, name: str, parallel: bool = True
+    spark: SparkSession, data_dir: str, name: str, parallel: bool = False
 ) -> DataFrame:
-    """A line table: one row per raw text line in column ``line``."""
+    """A line table: one row per raw text line in column ``line``.
+
+    ``parallel`` spreads a scan that arrived in few splits over all cores;
+    it pays off for CPU-heavy parsing (parameter maps, JSON documents) and
+    costs more than it saves for light parsing of small inputs."""
     df = read_table(spark, data_dir, name).select("line")
     return spread(df) if parallel else df
 
