@@ -15,6 +15,7 @@ read as the count 3.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +39,23 @@ def unique_records(records: DataFrame, topic: str | None = None) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def parse_click_lines(records: DataFrame, sep: str = "\t") -> DataFrame:
-    """Well-formed click messages as ``partition, offset, user, item,
-    category``; other field counts are dropped."""
-    text = F.regexp_replace(F.col("value").cast("string"), f"{sep}+\\z", "")
-    fields = F.split(text, sep, -1)
+# Field layout of click messages: tab-separated user, item, category.
+CLICK_LAYOUT = ["user", "item", "category"]
+
+
+def parse_click_lines(
+    records: DataFrame, sep: str = "\t", layout: list[str] = CLICK_LAYOUT
+) -> DataFrame:
+    """Well-formed click messages as ``partition, offset`` plus the fields
+    named by ``layout`` (for example ``user, brand, model`` with ``,``);
+    trailing separators are removed and other field counts are dropped."""
+    quoted = re.escape(sep)
+    text = F.regexp_replace(F.col("value").cast("string"), f"(?:{quoted})+\\z", "")
+    fields = F.split(text, quoted, -1)
     return (
         records.select("partition", "offset", fields.alias("f"))
-        .where(F.size("f") == 3)
-        .select(
-            "partition", "offset",
-            F.get("f", 0).alias("user"), F.get("f", 1).alias("item"), F.get("f", 2).alias("category"),
-        )
+        .where(F.size("f") == len(layout))
+        .select("partition", "offset", *[F.get("f", i).alias(name) for i, name in enumerate(layout)])
     )
 
 

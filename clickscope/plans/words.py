@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.delimited import split_fields
+from clickscope.operators.ranges import broadcast_if_small
 from clickscope.sources.files import read_lines
 
 # The stop list: the numbers 1 to 10 and 12, as exact text ("11" is not on it).
@@ -30,11 +31,20 @@ def tokenize(lines: DataFrame, keep_empty: bool = False, line_col: str = "line")
     return words if keep_empty else words.where(F.col("word") != "")
 
 
+def filter_stop_list(tokens: DataFrame, stop: list[str] | DataFrame = STOP_WORDS) -> DataFrame:
+    """Drop tokens on the stop list. A list becomes an ``IN`` test; a stop
+    table (one ``word`` column) is joined as an anti-join, broadcast when a
+    bounded row count shows it is small."""
+    if isinstance(stop, DataFrame):
+        return tokens.join(broadcast_if_small(stop.select("word").distinct()), "word", "left_anti")
+    return tokens.where(~F.col("word").isin(*stop))
+
+
 def word_count(lines: DataFrame, stop: list[str] = STOP_WORDS) -> DataFrame:
     """Case-sensitive counts of tokens not on the stop list (the empty
     token included)."""
     tokens = tokenize(lines, keep_empty=True)
-    return tokens.where(~F.col("word").isin(*stop)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return filter_stop_list(tokens, stop).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def dirty_token_count(lines: DataFrame, stop: list[str] = STOP_WORDS) -> DataFrame:

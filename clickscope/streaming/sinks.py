@@ -96,3 +96,15 @@ def stream_sink_text(
         batch.select(line.alias("value")).write.mode("overwrite").text(f"{prefix}-{batch_id}.{suffix}")
 
     return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, True)
+
+
+def console_preview(stream: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "append") -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch, for watching a
+    stream by hand; ``stream_batch_preview`` keeps them as a table."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", n)
+        .option("truncate", False)
+    )
+    return _run(writer, checkpoint, False)

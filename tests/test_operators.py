@@ -42,3 +42,18 @@ def test_stream_text_sink(spark, sf_dir, tmp_path):
     query.awaitTermination()
     back = spark.read.text(str(tmp_path / "out-0.txt"))
     assert back.count() == spark.read.parquet(f"{sf_dir}/members.parquet").count()
+
+
+def test_stop_list_as_table_and_click_layout(spark):
+    from clickscope.plans.topics import parse_click_lines
+    from clickscope.plans.words import filter_stop_list
+
+    tokens = spark.createDataFrame([("a",), ("1",), ("12",), ("11",)], "word string")
+    stop = spark.createDataFrame([("1",), ("12",)], "word string")
+    assert sorted(r.word for r in filter_stop_list(tokens, stop).collect()) == ["11", "a"]
+    # Made-up comma-separated click messages.
+    records = spark.createDataFrame(
+        [(0, 1, bytearray(b"u1,brand,model,")), (0, 2, bytearray(b"u2,brand"))], "partition int, offset bigint, value binary"
+    )
+    got = parse_click_lines(records, ",", ["user", "brand", "model"]).collect()
+    assert [(r.user, r.brand, r.model) for r in got] == [("u1", "brand", "model")]
