@@ -198,6 +198,9 @@ def add_geography(parsed: DataFrame, city_ends: DataFrame, unknown: str = geo.UN
     return joined.select("line", F.map_concat(rest, geo_map).alias("params"))
 
 
+ETL_SCHEMA = "params map<string,string>, day string"
+
+
 def beacon_etl(lines: DataFrame, city_ends: DataFrame, path: str) -> None:
     """Lenient parse, geography, UTC day; written partitioned by day.
     Rerunning a day replaces that day only."""
@@ -254,9 +257,9 @@ def beacon_event_table_job(
 ) -> DataFrame:
     """Write the event table partitioned by day; return it as read back."""
     path = out_path or scratch_path(spark, "beacon_events")
-    write_partitioned(event_table(strict_from(spark, data_dir)), path, ["day"])
-    cols = [c for c, _ in EVENT_COLUMNS] + ["extra", "day"]
-    return spark.read.parquet(path).select(*cols)
+    table = event_table(strict_from(spark, data_dir))
+    write_partitioned(table, path, ["day"])
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def beacon_daily_events_by_kind_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,5 +304,5 @@ def beacon_etl_job(
 ) -> DataFrame:
     path = out_path or scratch_path(spark, "beacon_etl")
     beacon_etl(_lines(spark, data_dir), read_table(spark, data_dir, "ip_city_ends"), path)
-    return spark.read.parquet(path).select("params", "day")
+    return spark.read.schema(ETL_SCHEMA).parquet(path)
 

@@ -195,7 +195,9 @@ def track_log_ingest_job(
     records = parse_track_records(read_lines(spark, data_dir, "track_log"))
     path = out_path or scratch_path(spark, "track_visits")
     write_partitioned(records, path, ["day"])
-    return spark.read.parquet(path)
+    # Read with the written schema so ``day`` stays text (partition-type
+    # inference would turn it into a date).
+    return spark.read.schema(records.schema).parquet(path)
 
 
 # --------------------------------------------------------------------------
@@ -230,3 +232,17 @@ SELECT (d - CAST(dayofweek(d) AS INTEGER))::DATE AS week_start,
        count(*) AS pv, count(DISTINCT guid) AS uv
 FROM d WHERE d IS NOT NULL GROUP BY 1, 2
 """
+
+TRACK_LOG_FIRST_ROWS_SQL = """
+WITH f AS (
+  SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log
+), r AS (
+  SELECT TRY_CAST(f[1] AS BIGINT) AS id,
+         try_strptime(substr(f[18], 1, 19), '%Y-%m-%d %H:%M:%S') AS track_time,
+         substr(f[18], 1, 10) AS day, f[2] AS url, f[6] AS guid, f[14] AS ip
+  FROM f WHERE len(f) >= 18 AND length(f[18]) >= 10
+)
+SELECT * FROM r
+ORDER BY id NULLS LAST, track_time NULLS LAST, day NULLS LAST, url NULLS LAST, guid NULLS LAST, ip NULLS LAST
+LIMIT 10
+"""

@@ -18,6 +18,7 @@ def con(sf_dir):
         (T.daily_uv_job, T.DAILY_UV_SQL),
         (T.daily_visitor_pairs_job, T.DAILY_VISITOR_PAIRS_SQL),
         (T.weekly_pv_uv_job, T.WEEKLY_PV_UV_SQL),
+        (T.track_log_first_rows_job, T.TRACK_LOG_FIRST_ROWS_SQL),
     ],
 )
 def test_reports_match_reference_sql(spark, sf_dir, con, job, sql):
