@@ -20,9 +20,9 @@ def ipv4_to_long(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid address, else NULL."""
     parts = F.split(ip, r"\.")
     packed = (
-        F.get(parts, 0).cast("bigint") * 16777216
-        + F.get(parts, 1).cast("bigint") * 65536
-        + F.get(parts, 2).cast("bigint") * 256
-        + F.get(parts, 3).cast("bigint")
+        F.get(parts, 0).try_cast("bigint") * 16777216
+        + F.get(parts, 1).try_cast("bigint") * 65536
+        + F.get(parts, 2).try_cast("bigint") * 256
+        + F.get(parts, 3).try_cast("bigint")
     )
     return F.when(is_valid_ipv4(ip), packed)

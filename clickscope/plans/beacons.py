@@ -104,7 +104,7 @@ def users_with_id(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.map_contains_key("params", "userId")).select(
         "line",
         param("userId").alias("user_id"),
-        param("s_time").cast("bigint").alias("s_time"),
+        param("s_time").try_cast("bigint").alias("s_time"),
     )
 
 
@@ -126,16 +126,16 @@ def event_table(parsed: DataFrame) -> DataFrame:
     cols = []
     for out, key in EVENT_COLUMNS:
         value = param(key)
-        cols.append((value.cast("bigint") if out == "s_time" else value).alias(out))
+        cols.append((value.try_cast("bigint") if out == "s_time" else value).alias(out))
     extra = F.map_filter("params", lambda k, _: ~k.isin(*promoted))
-    s_time = param("s_time").cast("bigint")
+    s_time = param("s_time").try_cast("bigint")
     return parsed.where(F.size("params") > 0).select(
         *cols, extra.alias("extra"), utc_day_of_millis(s_time).alias("day")
     )
 
 
 def daily_events_by_kind(parsed: DataFrame) -> DataFrame:
-    s_time = param("s_time").cast("bigint")
+    s_time = param("s_time").try_cast("bigint")
     return (
         parsed.where(s_time.isNotNull())
         .groupBy(utc_day_of_millis(s_time).alias("day"), param("en").alias("en"))
@@ -146,7 +146,7 @@ def daily_events_by_kind(parsed: DataFrame) -> DataFrame:
 
 def monthly_active_users(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct (yyyyMM in ``tz``, userId) pairs: a list, not a count."""
-    s_time = param("s_time").cast("bigint")
+    s_time = param("s_time").try_cast("bigint")
     kept = parsed.where(F.map_contains_key("params", "userId") & s_time.isNotNull())
     return kept.select(
         format_instant(F.timestamp_millis(s_time), "yyyyMM", tz).alias("month"),
@@ -163,7 +163,7 @@ def daily_uv_by_province(parsed: DataFrame, city_ends: DataFrame) -> DataFrame:
     """Events and distinct users per (UTC day, country, province) of the
     client address. Events are first reduced to (day, address, user)
     counts; addresses are enriched once and joined back."""
-    s_time = param("s_time").cast("bigint")
+    s_time = param("s_time").try_cast("bigint")
     kept = parsed.where(s_time.isNotNull() & F.map_contains_key("params", "userId"))
     per_key = kept.groupBy(
         utc_day_of_millis(s_time).alias("day"),
@@ -206,7 +206,7 @@ def beacon_etl(lines: DataFrame, city_ends: DataFrame, path: str) -> None:
     Rerunning a day replaces that day only."""
     parsed = parsed_lenient(lines).where(F.size("params") > 0)
     events = add_geography(parsed, city_ends)
-    s_time = param("s_time").cast("bigint")
+    s_time = param("s_time").try_cast("bigint")
     out = events.select("params", utc_day_of_millis(s_time).alias("day"))
     write_partitioned(out, path, ["day"])
 
