@@ -57,12 +57,17 @@ def hire_dates(staff: DataFrame) -> DataFrame:
     )
 
 
-def calendar_dimensions(dated: DataFrame, col: str = "hire_date") -> DataFrame:
+def calendar_dimensions(
+    dated: DataFrame, col: str = "hire_date", keep: tuple[str, ...] = ("eid",), with_hour: bool = False
+) -> DataFrame:
+    """Year, quarter, month, Sunday-based week and day of month; with
+    ``with_hour`` also the hour, for timestamp columns."""
     d = F.col(col)
+    hour = [F.hour(d).alias("hour")] if with_hour else []
     return dated.select(
-        "eid", col,
+        *keep, col,
         F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
-        week_of_year_sunday(d).alias("week"), F.dayofmonth(d).alias("day"),
+        week_of_year_sunday(d).alias("week"), F.dayofmonth(d).alias("day"), *hour,
     )
 
 
