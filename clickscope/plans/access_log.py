@@ -24,7 +24,7 @@ from clickscope.functions.access_log import (
     is_valid_access_line,
     request_time,
 )
-from clickscope.functions.dates import format_instant
+from clickscope.functions.dates import format_instant, wall_clock
 from clickscope.operators.ranking import top_k_by_count
 from clickscope.operators.relational import count_by_key, count_rows, frequent_keys
 from clickscope.plans.geo import CITY_RANGES_CTE, enrich_geo, ipv4_long_sql
@@ -87,6 +87,19 @@ def daily_unique_clients(logs: DataFrame) -> DataFrame:
     )
 
 
+def hourly_requests(logs: DataFrame) -> DataFrame:
+    """Traffic per UTC hour: requests, bytes sent and distinct clients."""
+    ts = request_time(F.col("date_time"))
+    hourly = logs.withColumn("day", format_instant(ts, "yyyy-MM-dd", "UTC")).withColumn(
+        "hour", F.hour(wall_clock(ts, "UTC"))
+    )
+    return hourly.where(F.col("day").isNotNull()).groupBy("day", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("content_size").alias("bytes"),
+        F.count_distinct("ip_address").alias("clients"),
+    )
+
+
 def endpoint_clients_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact requests and estimated distinct clients per endpoint, with a
     fixed-size sketch per endpoint instead of a distinct set."""
@@ -248,6 +261,10 @@ def access_daily_unique_clients_job(spark: SparkSession, data_dir: str) -> DataF
     return daily_unique_clients(requests_from(spark, data_dir))
 
 
+def access_hourly_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_requests(requests_from(spark, data_dir))
+
+
 def access_endpoint_clients_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoint_clients_approx(requests_from(spark, data_dir))
 
@@ -329,3 +346,9 @@ SELECT coalesce(g.country, 'unknown') AS country, coalesce(g.province, 'unknown'
 FROM c LEFT JOIN ranges g ON c.ip_long BETWEEN g.ip_start AND g.ip_end
 GROUP BY 1, 2
 """
+ACCESS_HOURLY_REQUESTS_SQL = _DAYS_SQL + """
+, h AS (SELECT *, hour(try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC')::INTEGER AS hour FROM d)
+SELECT day, hour, count(*) AS requests, sum(content_size)::BIGINT AS bytes,
+       count(DISTINCT ip_address) AS clients
+FROM h WHERE day IS NOT NULL GROUP BY 1, 2
+"""
