@@ -306,3 +306,23 @@ def beacon_etl_job(
     beacon_etl(_lines(spark, data_dir), read_table(spark, data_dir, "ip_city_ends"), path)
     return spark.read.schema(ETL_SCHEMA).parquet(path)
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# --------------------------------------------------------------------------
+
+# Characters a classic trim removes: U+0001 to U+0020.
+_TRIM_CHARS_SQL = " || ".join(f"chr({i})" for i in range(1, 33))
+
+BEACON_SERVER_TIME_SQL = f"""
+WITH p AS (SELECT string_split(line, '^A') AS f FROM beacon_log),
+t AS (SELECT DISTINCT trim(f[2], {_TRIM_CHARS_SQL}) AS time_text FROM p WHERE len(f) >= 2),
+m AS (
+  SELECT time_text,
+         CASE WHEN regexp_full_match(time_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN trunc(time_text::DECIMAL(38, 18) * 1000)::BIGINT END AS epoch_ms
+  FROM t
+)
+SELECT time_text, epoch_ms, epoch_ms(epoch_ms) AS ts FROM m
+"""

@@ -224,3 +224,11 @@ def test_event_table_and_etl(spark, table, tmp_path):
     # Rerunning replaces the written days instead of adding copies.
     B.beacon_etl_job(spark, data_dir, str(tmp_path / "etl"))
     assert spark.read.parquet(str(tmp_path / "etl")).count() == len(kept)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_server_time_matches_reference_sql(spark, data_root, scale):
+    from tests.oracle import assert_matches, duck_connection
+
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(B.beacon_server_time_job(spark, data_dir), duck_connection(data_dir), B.BEACON_SERVER_TIME_SQL)
