@@ -326,3 +326,24 @@ m AS (
 )
 SELECT time_text, epoch_ms, epoch_ms(epoch_ms) AS ts FROM m
 """
+
+# Java whitespace: ASCII controls 9-13 and 28-31, space, and the Unicode
+# space separators except the no-break ones.
+_BLANK_SQL = (
+    "'[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}"
+    "\\x{2008}-\\x{200A}\\x{2028}\\x{2029}\\x{205F}\\x{3000}]*'"
+)
+
+BEACON_REJECTED_LINES_SQL = f"""
+WITH t AS (
+  SELECT line, regexp_full_match(line, {_BLANK_SQL}) AS blank,
+         string_split(regexp_replace(trim(line, {_TRIM_CHARS_SQL}), '(\\^A)+$', ''), '^A') AS f
+  FROM beacon_log
+), r AS (
+  SELECT line, CASE WHEN blank THEN 'blank'
+                    WHEN len(f) <> 3 THEN 'fields'
+                    WHEN strpos(f[3], '?') = 0 THEN 'no_query' END AS reason
+  FROM t
+)
+SELECT line, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -232,3 +232,11 @@ def test_server_time_matches_reference_sql(spark, data_root, scale):
 
     data_dir = f"{data_root}/{scale}"
     assert_matches(B.beacon_server_time_job(spark, data_dir), duck_connection(data_dir), B.BEACON_SERVER_TIME_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejected_lines_match_reference_sql(spark, data_root, scale):
+    from tests.oracle import assert_matches, duck_connection
+
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(B.beacon_rejected_lines_job(spark, data_dir), duck_connection(data_dir), B.BEACON_REJECTED_LINES_SQL)
