@@ -186,3 +186,29 @@ s AS (SELECT * FROM (VALUES (0, 100), (1, 200), (2, 0), (3, 500)) t(partition, s
 SELECT r.topic, r.partition, r."offset", decode(r.key) AS key, decode(r.value) AS value
 FROM r JOIN s USING (partition) WHERE r."offset" >= s.start
 """
+
+CLICK_EVENTS_EXTRACT_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records WHERE topic = 'click-events'),
+t AS (SELECT partition, "offset", decode(value) AS v FROM r),
+j AS (
+  SELECT partition, "offset",
+         CASE WHEN json_valid(v) THEN v
+              WHEN json_valid(replace(v, chr(39), '"')) THEN replace(v, chr(39), '"') END AS doc
+  FROM t
+)
+SELECT partition, "offset",
+       json_extract_string(doc, '$.uid') AS uid,
+       TRY_CAST(TRY_CAST(json_extract_string(doc, '$.event_time') AS DECIMAL(38, 6)) AS BIGINT) AS event_time,
+       json_extract_string(doc, '$.os_type') AS os_type,
+       TRY_CAST(TRY_CAST(json_extract_string(doc, '$.click_count') AS DOUBLE) AS BIGINT) AS click_count
+FROM j
+"""
+
+EVENT_TIME_LABELS_SQL = f"""
+WITH e AS ({CLICK_EVENTS_EXTRACT_SQL})
+SELECT DISTINCT event_time,
+       strftime(epoch_ms(event_time), '%Y-%m-%d') AS day,
+       strftime(epoch_ms(event_time), '%Y%m') AS month,
+       strftime(epoch_ms(event_time), '%Y-%m-%d %H:%M:%S.%g') AS "full"
+FROM e WHERE event_time IS NOT NULL
+"""

@@ -105,3 +105,15 @@ def test_replay_counts_copies_once(spark, odd_dir):
     keys = Counter((r.topic, r.partition, r.offset) for r in df.collect())
     assert all(n == 1 for n in keys.values())
     assert all(r.partition in T.REPLAY_OFFSETS for r in df.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_click_events_match_reference_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(T.click_events_extract_job(spark, data_dir), duck_connection(data_dir), T.CLICK_EVENTS_EXTRACT_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_time_labels_match_reference_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(T.event_time_labels_job(spark, data_dir), duck_connection(data_dir), T.EVENT_TIME_LABELS_SQL)
