@@ -347,3 +347,43 @@ WITH t AS (
 )
 SELECT line, reason FROM r WHERE reason IS NOT NULL
 """
+
+# Distinct clientIp values of the strict dialect: usable lines only; the
+# last clientIp piece whose value decodes (no '%' without two hex digits,
+# '+' as space) and is not blank wins.
+_CLIENT_IPS_SQL = f"""
+WITH t AS (
+  SELECT regexp_full_match(line, {_BLANK_SQL}) AS blank,
+         string_split(regexp_replace(trim(line, {_TRIM_CHARS_SQL}), '(\\\\^A)+$', ''), '^A') AS f
+  FROM beacon_log
+), u AS (SELECT f FROM t WHERE NOT blank AND len(f) = 3 AND strpos(f[3], '?') > 0),
+c AS (
+  SELECT list_filter(
+           list_transform(
+             list_filter(string_split(substr(f[3], strpos(f[3], '?') + 1), '&'),
+                         lambda x: starts_with(x, 'clientIp=')),
+             lambda x: CASE WHEN NOT regexp_matches(substr(x, 10),
+                                '%([^0-9a-fA-F]|[0-9a-fA-F][^0-9a-fA-F]|[0-9a-fA-F]?$)')
+                       THEN try(url_decode(replace(substr(x, 10), '+', ' '))) END),
+           lambda v: v IS NOT NULL AND NOT regexp_full_match(v, {_BLANK_SQL})) AS vals
+  FROM u
+), a AS (SELECT DISTINCT vals[-1] AS ip FROM c WHERE len(vals) > 0)
+, n AS (SELECT ip, {geo.ipv4_valid_sql('ip')} AS is_valid, {geo.ipv4_long_sql('ip')} AS ip_long FROM a)
+, {geo.CITY_RANGES_CTE}
+"""
+
+IPV4_NORMALIZE_SQL = _CLIENT_IPS_SQL + "SELECT ip, is_valid, ip_long FROM n"
+IP_CITY_LOOKUP_SQL = _CLIENT_IPS_SQL + """
+SELECT n.ip, n.ip_long, g.country, g.province, g.city
+FROM n JOIN ranges g ON n.ip_long BETWEEN g.ip_start AND g.ip_end WHERE n.is_valid
+"""
+IP_DISTRICT_LOOKUP_SQL = _CLIENT_IPS_SQL + """
+SELECT n.ip, n.ip_long, d.country, d.province, d.city, d.district, d.isp
+FROM n LEFT JOIN ip_districts d ON n.ip_long BETWEEN d.ip_start AND d.ip_end WHERE n.is_valid
+"""
+ENRICH_GEO_SQL = _CLIENT_IPS_SQL + """
+SELECT n.ip,
+       coalesce(g.country, 'unknown') AS country, coalesce(g.province, 'unknown') AS province,
+       CASE WHEN g.ip_end IS NULL THEN 'unknown' ELSE coalesce(nullif(g.city, ''), 'unknown') END AS city
+FROM n LEFT JOIN ranges g ON n.ip_long BETWEEN g.ip_start AND g.ip_end
+"""

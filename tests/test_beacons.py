@@ -240,3 +240,20 @@ def test_rejected_lines_match_reference_sql(spark, data_root, scale):
 
     data_dir = f"{data_root}/{scale}"
     assert_matches(B.beacon_rejected_lines_job(spark, data_dir), duck_connection(data_dir), B.BEACON_REJECTED_LINES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (B.ipv4_normalize_job, B.IPV4_NORMALIZE_SQL),
+        (B.ip_city_lookup_job, B.IP_CITY_LOOKUP_SQL),
+        (B.ip_district_lookup_job, B.IP_DISTRICT_LOOKUP_SQL),
+        (B.enrich_geo_job, B.ENRICH_GEO_SQL),
+    ],
+)
+def test_geography_matches_reference_sql(spark, data_root, scale, job, sql):
+    from tests.oracle import assert_matches, duck_connection
+
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(job(spark, data_dir), duck_connection(data_dir), sql)
