@@ -354,7 +354,7 @@ SELECT line, reason FROM r WHERE reason IS NOT NULL
 _CLIENT_IPS_SQL = f"""
 WITH t AS (
   SELECT regexp_full_match(line, {_BLANK_SQL}) AS blank,
-         string_split(regexp_replace(trim(line, {_TRIM_CHARS_SQL}), '(\\\\^A)+$', ''), '^A') AS f
+         string_split(regexp_replace(trim(line, {_TRIM_CHARS_SQL}), '(\\^A)+$', ''), '^A') AS f
   FROM beacon_log
 ), u AS (SELECT f FROM t WHERE NOT blank AND len(f) = 3 AND strpos(f[3], '?') > 0),
 c AS (
@@ -387,3 +387,46 @@ SELECT n.ip,
        CASE WHEN g.ip_end IS NULL THEN 'unknown' ELSE coalesce(nullif(g.city, ''), 'unknown') END AS city
 FROM n LEFT JOIN ranges g ON n.ip_long BETWEEN g.ip_start AND g.ip_end
 """
+
+
+def _strict_param_sql(name: str) -> str:
+    """Last decodable, non-blank value of query parameter ``name`` (strict
+    dialect), as a DuckDB expression over the request field ``f[3]``."""
+    prefix = f"{name}="
+    return f"""list_filter(
+      list_transform(
+        list_filter(string_split(substr(f[3], strpos(f[3], '?') + 1), '&'),
+                    lambda x: starts_with(x, '{prefix}')),
+        lambda x: CASE WHEN NOT regexp_matches(substr(x, {len(prefix) + 1}),
+                         '%([^0-9a-fA-F]|[0-9a-fA-F][^0-9a-fA-F]|[0-9a-fA-F]?$)')
+                  THEN try(url_decode(replace(substr(x, {len(prefix) + 1}), '+', ' '))) END),
+      lambda v: v IS NOT NULL AND NOT regexp_full_match(v, {_BLANK_SQL}))[-1]"""
+
+
+_SERVER_MS_SQL = f"""CASE WHEN regexp_full_match(trim(f[2], {_TRIM_CHARS_SQL}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+  THEN trunc(trim(f[2], {_TRIM_CHARS_SQL})::DECIMAL(38, 18) * 1000)::BIGINT::VARCHAR END"""
+
+_STRICT_EVENTS_SQL = f"""
+WITH t AS (
+  SELECT regexp_full_match(line, {_BLANK_SQL}) AS blank,
+         string_split(regexp_replace(trim(line, {_TRIM_CHARS_SQL}), '(\\^A)+$', ''), '^A') AS f
+  FROM beacon_log
+), u AS (SELECT f FROM t WHERE NOT blank AND len(f) = 3 AND strpos(f[3], '?') > 0),
+s AS (
+  SELECT {_strict_param_sql('en')} AS en,
+         TRY_CAST(coalesce({_strict_param_sql('s_time')}, {_SERVER_MS_SQL}) AS BIGINT) AS s_time
+  FROM u
+)
+"""
+
+_KIND_NAME_SQL = "CASE en " + " ".join(f"WHEN '{code}' THEN '{name}'" for code, _, name in EVENT_KINDS) + " END"
+_KIND_ID_SQL = "CASE en " + " ".join(f"WHEN '{code}' THEN {kid}" for code, kid, _ in EVENT_KINDS) + " END"
+
+BEACON_EVENT_KINDS_SQL = _STRICT_EVENTS_SQL + f"""
+SELECT en, {_KIND_ID_SQL} AS kind_id, {_KIND_NAME_SQL} AS kind_name, count(*) AS n
+FROM s WHERE en IS NOT NULL GROUP BY en
+"""
+BEACON_DAILY_EVENTS_BY_KIND_SQL = _STRICT_EVENTS_SQL + f"""
+SELECT strftime(epoch_ms(s_time), '%Y-%m-%d') AS day, en, {_KIND_NAME_SQL} AS kind_name, count(*) AS n
+FROM s WHERE s_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -257,3 +257,18 @@ def test_geography_matches_reference_sql(spark, data_root, scale, job, sql):
 
     data_dir = f"{data_root}/{scale}"
     assert_matches(job(spark, data_dir), duck_connection(data_dir), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (B.beacon_event_kinds_job, B.BEACON_EVENT_KINDS_SQL),
+        (B.beacon_daily_events_by_kind_job, B.BEACON_DAILY_EVENTS_BY_KIND_SQL),
+    ],
+)
+def test_event_kinds_match_reference_sql(spark, data_root, scale, job, sql):
+    from tests.oracle import assert_matches, duck_connection
+
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(job(spark, data_dir), duck_connection(data_dir), sql)
