@@ -414,7 +414,9 @@ WITH t AS (
 ), u AS (SELECT f FROM t WHERE NOT blank AND len(f) = 3 AND strpos(f[3], '?') > 0),
 s AS (
   SELECT {_strict_param_sql('en')} AS en,
-         TRY_CAST(coalesce({_strict_param_sql('s_time')}, {_SERVER_MS_SQL}) AS BIGINT) AS s_time
+         TRY_CAST(coalesce({_strict_param_sql('s_time')}, {_SERVER_MS_SQL}) AS BIGINT) AS s_time,
+         {_strict_param_sql('userId')} AS user_id,
+         {_strict_param_sql('clientIp')} AS client_ip
   FROM u
 )
 """
@@ -430,3 +432,16 @@ BEACON_DAILY_EVENTS_BY_KIND_SQL = _STRICT_EVENTS_SQL + f"""
 SELECT strftime(epoch_ms(s_time), '%Y-%m-%d') AS day, en, {_KIND_NAME_SQL} AS kind_name, count(*) AS n
 FROM s WHERE s_time IS NOT NULL GROUP BY 1, 2
 """
+
+BEACON_DAILY_UV_BY_PROVINCE_SQL = _STRICT_EVENTS_SQL + f"""
+, a AS (SELECT DISTINCT client_ip AS ip FROM s WHERE client_ip IS NOT NULL)
+, n AS (SELECT ip, {geo.ipv4_long_sql('ip')} AS ip_long FROM a)
+, {geo.CITY_RANGES_CTE}
+, g AS (SELECT n.ip, r.country, r.province FROM n LEFT JOIN ranges r ON n.ip_long BETWEEN r.ip_start AND r.ip_end)
+SELECT strftime(epoch_ms(s.s_time), '%Y-%m-%d') AS day,
+       coalesce(g.country, 'unknown') AS country, coalesce(g.province, 'unknown') AS province,
+       count(*) AS events, count(DISTINCT s.user_id) AS users
+FROM s LEFT JOIN g ON s.client_ip = g.ip
+WHERE s.s_time IS NOT NULL AND s.user_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
