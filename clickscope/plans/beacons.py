@@ -445,3 +445,40 @@ FROM s LEFT JOIN g ON s.client_ip = g.ip
 WHERE s.s_time IS NOT NULL AND s.user_id IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def _lenient_param_sql(name: str) -> str:
+    """Last value of query parameter ``name`` in the lenient dialect (stray
+    '%' kept literally, '+' as space, 'null' relabelled), NULL when absent.
+    The stray-'%' repair runs three times because DuckDB's patterns cannot
+    look ahead without consuming."""
+    prefix = f"{name}="
+    raw = f"substr(x, {len(prefix) + 1})"
+    stray = "'%([^0-9a-fA-F]|[0-9a-fA-F][^0-9a-fA-F]|[0-9a-fA-F]?$)'"
+    for _ in range(3):
+        raw = f"regexp_replace({raw}, {stray}, '%25\\1', 'g')"
+    value = f"try(url_decode(replace({raw}, '+', ' ')))"
+    return f"""list_transform(
+      list_filter(string_split(substr(f[3], strpos(f[3], '?') + 1), '&'),
+                  lambda x: starts_with(x, '{prefix}')),
+      lambda x: CASE WHEN {value} = 'null' THEN '{NULL_LABEL}' ELSE {value} END)"""
+
+
+_LENIENT_USERS_SQL = f"""
+WITH t AS (
+  SELECT line, string_split(regexp_replace(line, '(\\^A)+$', ''), '^A') AS f FROM beacon_log
+), u AS (SELECT line, f FROM t WHERE len(f) >= 3 AND strpos(f[3], '?') > 0),
+s AS (
+  SELECT line, {_lenient_param_sql('userId')} AS ids,
+         TRY_CAST({_SERVER_MS_SQL} AS BIGINT) AS s_time
+  FROM u
+)
+"""
+
+BEACON_USERS_WITH_ID_SQL = _LENIENT_USERS_SQL + """
+SELECT line, ids[-1] AS user_id, s_time FROM s WHERE len(ids) > 0
+"""
+MONTHLY_ACTIVE_USERS_SQL = _LENIENT_USERS_SQL + """
+SELECT DISTINCT strftime(epoch_ms(s_time), '%Y%m') AS month, ids[-1] AS user_id
+FROM s WHERE len(ids) > 0 AND s_time IS NOT NULL
+"""

@@ -266,6 +266,8 @@ def test_geography_matches_reference_sql(spark, data_root, scale, job, sql):
         (B.beacon_event_kinds_job, B.BEACON_EVENT_KINDS_SQL),
         (B.beacon_daily_events_by_kind_job, B.BEACON_DAILY_EVENTS_BY_KIND_SQL),
         (B.beacon_daily_uv_by_province_job, B.BEACON_DAILY_UV_BY_PROVINCE_SQL),
+        (B.beacon_users_with_id_job, B.BEACON_USERS_WITH_ID_SQL),
+        (B.monthly_active_users_job, B.MONTHLY_ACTIVE_USERS_SQL),
     ],
 )
 def test_event_kinds_match_reference_sql(spark, data_root, scale, job, sql):
