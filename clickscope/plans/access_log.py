@@ -352,3 +352,15 @@ SELECT day, hour, count(*) AS requests, sum(content_size)::BIGINT AS bytes,
        count(DISTINCT ip_address) AS clients
 FROM h WHERE day IS NOT NULL GROUP BY 1, 2
 """
+
+ACCESS_LOG_REPORT_SQL = _REQUESTS_SQL + """
+, g AS (SELECT count(*) AS n, sum(content_size) AS s, min(content_size) AS mn, max(content_size) AS mx FROM r)
+SELECT 'line_count' AS section, NULL::VARCHAR AS key, n, NULL::DOUBLE AS value FROM g
+UNION ALL SELECT 'avg_size', NULL, (s // n)::BIGINT, s / n FROM g
+UNION ALL SELECT 'min_size', NULL, mn, NULL FROM g
+UNION ALL SELECT 'max_size', NULL, mx, NULL FROM g
+UNION ALL SELECT 'status', response_code::VARCHAR, count(*), NULL FROM r GROUP BY response_code
+UNION ALL SELECT 'frequent_client', ip_address, count(*), NULL FROM r GROUP BY ip_address HAVING count(*) > 20
+UNION ALL (SELECT 'top_endpoint', endpoint, count(*) AS n, NULL FROM r GROUP BY endpoint
+           ORDER BY n DESC, endpoint DESC LIMIT 5)
+"""

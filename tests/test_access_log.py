@@ -25,6 +25,7 @@ def con(sf_dir):
         (A.access_daily_unique_clients_job, A.ACCESS_DAILY_UNIQUE_CLIENTS_SQL),
         (A.access_requests_by_country_job, A.ACCESS_REQUESTS_BY_COUNTRY_SQL),
         (A.access_hourly_requests_job, A.ACCESS_HOURLY_REQUESTS_SQL),
+        (A.access_log_report_job, A.ACCESS_LOG_REPORT_SQL),
         (geo.ip_city_ranges_job, geo.IP_CITY_RANGES_SQL),
     ],
 )
