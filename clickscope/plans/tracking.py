@@ -246,3 +246,15 @@ SELECT * FROM r
 ORDER BY id NULLS LAST, track_time NULLS LAST, day NULLS LAST, url NULLS LAST, guid NULLS LAST, ip NULLS LAST
 LIMIT 10
 """
+
+_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER"}
+TRACK_LOG_INGEST_SQL = (
+    "WITH f AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log)\nSELECT "
+    + ", ".join(
+        (f"TRY_CAST(f[{i + 1}] AS {_DUCK_TYPES[_NUMERIC[name]]})" if name in _NUMERIC
+         else f"try_strptime(substr(f[{i + 1}], 1, 19), '%Y-%m-%d %H:%M:%S')" if name == "track_time"
+         else f"f[{i + 1}]") + f" AS {name}"
+        for i, name in enumerate(TRACK_FIELDS)
+    )
+    + f", substr(f[{_TIME_FIELD + 1}], 1, 10) AS day\nFROM f WHERE len(f) >= 18 AND length(f[18]) >= 10"
+)

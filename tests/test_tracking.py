@@ -76,3 +76,10 @@ def test_first_rows_are_ordered(spark, sf_dir):
     assert len(rows) == 10
     ids = [r.id for r in rows]
     assert ids == sorted(ids)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_matches_reference_sql(spark, data_root, scale, tmp_path):
+    data_dir = f"{data_root}/{scale}"
+    table = T.track_log_ingest_job(spark, data_dir, str(tmp_path / "visits"))
+    assert_matches(table.select(*T.TRACK_FIELDS, "day"), duck_connection(data_dir), T.TRACK_LOG_INGEST_SQL)
