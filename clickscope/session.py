@@ -9,9 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC session clock (calendar
 # helpers still take an explicit zone), adaptive execution for runtime
-# re-planning of joins, partition counts and skewed partitions, and no UI.
+# re-planning of joins, partition counts and skewed partitions, streaming
+# state in RocksDB (off the JVM heap, checkpointed as changelogs) so large
+# per-key and de-duplication state does not pressure executor memory, and
+# no UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
