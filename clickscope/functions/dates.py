@@ -43,10 +43,6 @@ def local_date(ts: Column, tz: str = "UTC") -> Column:
     return F.to_date(wall_clock(ts, tz))
 
 
-def epoch_millis_to_instant(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def seconds_text_to_millis(text: Column) -> Column:
     """Epoch seconds written as decimal text to whole milliseconds.
 
