@@ -114,6 +114,29 @@ def daily_uv_approx(visits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def daily_uv_sketches(visits: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per day: exact views and a mergeable HLL sketch of visitors
+    (``sketch``, binary). Store these once; any longer period's visitors
+    come from merging daily sketches, without reading the log again."""
+    return visits.groupBy("day").agg(
+        F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("guid", lg_config_k).alias("sketch")
+    )
+
+
+def weekly_uv_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Views and estimated visitors per Sunday-to-Saturday week, merged
+    from stored daily sketches."""
+    week = week_start_sunday(F.try_to_date("day", "yyyy-MM-dd"))
+    return (
+        sketches.where(week.isNotNull())
+        .groupBy(week.alias("week_start"))
+        .agg(
+            F.sum("pv").alias("pv"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("uv_approx"),
+        )
+    )
+
+
 def daily_visitor_pairs(visits: DataFrame) -> DataFrame:
     """Distinct (day, guid) pairs."""
     return visits.select("day", "guid").distinct()

@@ -83,3 +83,13 @@ def test_ingest_matches_reference_sql(spark, data_root, scale, tmp_path):
     data_dir = f"{data_root}/{scale}"
     table = T.track_log_ingest_job(spark, data_dir, str(tmp_path / "visits"))
     assert_matches(table.select(*T.TRACK_FIELDS, "day"), duck_connection(data_dir), T.TRACK_LOG_INGEST_SQL)
+
+
+def test_weekly_visitors_from_daily_sketches(spark, sf_dir):
+    sketches = T.daily_uv_sketches(T.visits_from(spark, sf_dir))
+    approx = {r.week_start: (r.pv, r.uv_approx) for r in T.weekly_uv_from_sketches(sketches).collect()}
+    exact = {r.week_start: (r.pv, r.uv) for r in T.weekly_pv_uv_job(spark, sf_dir).collect()}
+    assert set(approx) == set(exact)
+    for week, (pv, uv) in exact.items():
+        assert approx[week][0] == pv
+        assert abs(approx[week][1] - uv) <= 0.05 * uv
