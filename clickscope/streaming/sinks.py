@@ -108,3 +108,30 @@ def console_preview(stream: DataFrame, checkpoint: str, n: int = 10, output_mode
         .option("truncate", False)
     )
     return _run(writer, checkpoint, False)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> int:
+    """Write the snapshot of a changelog table (last row per key) to
+    ``out`` with the highest batch id it covers, and return that id.
+
+    A long-running stream adds one folder per micro-batch; readers can use
+    the compacted table plus only the batches written after it
+    (``latest_rows_since``) instead of every folder ever written.
+    """
+    table = spark.read.parquet(path)
+    upto = table.select(F.max("batch_id")).first()[0]
+    snapshot = latest_rows(spark, path, keys).withColumn("batch_id", F.lit(upto))
+    snapshot.write.mode("overwrite").parquet(out)
+    return upto
+
+
+def latest_rows_since(
+    spark: SparkSession, compacted: str, path: str, keys: Sequence[str], upto: int
+) -> DataFrame:
+    """Last row per key from a compacted snapshot plus newer batches."""
+    base = spark.read.parquet(compacted)
+    newer = spark.read.parquet(path).where(F.col("batch_id") > upto).select(*base.columns)
+    both = base.unionByName(newer)
+    values = [c for c in base.columns if c not in keys and c != "batch_id"]
+    last = F.max_by(F.struct(*values), F.col("batch_id")).alias("_last")
+    return both.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])

@@ -121,3 +121,16 @@ def test_source_options_only(spark):
     assert replay["startingOffsets"] == '{"user-clicks": {"0": 100, "1": 200}}'
     lines = socket_stream(spark, "localhost", 9999)  # built, never started
     assert lines.isStreaming and lines.columns == ["value", "timestamp"]
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    from clickscope.streaming.sinks import compact_changelog, latest_rows, latest_rows_since
+
+    path = str(tmp_path / "log")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]):
+        spark.createDataFrame(rows, "word string, n bigint").write.parquet(f"{path}/batch_id={batch_id}")
+    upto = compact_changelog(spark, path, ["word"], str(tmp_path / "snap"))
+    spark.createDataFrame([("b", 7)], "word string, n bigint").write.parquet(f"{path}/batch_id=3")
+    merged = latest_rows_since(spark, str(tmp_path / "snap"), path, ["word"], upto)
+    assert spark_rows(merged) == spark_rows(latest_rows(spark, path, ["word"]))
+    assert {r.word: r.n for r in merged.collect()} == {"a": 2, "b": 7, "c": 5}
