@@ -135,3 +135,21 @@ def test_approximate_reports_within_bounds(spark, sf_dir):
 def test_geography_lookup_uses_no_nested_loop(spark, sf_dir):
     plan = A.access_requests_by_country_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_threshold_and_rank_ties(spark):
+    # Made-up lines: client .1 sends exactly 20 requests, client .2 sends 21;
+    # endpoints /a../f tie at the fifth place.
+    def line(host, endpoint):
+        return f'{host} - - [03/Feb/2024:09:15:02 +0000] "GET {endpoint} HTTP/1.1" 200 1'
+
+    lines = [line("10.0.0.1", "/a") for _ in range(20)] + [line("10.0.0.2", "/b") for _ in range(21)]
+    lines += [line("10.0.0.3", e) for e in ("/c", "/d", "/e", "/f", "/g")]
+    logs = A.parse_access_log(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert {r.ip_address for r in A.frequent_keys(logs, "ip_address", 20).collect()} == {"10.0.0.2"}
+    inclusive = A.frequent_keys(logs, "ip_address", 20, inclusive=True).collect()
+    assert {r.ip_address for r in inclusive} == {"10.0.0.1", "10.0.0.2"}
+    top = [(r.endpoint, r.n) for r in A.top_k_by_count(logs, "endpoint", 5).collect()]
+    assert top == [("/b", 21), ("/a", 20), ("/g", 1), ("/f", 1), ("/e", 1)]
+    report = A.access_log_report(logs, 20, 5, inclusive=True)
+    assert {r.key for r in report.where("section = 'frequent_client'").collect()} == {"10.0.0.1", "10.0.0.2"}
