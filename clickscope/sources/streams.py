@@ -96,3 +96,22 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
         .option("includeTimestamp", True)
         .load()
     )
+
+
+def replay_options(servers: str, topic: str, offsets: Mapping[int, int]) -> dict[str, str]:
+    """Options for re-reading only the listed partitions of ``topic``, each
+    from its start offset (inclusive) up to the latest record."""
+    opts = kafka_options(
+        servers, assign={topic: sorted(offsets)}, starting={topic: dict(offsets)}
+    )
+    opts["endingOffsets"] = "latest"
+    return opts
+
+
+def read_topic_from_offsets(
+    spark: SparkSession, servers: str, topic: str, offsets: Mapping[int, int]
+) -> DataFrame:
+    """Batch read of a live topic from given offsets, decoded, with record
+    metadata; one task per Kafka partition. Needs the Kafka connector."""
+    records = spark.read.format("kafka").options(**replay_options(servers, topic, offsets)).load()
+    return decode_records(records)

@@ -134,3 +134,12 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     merged = latest_rows_since(spark, str(tmp_path / "snap"), path, ["word"], upto)
     assert spark_rows(merged) == spark_rows(latest_rows(spark, path, ["word"]))
     assert {r.word: r.n for r in merged.collect()} == {"a": 2, "b": 7, "c": 5}
+
+
+def test_replay_options():
+    from clickscope.sources.streams import replay_options
+
+    opts = replay_options("broker:9092", "user-clicks", {0: 100, 1: 200, 2: 0, 3: 500})
+    assert opts["assign"] == '{"user-clicks": [0, 1, 2, 3]}'
+    assert opts["startingOffsets"] == '{"user-clicks": {"0": 100, "1": 200, "2": 0, "3": 500}}'
+    assert opts["endingOffsets"] == "latest"
