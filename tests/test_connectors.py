@@ -10,6 +10,12 @@ from clickscope.sources.jdbc import jdbc_read_options
 from tests.oracle import spark_rows
 
 
+def test_jdbc_bounds_query():
+    from clickscope.sources.jdbc import bounds_query
+
+    assert bounds_query("staff", "eid") == "(SELECT MIN(eid) AS lo, MAX(eid) AS hi FROM staff) bounds"
+
+
 def test_jdbc_options():
     opts = jdbc_read_options("jdbc:db://host/x", "staff", "eid", 0, 10_000, 8, user="u")
     assert opts["partitionColumn"] == "eid" and opts["numPartitions"] == "8" and opts["user"] == "u"
