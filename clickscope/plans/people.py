@@ -29,7 +29,9 @@ from clickscope.operators.relational import (
     filter_parameterized,
     project_arithmetic,
 )
+from clickscope.sinks.jdbc import write_jdbc
 from clickscope.sources.files import read_table
+from clickscope.sources.jdbc import read_jdbc_partitioned
 
 MEMBER_COLUMNS = ["name", "age", "salary", "favorite_color", "favorite_numbers"]
 
@@ -177,6 +179,17 @@ def staff_department_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copy_staff_to_database(
+    spark: SparkSession, data_dir: str, url: str, table: str = "staff",
+    num_partitions: int = 8, **properties: str,
+) -> DataFrame:
+    """Replace ``table`` in the database with the staff table and return it
+    as read back in parallel ranges of ``eid``. Running it twice leaves one
+    copy. Needs a reachable database, so it takes its URL as an argument."""
+    write_jdbc(_staff(spark, data_dir), url, table, mode="overwrite", **properties)
+    return read_jdbc_partitioned(spark, url, table, "eid", num_partitions, **properties)
+
+
 def hire_date_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = _staff(spark, data_dir)
     return staff.select(
