@@ -143,3 +143,14 @@ def test_replay_options():
     assert opts["assign"] == '{"user-clicks": [0, 1, 2, 3]}'
     assert opts["startingOffsets"] == '{"user-clicks": {"0": 100, "1": 200, "2": 0, "3": 500}}'
     assert opts["endingOffsets"] == "latest"
+
+
+def test_streams_equal_batch_on_odd_tables(spark, odd_dir):
+    records = spark.read.parquet(f"{odd_dir}/topic_records.parquet").dropDuplicates(["topic", "partition", "offset"])
+    words = _words(records)
+    tumbling = words.groupBy(F.window("timestamp", "5 seconds").alias("w"), "word").count()
+    assert spark_rows(J.stream_word_count_job(spark, odd_dir)) == spark_rows(tumbling.select(F.col("w.end"), "word", "count"))
+    assert spark_rows(J.stream_running_word_count_job(spark, odd_dir)) == spark_rows(words.groupBy("word").count())
+    events = J.stream_click_events(records.where(F.col("topic") == "click-events"))
+    totals = events.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0)).alias("c"))
+    assert spark_rows(J.stream_running_clicks_state_job(spark, odd_dir)) == spark_rows(totals)
