@@ -102,7 +102,7 @@ def dedup_lines(
         known.add(held.where(F.col("batch") == batch).groupBy(*LINE).agg(F.max("doc_id").alias("newest")))
 
     common = held.groupBy(*LINE).agg(F.count_distinct("doc_id").alias("n")).where(F.col("n") >= min_docs)
-    newest = reduce(DataFrame.unionByName, known.runs()).join(common, LINE)
+    newest = stored(reduce(DataFrame.unionByName, known.runs()).join(common, LINE), "common-lines")
     dropped = (
         held.join(newest, LINE)
         .where("doc_id < newest")
