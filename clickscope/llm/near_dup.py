@@ -36,8 +36,8 @@ TOKENS = 32  # minwise tokens kept of each document
 #: Pairs with fewer equal tokens are not compared in full. A pair at the
 #: threshold has 24 on average and falls below this once in 10,000 times.
 LIKELY_TOKENS = 14
-NODE_DOCS = 512  # a node of this size is compared exhaustively
-MAX_DEPTH = 6
+NODE_DOCS = 2048  # a node of this size is compared exhaustively
+MAX_DEPTH = 3
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -134,55 +134,73 @@ def _map_groups(rows: DataFrame, work: Callable[[list[tuple]], Iterable[tuple]])
 
 
 def _likely(group: list[tuple]) -> Iterable[tuple]:
-    """Members (node, doc_id) that agree with another one in enough tokens."""
+    """Members (node, doc_id) of a node that have to be compared, from rows
+    (node, doc_id, low_bits, branch, crowded): those that agree with another
+    one in enough tokens and have not met it before.
+
+    Documents meet at the first root branch for which they have the same
+    token, unless the node there was too large to compare (``crowded`` has a
+    bit for each such branch). Below the root, ``branch`` is 0. Only the low
+    16 bits of tokens are compared here.
+    """
     tokens = np.frombuffer(b"".join(row[2] for row in group), "<u2").reshape(len(group), TOKENS)
-    for i, row in enumerate(group):
-        if np.count_nonzero((tokens == tokens[i]).sum(1) >= LIKELY_TOKENS) > 1:
-            yield row[:2]
+    for i, (node, doc_id, _, branch, crowded) in enumerate(group):
+        same = tokens == tokens[i]
+        met = same[:, [b for b in range(branch) if not crowded >> b & 1]].any(1)
+        met[i] = True
+        if ((same.sum(1) >= LIKELY_TOKENS) & ~met).any():
+            yield node, doc_id
 
 
 def _links(group: list[tuple]) -> Iterable[tuple]:
     """Links between documents that aren't connected yet, from rows (group,
     doc_id, component, shingles). Every pair is compared on its full sets
-    unless earlier links connect it."""
+    unless earlier links connect it: documents of the smallest component are
+    taken first, until only one component is left."""
     group = list({row[1]: row for row in group}.values())
     sets = [np.frombuffer(row[3], "<u8") for row in group]
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     names, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    component = np.array([row[2] for row in group])
-    for i, row in enumerate(group[:-1]):
-        apart = component != component[i]
-        apart[:i] = False
-        if not apart.any():
-            continue
+    component = np.unique([row[2] for row in group], return_inverse=True)[1]
+    waiting = np.ones(len(group), bool)
+    while True:
+        members = np.bincount(component[waiting], minlength=len(group))
+        if np.count_nonzero(members) < 2:
+            return
+        i = int(np.argmin(np.where(waiting, members[component], len(group) + 1)))
+        waiting[i] = False
         own = np.zeros(len(names), np.int64)
         own[tokens[starts[i] : starts[i] + sizes[i]]] = 1
         shared = np.add.reduceat(own[tokens], starts)
-        linked = apart & (100 * shared >= MIN_PERCENT * (sizes + sizes[i] - shared))
+        linked = waiting & (100 * shared >= MIN_PERCENT * (sizes + sizes[i] - shared))
         for j in np.flatnonzero(linked):
             if component[j] != component[i]:
-                yield row[1], group[j][1]
+                yield group[i][1], group[j][1]
                 component[component == component[j]] = component[i]
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """The smallest id reachable from each linked id, as (doc_id, component).
 
     Alternates two steps until nothing changes: hang the larger neighbours of
     each id on its smallest neighbour, then do so with the smaller ones. The
     number of rows never grows, and the rounds needed follow the logarithm of
-    the longest chain.
+    the longest chain. If it is stopped after ``rounds``, equal components
+    still mean connected documents, but not the other way round.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    before, done = None, 0
     while True:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        edges = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        edges = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         moved = edges.join(low, "a").where("b > low").select("b", "low")
         edges = stored(moved.union(low).toDF("a", "b").distinct(), "component-edges")
+        done += 1
+        if done == rounds:
+            return edges.groupBy("a").agg(F.min("b")).toDF("doc_id", "component")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.toDF("doc_id", "component")
@@ -203,23 +221,42 @@ def _branch(node: Column, tokens: Column, name: str = "node") -> Column:
 
 
 def grow_trees(documents: DataFrame) -> DataFrame:
-    """Leaves (node, doc_id, first, docs) of all trees that hold at least two
-    documents; ``first`` marks those of the first tree. ``documents`` has
-    doc_id and tokens. Nodes that are still large at the greatest depth hold
-    near copies only; they are returned whole."""
+    """Leaves of all trees that hold at least two documents, one row for each
+    member: node, docs (size), doc_id, branch (at the root), and whether the
+    leaf is ``deep``, below the root. ``documents`` has doc_id and tokens.
+    Nodes that are still large at the greatest depth are returned whole."""
     roots = documents.select(
         "doc_id", F.posexplode(F.slice("tokens", 1, TREES * BRANCHES)).alias("branch", "token")
-    ).select(F.xxhash64("branch", "token").alias("node"), "doc_id", (F.col("branch") < BRANCHES).alias("first"))
+    ).select(F.xxhash64("branch", "token").alias("node"), "doc_id", "branch", F.lit(False).alias("deep"))
     leaves, large = _large(roots)
     for _ in range(MAX_DEPTH):
         if large.isEmpty():
             return leaves
-        deeper = large.join(documents, "doc_id").select(_branch(F.col("node"), F.col("tokens")), "doc_id", "first")
+        deeper = large.join(documents, "doc_id").select(
+            _branch(F.col("node"), F.col("tokens")), "doc_id", "branch", F.lit(True).alias("deep")
+        )
         small, large = _large(deeper)
         leaves = leaves.union(small)
     return leaves.union(large)
 
 
+def _to_compare(leaves: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``leaves`` whose documents have to be compared in full."""
+    crowds = leaves.where("deep").groupBy("doc_id").agg(F.expr("bit_or(shiftleft(1, branch)) AS crowded"))
+    small = leaves.where(F.col("docs") <= NODE_DOCS).join(classes.select("doc_id", "low_bits"), "doc_id")
+    likely = _map_groups(
+        small.join(crowds, "doc_id", "left").select(
+            "node",
+            "doc_id",
+            "low_bits",
+            F.when(F.col("deep"), 0).otherwise(F.col("branch")).alias("branch"),
+            F.coalesce("crowded", F.lit(0)).alias("crowded"),
+        ),
+        _likely,
+    ).toDF("node", "doc_id")
+    return leaves.join(likely, ["node", "doc_id"], "left_semi").union(leaves.where(F.col("docs") > NODE_DOCS))
+
+
 def _deal(leaves: DataFrame) -> DataFrame:
     """Cut large leaves into groups (group, doc_id, component).
 
@@ -265,14 +302,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shingle-classes",
     )
     leaves = grow_trees(classes.select("doc_id", "tokens"))
-    near = leaves.where(F.col("docs") <= NODE_DOCS).join(classes.select("doc_id", "low_bits"), "doc_id")
-    likely = _map_groups(near.select("node", "doc_id", "low_bits"), _likely).toDF("node", "doc_id")
-    leaves = stored(
-        leaves.join(likely, ["node", "doc_id"], "left_semi").union(
-            leaves.where(F.col("docs") > NODE_DOCS).select("node", "doc_id", "first", "docs")
-        ),
-        "tree-leaves",
-    )
+    leaves = stored(_to_compare(leaves, classes), "tree-leaves")
     wanted = docs.join(leaves.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(_map_texts(wanted, lambda s: (s.astype("<u8").tobytes(),), "shingles binary"), "shingle-sets")
 
@@ -280,14 +310,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows = groups.join(sets, "doc_id").select("group", "doc_id", "component", "shingles")
         return stored(_map_groups(rows, _links), "links")
 
-    # The first tree connects most near copies, each leaf chunk by chunk.
+    # The first tree connects most near copies; large leaves go chunk by chunk.
+    first = leaves.where(F.col("branch") < BRANCHES)
     chunk = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("docs") / NODE_DOCS))
     links = compare(
-        leaves.where("first").select(F.xxhash64("node", chunk).alias("group"), "doc_id", F.col("doc_id").alias("component"))
+        first.select(F.xxhash64("node", chunk).alias("group"), "doc_id", F.col("doc_id").alias("component"))
     )
-    known = components(links)
-    # All trees look for links between the components found so far.
-    labelled = leaves.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    known = components(links, rounds=2)
+    # The other trees, and the large leaves of the first, look for links
+    # between the components found so far.
+    rest = leaves.where((F.col("branch") >= BRANCHES) | (F.col("docs") > NODE_DOCS))
+    labelled = rest.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     known = components(links.union(compare(_deal(labelled))))
 
     copies = classes.where("copies > 1").select("digest", F.col("doc_id").alias("same"))
