@@ -116,9 +116,10 @@ def with_strict_params(df: DataFrame, line_col: str = "line", out: str = "params
 
     def piece(p: Column) -> Column:
         eq = F.instr(p, "=")
+        raw = F.substr(p, eq + 1)
         return F.struct(
             F.substring_index(p, "=", 1).alias("k"),
-            F.try_url_decode(F.substr(p, eq + 1)).alias("v"),
+            F.when(~raw.rlike(_STRAY_PERCENT), F.try_url_decode(raw)).alias("v"),
             ((eq > 0) & ~is_blank(p)).alias("ok"),
         )
 

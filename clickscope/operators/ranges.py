@@ -6,10 +6,8 @@ nested loop over every pair. Here every range is listed once for each
 block plus the ``between`` test. The listing grows by at most one row per
 block boundary a range crosses, so it is bounded by ranges + 65,536.
 
-The range side is broadcast only after a bounded row count proves it
-small; beyond the bound the join stays a shuffle join on the block.
-Callers should look up distinct keys (not raw events), so a hot key or a
-hot block costs one row rather than a third of the data.
+The listing is saved as a table first, so Spark knows its size and
+chooses between a broadcast and a shuffle join on the block by its own rule.
 """
 
 from __future__ import annotations
@@ -19,20 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
-# Row bound under which a dimension side is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` holds at most ``max_rows`` rows.
+from clickscope.session import stored
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when
-    the side turns out large; then the ordinary shuffle join is used.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+BLOCK_BITS = 16
 
 
 def _block(key: Column) -> Column:
@@ -91,7 +78,7 @@ def range_lookup(
     listed = explode_blocks(ranges, start_col, end_col).select(
         "_blk", F.col(start_col).alias("_lo"), F.col(end_col).alias("_hi"), *attrs
     )
-    listed = broadcast_if_small(listed)
+    listed = stored(listed, "range-blocks")
     key = F.col(key_col)
     left = keys.withColumn("_kblk", _block(key))
     cond = (left["_kblk"] == listed["_blk"]) & key.between(listed["_lo"], listed["_hi"])

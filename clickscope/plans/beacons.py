@@ -161,8 +161,8 @@ def client_addresses(parsed: DataFrame) -> DataFrame:
 
 def daily_uv_by_province(parsed: DataFrame, city_ends: DataFrame) -> DataFrame:
     """Events and distinct users per (UTC day, country, province) of the
-    client address. Events are first reduced to (day, address, user)
-    counts; addresses are enriched once and joined back."""
+    client address. Events are reduced to (day, address, user) counts before
+    their addresses are looked up."""
     s_time = param("s_time").try_cast("bigint")
     kept = parsed.where(s_time.isNotNull() & F.map_contains_key("params", "userId"))
     per_key = kept.groupBy(
@@ -170,32 +170,19 @@ def daily_uv_by_province(parsed: DataFrame, city_ends: DataFrame) -> DataFrame:
         param("clientIp").alias("ip"),
         param("userId").alias("user_id"),
     ).agg(F.count(F.lit(1)).alias("events"))
-    addresses = per_key.select("ip").where(F.col("ip").isNotNull()).distinct()
-    places = geo.enrich_geo(addresses, city_ends)
-    located = per_key.join(places, per_key["ip"].eqNullSafe(places["ip"]), "left")
-    unknown = F.lit(geo.UNKNOWN)
-    return located.groupBy(
-        "day",
-        F.coalesce(F.col("country"), unknown).alias("country"),
-        F.coalesce(F.col("province"), unknown).alias("province"),
-    ).agg(F.sum("events").alias("events"), F.count_distinct("user_id").alias("users"))
+    located = geo.enrich_geo(per_key, city_ends)
+    return located.groupBy("day", "country", "province").agg(
+        F.sum("events").alias("events"), F.count_distinct("user_id").alias("users")
+    )
 
 
 def add_geography(parsed: DataFrame, city_ends: DataFrame, unknown: str = geo.UNKNOWN) -> DataFrame:
     """Add ``country``, ``province`` and ``city`` entries to each map from
     the address in its ``ip`` entry."""
-    with_ip = parsed.withColumn("_ip", param("ip"))
-    addresses = with_ip.select(F.col("_ip").alias("ip")).where(F.col("ip").isNotNull()).distinct()
-    places = geo.enrich_geo(addresses, city_ends, unknown=unknown)
-    joined = with_ip.join(places, with_ip["_ip"] == places["ip"], "left")
-    label = F.lit(unknown)
-    geo_map = F.create_map(
-        F.lit("country"), F.coalesce(F.col("country"), label),
-        F.lit("province"), F.coalesce(F.col("province"), label),
-        F.lit("city"), F.coalesce(F.col("city"), label),
-    )
+    located = geo.enrich_geo(parsed.withColumn("_ip", param("ip")), city_ends, "_ip", unknown)
+    places = F.create_map(*[x for name in ("country", "province", "city") for x in (F.lit(name), F.col(name))])
     rest = F.map_filter("params", lambda k, _: ~k.isin("country", "province", "city"))
-    return joined.select("line", F.map_concat(rest, geo_map).alias("params"))
+    return located.select("line", F.map_concat(rest, places).alias("params"))
 
 
 ETL_SCHEMA = "params map<string,string>, day string"
@@ -217,7 +204,7 @@ def beacon_etl(lines: DataFrame, city_ends: DataFrame, path: str) -> None:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, "beacon_log", parallel=True)
+    return read_lines(spark, data_dir, "beacon_log")
 
 
 def strict_from(spark: SparkSession, data_dir: str) -> DataFrame:

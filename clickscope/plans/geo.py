@@ -1,9 +1,8 @@
 """IP geography: normalize addresses, rebuild city ranges, look up cities
 and districts, and enrich tables with country, province and city.
 
-Lookups run on distinct address texts. Event tables are reduced to their
-distinct addresses first, enriched, and aggregated or joined back by the
-caller, so a crawler holding a tenth of all lines costs one lookup.
+Reports aggregate per address before they look it up, so a crawler holding a
+tenth of all lines costs a few rows; load jobs look up every event as it is.
 """
 
 from __future__ import annotations
@@ -52,8 +51,7 @@ def enrich_geo(
     """Add ``country, province, city`` to every row of ``addresses``.
 
     Invalid or unmatched addresses get ``unknown`` three times; an empty
-    or NULL city gets it for the city only. ``addresses`` should hold
-    distinct address texts (plus any per-address measures).
+    or NULL city gets it for the city only.
     """
     normalized = normalize_ipv4(addresses, ip_col)
     looked = range_lookup(

@@ -29,8 +29,11 @@ from clickscope.operators.relational import (
     filter_parameterized,
     project_arithmetic,
 )
+from clickscope.session import scratch_path
+from clickscope.sinks.files import sink_csv, sink_json
 from clickscope.sinks.jdbc import write_jdbc
-from clickscope.sources.files import read_table
+from clickscope.sources.catalog import register_parquet_table, scan_catalog_table
+from clickscope.sources.files import read_table, table_path
 from clickscope.sources.jdbc import read_jdbc_partitioned
 
 MEMBER_COLUMNS = ["name", "age", "salary", "favorite_color", "favorite_numbers"]
@@ -46,10 +49,10 @@ def join_federated(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, order_by: str | None = None
 ) -> DataFrame:
     """Inner join of two sources (for example a warehouse table and a
-    database table), optionally ordered. Spark chooses broadcast or
+    database table), optionally ordered, NULLs first. Spark chooses broadcast or
     shuffle by the sides' sizes; adaptive execution revisits it."""
     joined = left.join(right, left[left_key] == right[right_key], "inner")
-    return joined.orderBy(F.col(order_by).asc_nulls_last()) if order_by else joined
+    return joined.orderBy(F.col(order_by).asc_nulls_first()) if order_by else joined
 
 
 def hire_dates(staff: DataFrame) -> DataFrame:
@@ -166,17 +169,23 @@ def staff_salary_above_job(spark: SparkSession, data_dir: str, bound: int = 1000
     )
 
 
-def staff_department_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employees joined to their departments, ordered by salary.
+def staff_department_join_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Employees joined to their departments, ordered by salary, also written
+    as CSV and as JSON Lines (``<path>/csv`` and ``<path>/json``).
 
-    Here both sides come from the table folder; with a database, read the
-    department side with ``sources.jdbc.read_jdbc``.
+    Employees are read through the session catalog. Departments come from the
+    table folder; with a database, read them with ``sources.jdbc.read_jdbc``.
     """
-    staff = _staff(spark, data_dir).select("eid", "ename", "job", "salary", "deptid")
+    path = out_path or scratch_path(spark, "staff-departments")
+    table = register_parquet_table(spark, table_path(data_dir, "staff"), "staff")
+    staff = scan_catalog_table(spark, table).select("eid", "ename", "job", "salary", "deptid")
     depts = read_table(spark, data_dir, "departments")
-    return join_federated(staff, depts, "deptid", "deptno", "salary").select(
+    joined = join_federated(staff, depts, "deptid", "deptno", "salary").select(
         "eid", "ename", "job", "salary", "deptid", "dname", "loc"
     )
+    sink_csv(joined, f"{path}/csv", header=True)
+    sink_json(joined, f"{path}/json")
+    return joined
 
 
 def copy_staff_to_database(

@@ -3,8 +3,9 @@ and a calendar spine per sales channel.
 
 A spending line is ``txn_id TAB yyyy-MM-dd TAB name TAB money TAB
 channel``; trailing empty fields do not count. Lines with fewer than four
-fields, or a money text that is neither empty nor a plain decimal number,
-go to the quarantine. An empty amount reads as zero.
+fields are left out. An empty amount reads as zero; one that is not a number
+reads as NULL and goes to the quarantine besides, so its other fields still
+count where they are used.
 
 Scale notes: one name holds about a third of all lines. Top-n per name
 runs as a window with a partial ``WindowGroupLimit`` before the shuffle,
@@ -20,40 +21,36 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.delimited import split_fields
 from clickscope.operators.ranking import top_values_bounded, top_values_per_key, top_values_salted
-from clickscope.operators.relational import cast_with_default
 from clickscope.sources.files import read_lines
 
-# Money written as an optional minus sign, digits and an optional fraction.
-AMOUNT_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
-SPEND_FIELDS = ["txn_id", "day", "name", "money", "channel"]
+# Money written as a decimal number, with or without an exponent.
+AMOUNT_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _fields(lines: DataFrame) -> DataFrame:
     return lines.select("line", split_fields(F.col("line"), "\t").alias("f"))
 
 
-def _reason() -> F.Column:
-    money = F.get("f", 3)
-    return F.when(F.size("f") < 4, F.lit("short")).when(
-        (money != "") & ~money.rlike(AMOUNT_PATTERN), F.lit("amount")
-    )
-
-
 def parse_spend(lines: DataFrame) -> DataFrame:
-    """Readable spending lines as ``txn_id, day, name, amount, channel``."""
-    fielded = _fields(lines)
-    return fielded.where(_reason().isNull()).select(
+    """Lines with four or more fields as ``txn_id, day, name, money, channel``."""
+    text = F.get("f", 3)
+    money = F.when(text == "", F.lit(0.0)).when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
+    return _fields(lines).where(F.size("f") >= 4).select(
         F.get("f", 0).alias("txn_id"),
         F.get("f", 1).alias("day"),
         F.get("f", 2).alias("name"),
-        cast_with_default(F.get("f", 3), "double", 0.0).alias("amount"),
+        money.alias("money"),
         F.get("f", 4).alias("channel"),
     )
 
 
 def rejected_spend(lines: DataFrame) -> DataFrame:
-    """Lines that are too short or carry an unreadable amount, unchanged."""
-    return _fields(lines).select("line", _reason().alias("reason")).where(F.col("reason").isNotNull())
+    """Unchanged lines with too few ``fields`` or an unreadable ``money``."""
+    text = F.get("f", 3)
+    reason = F.when(F.size("f") < 4, F.lit("fields")).when(
+        (text != "") & ~text.rlike(AMOUNT_PATTERN), F.lit("money")
+    )
+    return _fields(lines).select("line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def date_spine(spend: DataFrame) -> DataFrame:
@@ -76,8 +73,12 @@ def spend_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_spend(read_lines(spark, data_dir, "spend_log"))
 
 
+def known_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_from(spark, data_dir).where(F.col("money").isNotNull())
+
+
 def spend_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend_from(spark, data_dir)
+    return spend_from(spark, data_dir).select("name", "money")
 
 
 def spend_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +86,15 @@ def spend_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_spend_per_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_values_per_key(spend_from(spark, data_dir), "name", "amount", 2, "top_amounts")
+    return top_values_per_key(known_amounts(spark, data_dir), "name", "money", 2, "top_values")
 
 
 def top_spend_per_name_salted_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_values_salted(spend_from(spark, data_dir), "name", "amount", 2, out="top_amounts")
+    return top_values_salted(known_amounts(spark, data_dir), "name", "money", 2, out="top_values")
 
 
 def top_scores_bounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_values_bounded(spend_from(spark, data_dir), "name", "amount", 5, "top_amounts")
+    return top_values_bounded(known_amounts(spark, data_dir), "name", "money", 5, "top_values")
 
 
 def spend_date_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,26 +110,26 @@ WITH f AS (
   SELECT line, CASE WHEN line = '' THEN [''] ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f
   FROM spend_log
 ), g AS (
-  SELECT line, f,
-         CASE WHEN len(f) < 4 THEN 'short'
-              WHEN f[4] <> '' AND NOT regexp_full_match(f[4], '-?[0-9]+(\\.[0-9]+)?') THEN 'amount'
-         END AS reason
+  SELECT line, f, regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_number
   FROM f
 ), s AS (
   SELECT f[1] AS txn_id, f[2] AS day, f[3] AS name,
-         CASE WHEN f[4] = '' THEN 0.0 ELSE f[4]::DOUBLE END AS amount,
+         CASE WHEN f[4] = '' THEN 0.0 WHEN is_number THEN TRY_CAST(f[4] AS DOUBLE) END AS money,
          f[5] AS channel
-  FROM g WHERE reason IS NULL
+  FROM g WHERE len(f) >= 4
 )
 """
 
-SPEND_INGEST_SQL = _FIELDS_SQL + "SELECT * FROM s"
-SPEND_REJECTED_LINES_SQL = _FIELDS_SQL + "SELECT line, reason FROM g WHERE reason IS NOT NULL"
+SPEND_INGEST_SQL = _FIELDS_SQL + "SELECT name, money FROM s"
+SPEND_REJECTED_LINES_SQL = _FIELDS_SQL + """
+SELECT line, CASE WHEN len(f) < 4 THEN 'fields' ELSE 'money' END AS reason
+FROM g WHERE len(f) < 4 OR (f[4] <> '' AND NOT is_number)
+"""
 TOP_SPEND_PER_NAME_SQL = _FIELDS_SQL + """
-SELECT name, list(amount ORDER BY amount DESC)[1:2] AS top_amounts FROM s GROUP BY name
+SELECT name, list(money ORDER BY money DESC)[1:2] AS top_values FROM s WHERE money IS NOT NULL GROUP BY name
 """
 TOP_SCORES_BOUNDED_SQL = _FIELDS_SQL + """
-SELECT name, list(amount ORDER BY amount DESC)[1:5] AS top_amounts FROM s GROUP BY name
+SELECT name, list(money ORDER BY money DESC)[1:5] AS top_values FROM s WHERE money IS NOT NULL GROUP BY name
 """
 SPEND_DATE_SPINE_SQL = _FIELDS_SQL + """
 , d AS (

@@ -2,9 +2,7 @@
 from offsets and publishing as messages.
 
 A record is identified by (topic, partition, offset); the archive may hold
-identical copies of a record, which count once. Copies are removed with a
-hash aggregation keyed by the record id, which Spark pre-aggregates before
-the shuffle.
+identical copies of a record, which count once.
 
 Click lines are ``user TAB item TAB category``; trailing tabs are removed
 and exactly three fields are required. Click events are JSON objects with
@@ -18,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.dates import format_instant
@@ -27,16 +25,18 @@ from clickscope.operators.relational import count_by_key
 from clickscope.sources.files import read_table
 
 RECORD_ID = ["topic", "partition", "offset"]
-CLICK_EVENT_SCHEMA = "uid string, event_time string, os_type string, click_count double"
+CLICK_EVENT_FIELDS = "uid:string,event_time:string,os_type:string,click_count:string"
 # Start offsets replayed by default: partition -> first offset (inclusive).
 REPLAY_OFFSETS = {0: 100, 1: 200, 2: 0, 3: 500}
 
 
 def unique_records(records: DataFrame, topic: str | None = None) -> DataFrame:
-    """One row per (topic, partition, offset), optionally for one topic."""
+    """One row per (topic, partition, offset) with its value, optionally for
+    one topic. Copies are equal, so ``distinct`` finds them by hashing; picking
+    one row per id would sort whole records instead."""
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return records.dropDuplicates(RECORD_ID)
+    return records.select(*RECORD_ID, "value").distinct()
 
 
 # Field layout of click messages: tab-separated user, item, category.
@@ -61,8 +61,8 @@ def parse_click_lines(
 
 def top_items_per_category(clicks: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most clicked items per category; ties by item ascending."""
-    counts = clicks.groupBy("category", "item").agg(F.count(F.lit(1)).alias("clicks"))
-    return rank_top_n(counts, "category", [F.col("clicks").desc(), F.col("item")], n)
+    counts = clicks.groupBy("category", "item").agg(F.count(F.lit(1)).alias("click_count"))
+    return rank_top_n(counts, "category", [F.col("click_count").desc(), F.col("item")], n)
 
 
 def encode_click_messages(clicks: DataFrame, topic: str = "clicks-csv") -> DataFrame:
@@ -74,18 +74,29 @@ def encode_click_messages(clicks: DataFrame, topic: str = "clicks-csv") -> DataF
     )
 
 
+def click_event(value: Column) -> Column:
+    """The fields of a click-event message, or NULL if its whole text is not
+    one JSON object. Read as a list of one: text after the object then makes
+    the list invalid instead of being passed over."""
+    as_list = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    found = F.from_json(as_list, f"array<struct<{CLICK_EVENT_FIELDS}>>", {"allowSingleQuotes": "true"})
+    return F.when(F.size(found) == 1, F.get(found, 0))
+
+
+def whole_number(text: Column) -> Column:
+    """A count written ``3`` or ``3.0``, exact up to the range of a bigint."""
+    return text.try_cast("decimal(38,6)").try_cast("bigint")
+
+
 def parse_click_events(records: DataFrame) -> DataFrame:
     """Typed fields of click-event JSON; unparsable text gives NULLs."""
-    doc = F.from_json(
-        F.col("value").cast("string"), CLICK_EVENT_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
-    )
-    event_time = F.col("doc.event_time").try_cast("decimal(38,6)").try_cast("bigint")
+    doc = click_event(F.col("value"))
     return records.select("partition", "offset", doc.alias("doc")).select(
         "partition", "offset",
         F.col("doc.uid").alias("uid"),
-        event_time.alias("event_time"),
+        whole_number(F.col("doc.event_time")).alias("event_time"),
         F.col("doc.os_type").alias("os_type"),
-        F.col("doc.click_count").try_cast("bigint").alias("click_count"),
+        whole_number(F.col("doc.click_count")).alias("click_count"),
     )
 
 
@@ -110,11 +121,16 @@ def replay_from_offsets(
     starts = records.sparkSession.createDataFrame(
         [(int(p), int(o)) for p, o in offsets.items()], "partition int, start bigint"
     )
-    picked = unique_records(records, topic).join(F.broadcast(starts), "partition")
-    return picked.where(F.col("offset") >= F.col("start")).select(
+    picked = (
+        records.where(F.col("topic") == topic)
+        .where(F.col("partition").isin(*offsets) & (F.col("offset") >= min(offsets.values(), default=0)))
+        .join(F.broadcast(starts), "partition")
+        .where(F.col("offset") >= F.col("start"))
+    )
+    return picked.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-    )
+    ).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -172,9 +188,9 @@ c AS (SELECT partition, "offset", f[1] AS "user", f[2] AS item, f[3] AS category
 WELL_FORMED_CLICK_LINES_SQL = _CLICKS_SQL + "SELECT * FROM c"
 CLICK_COUNTS_BY_KEY_SQL = _CLICKS_SQL + 'SELECT "user", count(*) AS n FROM c GROUP BY 1'
 TOP_ITEMS_PER_CATEGORY_SQL = _CLICKS_SQL + """
-, n AS (SELECT category, item, count(*) AS clicks FROM c GROUP BY 1, 2)
-SELECT category, item, clicks, rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY category ORDER BY clicks DESC, item) AS rank FROM n)
+, n AS (SELECT category, item, count(*) AS click_count FROM c GROUP BY 1, 2)
+SELECT category, item, click_count, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY click_count DESC, item) AS rank FROM n)
 WHERE rank <= 3
 """
 PUBLISH_CLICK_MESSAGES_SQL = _CLICKS_SQL + """
@@ -200,7 +216,7 @@ SELECT partition, "offset",
        json_extract_string(doc, '$.uid') AS uid,
        TRY_CAST(TRY_CAST(json_extract_string(doc, '$.event_time') AS DECIMAL(38, 6)) AS BIGINT) AS event_time,
        json_extract_string(doc, '$.os_type') AS os_type,
-       TRY_CAST(TRY_CAST(json_extract_string(doc, '$.click_count') AS DOUBLE) AS BIGINT) AS click_count
+       TRY_CAST(TRY_CAST(json_extract_string(doc, '$.click_count') AS DECIMAL(38, 6)) AS BIGINT) AS click_count
 FROM j
 """
 

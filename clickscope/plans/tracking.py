@@ -37,6 +37,11 @@ _NUMERIC = {
     "merchant_id": "bigint", "province_id": "int", "city_id": "int",
 }
 _TIME_FIELD = 17
+# Columns of the typed visit table.
+VISIT_COLUMNS = [
+    "id", "url", "referer", "guid", "session_id", "ip", "track_time",
+    "end_user_id", "province_id", "city_id", "day",
+]
 
 
 def _kept(fields: Column) -> Column:
@@ -99,6 +104,12 @@ def daily_uv(visits: DataFrame) -> DataFrame:
     return visits.groupBy("day").agg(F.count_distinct("guid").alias("uv"))
 
 
+def _visitor() -> Column:
+    """The guid as a sketch counts it. Sketches pass over empty text, but an
+    empty guid is a visitor, so every guid gets a character in front."""
+    return F.concat(F.lit("g"), F.col("guid"))
+
+
 def daily_uv_approx(visits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact views and sketch-estimated visitors per day.
 
@@ -108,7 +119,7 @@ def daily_uv_approx(visits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """
     return visits.groupBy("day").agg(
         F.count(F.lit(1)).alias("pv"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("guid", lg_config_k)).alias(
+        F.hll_sketch_estimate(F.hll_sketch_agg(_visitor(), lg_config_k)).alias(
             "uv_approx"
         ),
     )
@@ -119,7 +130,7 @@ def daily_uv_sketches(visits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     (``sketch``, binary). Store these once; any longer period's visitors
     come from merging daily sketches, without reading the log again."""
     return visits.groupBy("day").agg(
-        F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("guid", lg_config_k).alias("sketch")
+        F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg(_visitor(), lg_config_k).alias("sketch")
     )
 
 
@@ -151,25 +162,33 @@ def weekly_pv_uv(visits: DataFrame) -> DataFrame:
         F.try_to_date("day", "yyyy-MM-dd").alias("d"), "guid"
     ).where(F.col("d").isNotNull())
     week = week_start_sunday(F.col("d"))
+    return dated.groupBy(week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("pv"), F.count_distinct("guid").alias("uv")
+    )
+
+
+def first_records(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Preview: the ``n`` kept lines with the smallest whole-number ids. Ties
+    go by the other columns, so the result is the same on every run."""
+    text = lambda i: F.get("f", i)
     return (
-        dated.groupBy(week.alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("guid").alias("uv"))
+        lines.select(split_fields(F.col("line"), "\t").alias("f"))
+        .where(_kept(F.col("f")))
         .select(
-            "week_start",
-            F.date_add("week_start", 6).alias("week_end"),
-            "pv",
-            "uv",
+            text(0).try_cast("bigint").alias("id"),
+            text(1).alias("url"),
+            text(5).alias("guid"),
+            text(_TIME_FIELD).alias("track_time"),
         )
+        .where(F.col("id").isNotNull())
+        .orderBy("id", "track_time", "url", "guid")
+        .limit(n)
     )
 
 
-def first_records(records: DataFrame, n: int = 10) -> DataFrame:
-    """Preview: the first ``n`` records by record id, then by the rest of
-    the record, so the result is the same on every run."""
-    cols = ["id", "track_time", "day", "url", "guid", "ip"]
-    return records.select(*cols).orderBy(
-        F.col("id").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in cols[1:]]
-    ).limit(n)
+def short_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are too short to carry a day, unchanged."""
+    return lines.where(~_kept(split_fields(F.col("line"), "\t"))).select("line")
 
 
 # --------------------------------------------------------------------------
@@ -207,17 +226,20 @@ def weekly_pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_log_first_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_records(parse_track_records(read_lines(spark, data_dir, "track_log")))
+    return first_records(read_lines(spark, data_dir, "track_log"))
 
 
 def track_log_ingest_job(
     spark: SparkSession, data_dir: str, out_path: str | None = None
 ) -> DataFrame:
     """Write typed tracking records as a table partitioned by day and
-    return the table as read back. Rerunning a day replaces that day."""
-    records = parse_track_records(read_lines(spark, data_dir, "track_log"))
+    return the table as read back. Rerunning a day replaces that day. Lines
+    too short to carry a day are kept beside it, in ``<path>-rejected``."""
+    lines = read_lines(spark, data_dir, "track_log")
+    records = parse_track_records(lines).select(*VISIT_COLUMNS)
     path = out_path or scratch_path(spark, "track_visits")
     write_partitioned(records, path, ["day"])
+    short_lines(lines).write.mode("overwrite").text(f"{path}-rejected")
     # Read with the written schema so ``day`` stays text (partition-type
     # inference would turn it into a date).
     return spark.read.schema(records.schema).parquet(path)
@@ -251,33 +273,26 @@ DAILY_VISITOR_PAIRS_SQL = _VISITS_SQL + "SELECT DISTINCT day, guid FROM v"
 WEEKLY_PV_UV_SQL = _VISITS_SQL + """
 , d AS (SELECT try_strptime(day, '%Y-%m-%d')::DATE AS d, guid FROM v)
 SELECT (d - CAST(dayofweek(d) AS INTEGER))::DATE AS week_start,
-       (d - CAST(dayofweek(d) AS INTEGER) + 6)::DATE AS week_end,
        count(*) AS pv, count(DISTINCT guid) AS uv
-FROM d WHERE d IS NOT NULL GROUP BY 1, 2
+FROM d WHERE d IS NOT NULL GROUP BY 1
 """
 
 TRACK_LOG_FIRST_ROWS_SQL = """
 WITH f AS (
   SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log
 ), r AS (
-  SELECT TRY_CAST(f[1] AS BIGINT) AS id,
-         try_strptime(substr(f[18], 1, 19), '%Y-%m-%d %H:%M:%S') AS track_time,
-         substr(f[18], 1, 10) AS day, f[2] AS url, f[6] AS guid, f[14] AS ip
+  SELECT TRY_CAST(f[1] AS BIGINT) AS id, f[2] AS url, f[6] AS guid, f[18] AS track_time
   FROM f WHERE len(f) >= 18 AND length(f[18]) >= 10
 )
-SELECT * FROM r
-ORDER BY id NULLS LAST, track_time NULLS LAST, day NULLS LAST, url NULLS LAST, guid NULLS LAST, ip NULLS LAST
-LIMIT 10
+SELECT * FROM r WHERE id IS NOT NULL ORDER BY id, track_time, url, guid LIMIT 10
 """
 
-_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER"}
-TRACK_LOG_INGEST_SQL = (
-    "WITH f AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log)\nSELECT "
-    + ", ".join(
-        (f"TRY_CAST(f[{i + 1}] AS {_DUCK_TYPES[_NUMERIC[name]]})" if name in _NUMERIC
-         else f"try_strptime(substr(f[{i + 1}], 1, 19), '%Y-%m-%d %H:%M:%S')" if name == "track_time"
-         else f"f[{i + 1}]") + f" AS {name}"
-        for i, name in enumerate(TRACK_FIELDS)
-    )
-    + f", substr(f[{_TIME_FIELD + 1}], 1, 10) AS day\nFROM f WHERE len(f) >= 18 AND length(f[18]) >= 10"
+TRACK_LOG_INGEST_SQL = """
+WITH f AS (
+  SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log
 )
+SELECT TRY_CAST(f[1] AS BIGINT) AS id, f[2] AS url, f[3] AS referer, f[6] AS guid, f[11] AS session_id, f[14] AS ip,
+       try_strptime(substr(f[18], 1, 19), '%Y-%m-%d %H:%M:%S') AS track_time, f[19] AS end_user_id,
+       TRY_CAST(f[24] AS INTEGER) AS province_id, TRY_CAST(f[25] AS INTEGER) AS city_id, substr(f[18], 1, 10) AS day
+FROM f WHERE len(f) >= 18 AND length(f[18]) >= 10
+"""

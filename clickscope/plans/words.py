@@ -14,13 +14,19 @@ one pass, with the total gathered by ``DataFrame.observe``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.delimited import split_fields
-from clickscope.operators.ranges import broadcast_if_small
+from clickscope.operators.relational import count_by_key
+from clickscope.session import scratch_path
+from clickscope.sinks.files import sink_text
 from clickscope.sources.files import read_lines
 
+log = logging.getLogger(__name__)
+
 # The stop list: the numbers 1 to 10 and 12, as exact text ("11" is not on it).
 STOP_WORDS = ["1", "2", "3", "4", "5", "6", "7", "8", "9", "10", "12"]
 
@@ -33,10 +39,9 @@ def tokenize(lines: DataFrame, keep_empty: bool = False, line_col: str = "line")
 
 def filter_stop_list(tokens: DataFrame, stop: list[str] | DataFrame = STOP_WORDS) -> DataFrame:
     """Drop tokens on the stop list. A list becomes an ``IN`` test; a stop
-    table (one ``word`` column) is joined as an anti-join, broadcast when a
-    bounded row count shows it is small."""
+    table (one ``word`` column) is anti-joined."""
     if isinstance(stop, DataFrame):
-        return tokens.join(broadcast_if_small(stop.select("word").distinct()), "word", "left_anti")
+        return tokens.join(stop.select("word"), "word", "left_anti")
     return tokens.where(~F.col("word").isin(*stop))
 
 
@@ -72,11 +77,21 @@ def word_count_observed(
 
 
 def tokenize_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(read_lines(spark, data_dir, "app_log"))
+    """Every distinct non-empty token with its number of occurrences."""
+    return count_by_key(tokenize(read_lines(spark, data_dir, "app_log")), "word")
 
 
-def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count(read_lines(spark, data_dir, "app_log"))
+def word_count_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Count the words, write them as ``word TAB n`` text lines, and report how
+    many tokens the stop list removed; all from one pass over the log. Returns
+    the counts as read back from the text."""
+    counts, dirty = word_count_observed(read_lines(spark, data_dir, "app_log"))
+    path = out_path or scratch_path(spark, "word-count")
+    sink_text(counts, path, ["word", "n"])
+    log.info("the stop list removed %s tokens", dirty.get["dirty"])
+    n = F.substring_index("value", "\t", -1)  # a word may hold tabs itself
+    word = F.left("value", F.length("value") - F.length(n) - 1)
+    return spark.read.text(path, lineSep="\n").select(word.alias("word"), n.cast("bigint").alias("n"))
 
 
 def dirty_token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +112,6 @@ WITH t AS (
 )
 """
 
-TOKENIZE_LINES_SQL = _TOKENS_SQL + "SELECT word FROM t WHERE word <> ''"
+TOKENIZE_LINES_SQL = _TOKENS_SQL + "SELECT word, count(*) AS n FROM t WHERE word <> '' GROUP BY word"
 WORD_COUNT_SQL = _TOKENS_SQL + f"SELECT word, count(*) AS n FROM t WHERE word NOT IN ({_STOP_SQL}) GROUP BY word"
 DIRTY_TOKEN_COUNT_SQL = _TOKENS_SQL + f"SELECT count(*) FILTER (WHERE word IN ({_STOP_SQL})) AS n FROM t"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC session clock (calendar
 # helpers still take an explicit zone), adaptive execution for runtime
@@ -80,3 +80,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     here, so a lost executor can re-read them instead of recomputing.
     """
     return f"{_shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Later steps then start from files that every executor can reach: a lost
+    executor costs a re-read, nothing is computed twice, and Spark knows the
+    table's size when it chooses joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

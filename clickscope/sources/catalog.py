@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +12,14 @@ def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def register_parquet_table(spark: SparkSession, path: str, name: str) -> str:
+    """Make Parquet files known to the catalog under a name of their own that
+    starts with ``name``, and return it. The files stay where they are."""
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return table
+
+
 def save_catalog_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Save ``df`` as a catalog table, optionally partitioned."""
     writer = df.write.mode(mode)

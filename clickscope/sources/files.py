@@ -27,29 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrived in fewer splits than the cluster has
-    task slots, so CPU-heavy parsing uses every core.
-
-    Large inputs already arrive in many splits and pass through untouched,
-    so no shuffle is added where it would not pay off.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_lines(
-    spark: SparkSession, data_dir: str, name: str, parallel: bool = False
-) -> DataFrame:
-    """A line table: one row per raw text line in column ``line``.
-
-    ``parallel`` spreads a scan that arrived in few splits over all cores;
-    it pays off for CPU-heavy parsing (parameter maps, JSON documents) and
-    costs more than it saves for light parsing of small inputs."""
-    df = read_table(spark, data_dir, name).select("line")
-    return spread(df) if parallel else df
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table: one row per raw text line in column ``line``."""
+    return read_table(spark, data_dir, name).select("line")
 
 
 def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:

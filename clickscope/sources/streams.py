@@ -67,23 +67,22 @@ def topic_archive_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Archived topic records (Parquet files in folder ``path``, optionally
-    partitioned by topic and partition) read as a stream; new files are
-    picked up as they land. ``file_glob`` restricts the files read and
+    """Archived topic records (``path`` is a folder of Parquet files, or a
+    pattern for files or folders) read as a stream; in a folder, new files are picked up as they land.
     ``max_files_per_trigger`` caps intake per micro-batch."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def land_topic_archive(records: DataFrame, path: str) -> None:
-    """Archive records as Parquet, one folder per topic and partition."""
-    records.write.mode("append").partitionBy("topic", "partition").parquet(path)
+def land_capped_archive(records: DataFrame, path: str, cap: int) -> None:
+    """Archive records in files that hold at most ``cap`` records of each topic
+    partition, by offset. A stream that takes one file per trigger then never
+    takes more. Copies are equal and are landed once."""
+    chunk = F.floor(F.col("offset") / cap)
+    records.distinct().repartition(chunk).withColumn("chunk", chunk).write.partitionBy("chunk").parquet(path)
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -2,17 +2,15 @@
 
 Time model: windows use the record's broker ``timestamp`` (arrival time at
 the queue), which stands for the arrival-time batches of a classic
-micro-batch job; pass an event-time column to window by event time
-instead. Empty windows produce no row. Record copies are removed with
-``dropDuplicatesWithinWatermark`` on (topic, partition, offset), whose
-state the watermark bounds.
+micro-batch job. Empty windows produce no row.
+
+Nothing is lost silently. Running totals know every record they have counted
+and take late ones as they come; that state grows with the stream and lives in
+RocksDB. Windows close ``delay`` after the latest record. A job over archived
+records fails if any came later than that, instead of leaving them out.
 
 Output: every job writes through ``changelog_sink`` (one folder per
-micro-batch, replay-safe) and returns a batch DataFrame over what it
-wrote. Window aggregations run in update mode with a watermark, so state
-for closed windows is dropped; the snapshot (last row per key) is the
-final answer once the input is consumed. Rankings and shares that need a
-whole window are computed on that snapshot.
+micro-batch, replay-safe) and returns a batch DataFrame over what it wrote.
 
 Sliding windows end on multiples of the slide counted from the epoch, as
 in arrival-time windowing: Spark aligns window starts, so ``startTime`` is
@@ -27,19 +25,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
-
-from clickscope.session import scratch_path
-from clickscope.sources.files import table_path
-from clickscope.sources.streams import (
-    decode_records,
-    land_topic_archive,
-    topic_archive_stream,
-)
-from clickscope.streaming.sinks import all_rows, changelog_sink, latest_rows
-from clickscope.plans.topics import CLICK_EVENT_SCHEMA
-
-WATERMARK = "10 minutes"
+
+from clickscope.plans.topics import RECORD_ID, click_event, whole_number
+from clickscope.session import scratch_path, stored
+from clickscope.sinks.files import sink_text
+from clickscope.sources.files import read_table, table_path
+from clickscope.sources.streams import decode_records, land_capped_archive, topic_archive_stream
+from clickscope.streaming.sinks import all_rows, changelog_sink, latest_batch, latest_rows
+
+DELAY = "10 minutes"
+TOPICS = ["app-words", "user-clicks", "click-events"]
 BATCH_WINDOW = "5 seconds"
 
 
@@ -59,11 +54,12 @@ def window_start_offset(length: str, slide: str) -> str:
 # --------------------------------------------------------------------------
 
 
-def unique_records(records: DataFrame, delay: str = WATERMARK) -> DataFrame:
-    """Drop copies of a record within the watermark delay."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+def unique_records(records: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop copies of a record. With a ``delay``, ids are forgotten that long
+    after the latest record, and records that come later still are dropped."""
+    if delay is None:
+        return records.dropDuplicates(RECORD_ID)
+    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
 def topic_stream(records: DataFrame, topic: str) -> DataFrame:
@@ -102,11 +98,10 @@ def stream_click_lines(records: DataFrame) -> DataFrame:
 
 
 def stream_click_events(records: DataFrame) -> DataFrame:
-    """``timestamp, uid, click_count`` from click-event JSON."""
-    doc = F.from_json(F.col("value").cast("string"), CLICK_EVENT_SCHEMA, {"allowSingleQuotes": "true"})
-    return records.select(
-        "timestamp", doc["uid"].alias("uid"), doc["click_count"].try_cast("bigint").alias("click_count")
-    )
+    """``timestamp, uid, click_count`` of click events that have both."""
+    doc = click_event(F.col("value"))
+    events = records.select("timestamp", doc["uid"].alias("uid"), whole_number(doc["click_count"]).alias("click_count"))
+    return events.where(F.col("uid").isNotNull() & F.col("click_count").isNotNull())
 
 
 def running_clicks_state(events: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ def running_clicks_state(events: DataFrame) -> DataFrame:
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = state.get[0] if state.exists else 0
         for batch in batches:
-            total += int(batch["click_count"].fillna(0).sum())
+            total += int(batch["click_count"].sum())
         state.update((total,))
         yield pd.DataFrame({"uid": [key[0]], "clicks": [total]})
 
@@ -137,35 +132,42 @@ def run_to_table(
 ) -> str:
     """Run ``stream`` over all available input into a changelog table and
     return the table's path. The checkpoint sits beside the table, so the
-    same ``base`` resumes where a previous run stopped."""
+    same ``base`` resumes where a previous run stopped. Fails if records came
+    too late for their windows."""
     base = base or scratch_path(spark, name)
+    # An empty first batch, so that the table can be read whatever comes.
+    nothing = spark.createDataFrame([], stream.schema)
+    empty = transform(nothing, -1) if transform else nothing
+    empty.write.mode("ignore").parquet(f"{base}/out/batch_id=-1")
     query = changelog_sink(stream, f"{base}/out", f"{base}/checkpoint", output_mode, transform)
     query.awaitTermination()
+    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{name}: {late} rows came after their window had closed; allow a longer delay")
     return f"{base}/out"
 
 
-def _read_or_empty(spark: SparkSession, read, empty_schema: str) -> DataFrame:
-    try:
-        return read()
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema)
-
+def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    path = table_path(data_dir, "topic_records")
+    # As a pattern, which may name one file; a plain path has to be a folder.
+    records = topic_archive_stream(spark, f"{path[:-1]}[{path[-1]}]")
+    return records if topic is None else topic_stream(records, topic)
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_archive_stream(spark, data_dir, file_glob="topic_records.parquet")
 
-
-def _snapshot(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    return _read_or_empty(spark, lambda: latest_rows(spark, path, keys), schema)
+def _windows(spark: SparkSession, counts: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Final rows of windowed ``counts``. While the archive is read, windows
+    only gather in the changelog; at its end all are complete, and each is
+    written once."""
+    path = run_to_table(spark, counts, name)
+    return stored(latest_rows(spark, path, ["window_start", "window_end", *keys]), f"{name}_complete")
 
 
-def _words_snapshot(spark: SparkSession, data_dir: str, name: str, keys: list[str],
-                    length: str = BATCH_WINDOW, slide: str | None = None) -> DataFrame:
-    records = unique_records(topic_stream(_records(spark, data_dir), "app-words"))
-    counts = windowed_counts(stream_words(records), keys, length, slide)
-    path = run_to_table(spark, counts, name)
-    schema = "window_start timestamp, window_end timestamp, " + "".join(f"{k} string, " for k in keys) + "n bigint"
-    return _snapshot(spark, path, ["window_start", "window_end", *keys], schema)
+def _word_windows(
+    spark: SparkSession, data_dir: str, name: str, keys: list[str],
+    length: str = BATCH_WINDOW, slide: str | None = None, delay: str = DELAY,
+) -> DataFrame:
+    words = stream_words(unique_records(_records(spark, data_dir, "app-words"), delay))
+    return _windows(spark, windowed_counts(words, keys, length, slide), name, keys)
 
 
 # --------------------------------------------------------------------------
@@ -174,36 +176,57 @@ def _words_snapshot(spark: SparkSession, data_dir: str, name: str, keys: list[st
 
 
 def stream_decode_topic_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record once, key and value decoded as text."""
-    stream = decode_records(unique_records(_records(spark, data_dir)))
-    path = run_to_table(spark, stream, "decoded", output_mode="append")
-    return all_rows(spark, path).drop("batch_id")
+    """Every record of the three topics once, key and value decoded as text."""
+    records = _records(spark, data_dir).where(F.col("topic").isin(*TOPICS))
+    path = run_to_table(spark, decode_records(unique_records(records)), "decoded", output_mode="append")
+    return all_rows(spark, path).select(*RECORD_ID, "timestamp", "key", "value")
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _words_snapshot(spark, data_dir, "word_counts", ["word"]).select("window_end", "word", "n")
+    return _word_windows(spark, data_dir, "word_counts", ["word"]).select("window_end", "word", "n")
 
 
 def stream_token_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _words_snapshot(spark, data_dir, "word_totals", []).select("window_end", "n")
+    return _word_windows(spark, data_dir, "word_totals", []).select("window_end", "n")
 
 
-def stream_word_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _words_snapshot(spark, data_dir, "word_share", ["word"])
+def word_shares(counts: DataFrame) -> DataFrame:
+    """Each word's share of all words in its window."""
     total = F.sum("n").over(Window.partitionBy("window_end"))
     share = F.coalesce(F.try_divide(F.col("n").cast("double"), total), F.lit(0.0))
-    return counts.select("window_end", "word", "n", share.alias("share"))
+    return counts.select("window_end", "word", share.alias("share"))
+
+
+def stream_word_share_job(spark: SparkSession, data_dir: str, text_prefix: str | None = None) -> DataFrame:
+    """Word shares, also written after each non-empty batch as the text folder
+    ``<text_prefix>-<batch id>.txt`` (window end, word, share)."""
+    prefix = text_prefix or scratch_path(spark, "word-share")
+
+    def shares(batch: DataFrame, batch_id: int) -> DataFrame:
+        found = word_shares(batch)
+        if batch_id >= 0 and not batch.isEmpty():
+            sink_text(found, f"{prefix}-{batch_id}.txt", found.columns, mode="overwrite")
+        return found
+
+    words = stream_words(unique_records(_records(spark, data_dir, "app-words")))
+    path = run_to_table(spark, windowed_counts(words, ["word"]), "word_share", "complete", shares)
+    return latest_batch(spark, path)
+
+
+def running_words(records: DataFrame) -> DataFrame:
+    """Occurrences of each word since the stream started."""
+    return stream_words(unique_records(records)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_running_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = unique_records(topic_stream(_records(spark, data_dir), "app-words"))
-    counts = stream_words(records).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    path = run_to_table(spark, counts, "running_words")
-    return _snapshot(spark, path, ["word"], "word string, n bigint")
+    """Running word counts; every batch writes the total of every word."""
+    path = run_to_table(spark, running_words(_records(spark, data_dir, "app-words")), "running_words", "complete")
+    return latest_batch(spark, path)
 
 
 def stream_sliding_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _words_snapshot(spark, data_dir, "sliding_words", ["word"], "15 seconds", "10 seconds")
+    counts = _word_windows(spark, data_dir, "sliding_words", ["word"], "15 seconds", "10 seconds")
+    return counts.select("window_end", "word", "n")
 
 
 def with_zero_windows(counts: DataFrame, key: str, slide: str = "10 seconds") -> DataFrame:
@@ -215,52 +238,42 @@ def with_zero_windows(counts: DataFrame, key: str, slide: str = "10 seconds") ->
     step = F.expr(f"INTERVAL {_seconds(slide)} SECONDS")
     grid = first.select(key, F.explode(F.sequence("first_end", last_end, step)).alias("window_end"))
     joined = grid.join(counts.select(key, "window_end", "n"), [key, "window_end"], "left")
-    length = counts.select(F.max(F.col("window_end").cast("long") - F.col("window_start").cast("long"))).scalar()
-    return joined.select(
-        (F.col("window_end") - F.make_dt_interval(secs=length)).alias("window_start"),
-        "window_end", key, F.coalesce("n", F.lit(0)).alias("n"),
-    )
+    return joined.select("window_end", key, F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def stream_sliding_count_with_zeros_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _words_snapshot(spark, data_dir, "sliding_zero_words", ["word"], "15 seconds", "10 seconds")
+    counts = _word_windows(spark, data_dir, "sliding_zero_words", ["word"], "15 seconds", "10 seconds")
     return with_zero_windows(counts, "word", "10 seconds")
 
 
 def stream_user_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = stream_click_events(unique_records(topic_stream(_records(spark, data_dir), "click-events")))
+    events = stream_click_events(unique_records(_records(spark, data_dir, "click-events"), DELAY))
     sums = events.groupBy(F.window("timestamp", BATCH_WINDOW).alias("w"), "uid").agg(
         F.sum("click_count").alias("clicks")
-    ).select(F.col("w.end").alias("window_end"), "uid", "clicks")
-    path = run_to_table(spark, sums, "user_clicks")
-    return _snapshot(spark, path, ["window_end", "uid"], "window_end timestamp, uid string, clicks bigint")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uid", "clicks")
+    return _windows(spark, sums, "user_clicks", ["uid"]).select("window_end", "uid", "clicks")
 
 
 def top_items_in_windows(counts: DataFrame, n: int = 3) -> DataFrame:
-    """Rank items per (window, category) by clicks, ties by item."""
+    """The ``n`` most clicked items per (window, category), ties by item."""
     w = Window.partitionBy("window_end", "category").orderBy(F.col("n").desc(), F.col("item"))
     ranked = counts.where(F.col("n") > 0).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("window_end", "category", "item", F.col("n").alias("click_count"), "rank")
+    return ranked.select("window_end", "category", "item", F.col("n").alias("click_count"))
 
 
 def stream_top_items_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks = stream_click_lines(unique_records(topic_stream(_records(spark, data_dir), "user-clicks")))
+    clicks = stream_click_lines(unique_records(_records(spark, data_dir, "user-clicks"), DELAY))
     counts = windowed_counts(clicks, ["category", "item"], "60 seconds", "50 seconds")
-    path = run_to_table(spark, counts, "top_items")
-    snapshot = _snapshot(
-        spark, path, ["window_start", "window_end", "category", "item"],
-        "window_start timestamp, window_end timestamp, category string, item string, n bigint",
-    )
-    return top_items_in_windows(snapshot)
+    return top_items_in_windows(_windows(spark, counts, "top_items", ["category", "item"]))
 
 
 def stream_union_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bag union of one stream per topic; copies inside a topic removed."""
-    records = _records(spark, data_dir)
-    parts = [unique_records(topic_stream(records, t)) for t in ("app-words", "user-clicks", "click-events")]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    path = run_to_table(spark, decode_records(union), "union", output_mode="append")
-    return all_rows(spark, path).drop("batch_id")
+    """Bag union of one stream per topic: every row stays, copies included."""
+    first, *others = [decode_records(_records(spark, data_dir, topic)) for topic in TOPICS]
+    for stream in others:
+        first = first.unionByName(stream)
+    path = run_to_table(spark, first, "union", output_mode="append")
+    return all_rows(spark, path).select(*RECORD_ID, "value")
 
 
 def _per_topic_counts(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -274,22 +287,26 @@ def stream_transform_batches_job(spark: SparkSession, data_dir: str) -> DataFram
     return all_rows(spark, path).select("batch_id", "topic", "n")
 
 
-def stream_rate_limited_job(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read archived topics one file per trigger; per-topic totals equal
-    the whole archive's, whatever the number of micro-batches."""
-    base = scratch_path(spark, "rate_limited")
-    land_topic_archive(spark.read.parquet(table_path(data_dir, "topic_records")), f"{base}/archive")
-    stream = topic_archive_stream(spark, f"{base}/archive", max_files_per_trigger=files_per_trigger)
-    path = run_to_table(spark, stream, "rate_limited", "append", _per_topic_counts, base=f"{base}/run")
-    return all_rows(spark, path).groupBy("topic").agg(
-        F.sum("n").alias("records"), F.count_distinct("batch_id").alias("batches")
-    )
+def _capped_archive(spark: SparkSession, data_dir: str, cap: int) -> DataFrame:
+    """The topic archive as a stream that takes at most ``cap`` records of a
+    partition per trigger."""
+    path = scratch_path(spark, "capped_archive")
+    land_capped_archive(read_table(spark, data_dir, "topic_records"), path, cap)
+    return topic_archive_stream(spark, path, max_files_per_trigger=1)
+
+
+def stream_rate_limited_job(spark: SparkSession, data_dir: str, cap: int = 1000) -> DataFrame:
+    """Records per topic, read with a cap on intake: 200 records a second per
+    partition, with triggers of five seconds. Totals equal an uncapped read."""
+    stream = unique_records(_capped_archive(spark, data_dir, cap))
+    path = run_to_table(spark, stream, "rate_limited", "append", _per_topic_counts)
+    return all_rows(spark, path).groupBy("topic").agg(F.sum("n").alias("n"))
 
 
 def stream_running_clicks_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = stream_click_events(unique_records(topic_stream(_records(spark, data_dir), "click-events")))
+    events = stream_click_events(unique_records(_records(spark, data_dir, "click-events")))
     path = run_to_table(spark, running_clicks_state(events), "click_state")
-    return _snapshot(spark, path, ["uid"], "uid string, clicks bigint")
+    return latest_rows(spark, path, ["uid"])
 
 
 def _preview(n: int):
@@ -306,13 +323,25 @@ def stream_batch_preview_job(spark: SparkSession, data_dir: str, n: int = 10) ->
     return all_rows(spark, path)
 
 
-def running_word_count_from(spark: SparkSession, inbox: str, base: str) -> DataFrame:
-    """Running word counts over archived app-words records in ``inbox``.
+def running_word_count_from(spark: SparkSession, words: DataFrame, base: str) -> DataFrame:
+    """Running word counts over a stream of records.
 
-    State and progress live under ``base``: calling again after more files
-    land resumes from the checkpoint, counting only the new records.
+    State and progress live under ``base``: calling again resumes from the
+    checkpoint, counting only what has not been read yet.
     """
-    records = unique_records(topic_stream(topic_archive_stream(spark, inbox), "app-words"))
-    counts = stream_words(records).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    path = run_to_table(spark, counts, "restart", base=base)
-    return _snapshot(spark, path, ["word"], "word string, n bigint")
+    return latest_batch(spark, run_to_table(spark, running_words(words), "restart", "complete", base=base))
+
+
+def stream_checkpoint_restart_job(spark: SparkSession, data_dir: str, cap: int = 500) -> DataFrame:
+    """Running word counts of a job that is stopped after its first batch and
+    started again from its checkpoint."""
+    base = scratch_path(spark, "restart")
+    words = topic_stream(_capped_archive(spark, data_dir, cap), "app-words")
+    query = changelog_sink(
+        running_words(words), f"{base}/out", f"{base}/checkpoint", "complete",
+        available_now=False, every="1 day",
+    )
+    while query.isActive and not query.lastProgress:
+        query.awaitTermination(1)
+    query.stop()
+    return running_word_count_from(spark, words, base)

@@ -18,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, every: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     return writer.start()
 
 
@@ -32,18 +34,21 @@ def changelog_sink(
     output_mode: str = "update",
     transform: BatchFn | None = None,
     available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Write each non-empty micro-batch (optionally transformed) to
-    ``path/batch_id=N``. Returns the started query."""
+    ``path/batch_id=N``. Runs until the available input is consumed, or else
+    on, with a batch ``every`` so often. Returns the started query."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read more than once, but computed once
         out = transform(batch, batch_id) if transform else batch
-        if out.isEmpty():
-            return
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if not out.isEmpty():
+            out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, every)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -54,6 +59,13 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return table.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """What the last batch wrote: with complete output, the current state."""
+    table = spark.read.parquet(path)
+    last = table.select(F.max("batch_id")).first()[0]
+    return table.where(F.col("batch_id") == last).drop("batch_id") if last is not None else table.drop("batch_id")
+
+
 def all_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every row of a changelog table, with its ``batch_id``."""
     return spark.read.parquet(path)

@@ -56,6 +56,9 @@ def duck_rows(con, sql: str, digits: int = 6) -> Counter:
 
 
 def assert_matches(df, con, sql: str, digits: int = 6) -> None:
+    """Equal column names, in order, and equal rows, in any order."""
+    names = [column[0] for column in con.execute(sql).description]
+    assert df.columns == names, f"columns {df.columns}, expected {names}"
     got = spark_rows(df, digits)
     want = duck_rows(con, sql, digits)
     if got != want:

@@ -57,3 +57,13 @@ def test_year_boundary_weeks(spark):
     # 2016-12-31 is a Saturday in the week of 2016-12-25 (week 53); 2020-12-27
     # is a Sunday whose week holds 1 January 2021, so it is week 1.
     assert weeks == {0: 53, 1: 1, 2: 1, 3: 1}
+
+
+def test_staff_join_writes_csv_and_json(spark, sf_dir, tmp_path):
+    rows = P.staff_department_join_job(spark, sf_dir, str(tmp_path)).collect()
+    salaries = [r.salary for r in rows]
+    known = [s for s in salaries if s is not None]
+    assert salaries == [None] * (len(salaries) - len(known)) + sorted(known)
+    ids = sorted(r.eid for r in rows)
+    assert sorted(int(r.eid) for r in spark.read.csv(str(tmp_path / "csv"), header=True).collect()) == ids
+    assert sorted(r.eid for r in spark.read.json(str(tmp_path / "json")).collect()) == ids

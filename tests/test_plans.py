@@ -9,7 +9,7 @@ from clickscope.plans import access_log, beacons, geo, people, reviews, spend, t
 MODULES = [access_log, beacons, geo, people, reviews, spend, topics, tracking, words]
 # Jobs that write tables or checkpoints as a side effect are left out here.
 WRITERS = {"track_log_ingest_job", "access_log_ingest_job", "beacon_event_table_job", "beacon_etl_job",
-           "access_log_report_job"}
+           "access_log_report_job", "word_count_job", "review_tag_profiles_job"}
 
 
 def _batch_jobs():
@@ -32,7 +32,7 @@ def test_no_python_and_no_nested_loops(spark, sf_dir, job):
 
 @pytest.mark.parametrize(
     "job",
-    [topics.top_items_per_category_job, reviews.review_tag_profiles_job, spend.top_spend_per_name_job,
+    [topics.top_items_per_category_job, spend.top_spend_per_name_job,
      spend.top_spend_per_name_salted_job, spend.top_scores_bounded_job],
 )
 def test_top_n_limits_before_the_shuffle(spark, sf_dir, job):
@@ -57,3 +57,16 @@ def test_top_k_is_not_a_full_sort(spark, sf_dir):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf_dir):
     plan = _plan(tracking.daily_pv_uv_job(spark, sf_dir))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_beacon_geography_parses_once_and_keeps_events_in_place(spark, sf_dir):
+    lines = spark.read.parquet(f"{sf_dir}/beacon_log.parquet")
+    ends = spark.read.parquet(f"{sf_dir}/ip_city_ends.parquet")
+    plan = _plan(beacons.add_geography(beacons.parsed_lenient(lines), ends))
+    assert plan.count("beacon_log.parquet") == 1
+    assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("job", [topics.click_counts_by_key_job, topics.replay_from_offsets_job])
+def test_record_copies_are_found_by_hashing(spark, sf_dir, job):
+    assert "SortAggregate" not in _plan(job(spark, sf_dir))

@@ -46,12 +46,40 @@ def test_word_edges(spark):
     assert observation.get["dirty"] == 3
 
 
+def test_unreadable_money(spark):
+    # Made-up purchases: exponent, unreadable, empty, short.
+    lines = ["1\t2026-01-02\tann\t1e3\tweb", "2\t2026-01-01\tann\tn/a\tweb", "3\t2026-01-04\tbob\t\tweb", "4\t2026-01-05"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    spend = S.parse_spend(df)
+    assert sorted((r.name, r.money is None, r.money or 0) for r in spend.collect()) == [
+        ("ann", False, 1000.0), ("ann", True, 0), ("bob", False, 0.0)
+    ]
+    assert {r.line: r.reason for r in S.rejected_spend(df).collect()} == {lines[1]: "money", lines[3]: "fields"}
+    days = sorted(str(r.day) for r in S.date_spine(spend).collect())
+    assert days == ["2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04"]
+
+
+def test_click_event_edges(spark):
+    # Made-up messages: a count beyond 2**53, text after the object, two objects.
+    texts = ['{"uid": "a", "click_count": 9007199254740993}', '{"uid": "b", "click_count": 1} junk', "{'uid': 'c'}, {}"]
+    rows = [(0, i, bytearray(x.encode())) for i, x in enumerate(texts)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, value binary")
+    got = {r.offset: (r.uid, r.click_count) for r in T.parse_click_events(df).collect()}
+    assert got == {0: ("a", 9007199254740993), 1: (None, None), 2: (None, None)}
+
+
+def test_word_count_writes_text(spark, sf_dir, tmp_path):
+    counts = W.word_count_job(spark, sf_dir, str(tmp_path / "words"))
+    lines = spark.read.text(str(tmp_path / "words"), lineSep="\n").collect()
+    assert sorted(x.value for x in lines) == sorted(f"{r.word}\t{r.n}" for r in counts.collect())
+
+
 def test_salted_equals_plain_under_skew(spark):
     # One name holds most rows; repeated values are kept.
     rows = [("hot", float(i % 50)) for i in range(5000)] + [("cold", 1.0), ("cold", 1.0), ("one", 3.0)]
-    df = spark.createDataFrame(rows, "name string, amount double")
-    plain = {r.name: r.top_values for r in S.top_values_per_key(df, "name", "amount", 2).collect()}
-    salted = {r.name: r.top_values for r in S.top_values_salted(df, "name", "amount", 2, salts=8).collect()}
+    df = spark.createDataFrame(rows, "name string, money double")
+    plain = {r.name: r.top_values for r in S.top_values_per_key(df, "name", "money", 2).collect()}
+    salted = {r.name: r.top_values for r in S.top_values_salted(df, "name", "money", 2, salts=8).collect()}
     assert plain == salted == {"hot": [49.0, 49.0], "cold": [1.0, 1.0], "one": [3.0]}
 
 

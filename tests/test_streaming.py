@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from clickscope.sources.streams import kafka_options, land_topic_archive, socket_stream
+from clickscope.sources.streams import kafka_options, socket_stream, topic_archive_stream
 from clickscope.streaming import jobs as J
 from tests.oracle import spark_rows
 
@@ -21,10 +21,15 @@ def _words(records):
 
 
 def test_decode_and_union_equal_batch(spark, sf_dir, records):
-    want = spark_rows(records.select("topic", "partition", "offset", F.col("key").cast("string"),
-                                     F.col("value").cast("string"), "timestamp"))
-    assert spark_rows(J.stream_decode_topic_values_job(spark, sf_dir)) == want
-    assert spark_rows(J.stream_union_topics_job(spark, sf_dir)) == want
+    text = F.col("value").cast("string")
+    want = records.select("topic", "partition", "offset", "timestamp", F.col("key").cast("string"), text)
+    decoded = J.stream_decode_topic_values_job(spark, sf_dir)
+    assert decoded.columns == ["topic", "partition", "offset", "timestamp", "key", "value"]
+    assert spark_rows(decoded) == spark_rows(want)
+    raw = spark.read.parquet(f"{sf_dir}/topic_records.parquet")  # copies stay in the union
+    assert spark_rows(J.stream_union_topics_job(spark, sf_dir)) == spark_rows(
+        raw.select("topic", "partition", "offset", text)
+    )
 
 
 def test_window_counts_equal_batch(spark, sf_dir, records):
@@ -39,9 +44,10 @@ def test_window_counts_equal_batch(spark, sf_dir, records):
     share = J.stream_word_share_job(spark, sf_dir)
     sums = share.groupBy("window_end").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+    assert share.columns == ["window_end", "word", "share"]
 
     sliding = words.groupBy(F.window("timestamp", "15 seconds", "10 seconds", "5 seconds").alias("w"), "word").count()
-    want = spark_rows(sliding.select(F.col("w.start"), F.col("w.end"), "word", "count"))
+    want = spark_rows(sliding.select(F.col("w.end"), "word", "count"))
     assert spark_rows(J.stream_sliding_word_count_job(spark, sf_dir)) == want
 
     running = words.groupBy("word").count()
@@ -77,7 +83,7 @@ def test_clicks_equal_batch(spark, sf_dir, records):
     sums = parsed.groupBy(F.window("timestamp", "5 seconds").alias("w"), "uid").agg(F.sum("click_count"))
     assert spark_rows(J.stream_user_clicks_job(spark, sf_dir)) == spark_rows(sums.select(F.col("w.end"), "uid", "sum(click_count)"))
 
-    totals = parsed.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0)).alias("c"))
+    totals = parsed.groupBy("uid").agg(F.sum("click_count").alias("c"))
     assert spark_rows(J.stream_running_clicks_state_job(spark, sf_dir)) == spark_rows(totals)
 
     clicks = J.stream_click_lines(records.where(F.col("topic") == "user-clicks"))
@@ -91,23 +97,57 @@ def test_batches_and_rate_limit(spark, sf_dir):
     per_topic = {r.topic: r["count"] for r in raw.groupBy("topic").count().collect()}
     per_batch = J.stream_transform_batches_job(spark, sf_dir)
     assert {r.topic: r.n for r in per_batch.groupBy("topic").agg(F.sum("n").alias("n")).collect()} == per_topic
-    limited = {r.topic: (r.records, r.batches) for r in J.stream_rate_limited_job(spark, sf_dir).collect()}
-    assert {t: v[0] for t, v in limited.items()} == per_topic
-    assert all(v[1] > 1 for v in limited.values())
+    unique = {r.topic: r["count"] for r in raw.distinct().groupBy("topic").count().collect()}
+    assert {r.topic: r.n for r in J.stream_rate_limited_job(spark, sf_dir, cap=200).collect()} == unique
     preview = J.stream_batch_preview_job(spark, sf_dir)
     assert all(r["count"] <= 10 for r in preview.groupBy("batch_id").count().collect())
 
 
-def test_restart_resumes_from_checkpoint(spark, sf_dir, records, tmp_path):
+def test_no_batch_exceeds_the_intake_cap(spark, sf_dir):
+    def busiest(batch, batch_id):
+        return batch.groupBy("topic", "partition").count()
+
+    path = J.run_to_table(spark, J._capped_archive(spark, sf_dir, 200), "capped", "append", busiest)
+    batches = spark.read.parquet(path).where("batch_id >= 0")
+    assert batches.agg(F.max("count")).first()[0] <= 200
+    assert batches.select("batch_id").distinct().count() > 1
+
+
+def test_restart_resumes_from_checkpoint(spark, sf_dir, records):
+    final = J.stream_checkpoint_restart_job(spark, sf_dir, cap=300)
+    assert spark_rows(final) == spark_rows(_words(records).groupBy("word").count())
+
+
+def test_late_half_first(spark, sf_dir, records, tmp_path):
+    """Part files are read like one file. With the later half landed first,
+    running totals don't change, and windows fail instead of losing rows."""
     raw = spark.read.parquet(f"{sf_dir}/topic_records.parquet")
-    middle = raw.select(F.percentile_approx(F.col("timestamp").cast("double"), 0.5)).first()[0]
-    inbox, base = str(tmp_path / "inbox"), str(tmp_path / "state")
-    land_topic_archive(raw.where(F.col("timestamp").cast("double") < middle), inbox)
-    first = {r.word: r.n for r in J.running_word_count_from(spark, inbox, base).collect()}
-    land_topic_archive(raw.where(F.col("timestamp").cast("double") >= middle), inbox)
-    final = spark_rows(J.running_word_count_from(spark, inbox, base))
-    assert final == spark_rows(_words(records).groupBy("word").count())
-    assert sum(first.values()) < sum(n for (_, n), c in final.items() for _ in range(c))
+    seconds = F.col("timestamp").cast("double")
+    middle = raw.select(F.percentile_approx(seconds, 0.5)).first()[0]
+    table = str(tmp_path / "topic_records.parquet")
+    raw.where(seconds >= middle).coalesce(1).write.parquet(table)
+    raw.where(seconds < middle).coalesce(1).write.mode("append").parquet(table)
+    running = spark_rows(_words(records).groupBy("word").count())
+    assert spark_rows(J.stream_running_word_count_job(spark, str(tmp_path))) == running
+
+    one_by_one = J.topic_stream(topic_archive_stream(spark, table, max_files_per_trigger=1), "app-words")
+    path = J.run_to_table(spark, J.running_words(one_by_one), "late", "complete")
+    assert spark_rows(J.latest_batch(spark, path)) == running
+    windows = J.windowed_counts(J.stream_words(J.unique_records(one_by_one, J.DELAY)), ["word"])
+    with pytest.raises(RuntimeError, match="closed"):
+        J.run_to_table(spark, windows, "late_windows")
+
+
+def test_every_batch_writes_all_running_counts(spark, sf_dir):
+    words = J.topic_stream(J._capped_archive(spark, sf_dir, 300), "app-words")
+    path = J.run_to_table(spark, J.running_words(words), "all_keys", "complete")
+    kinds = [r["count"] for r in spark.read.parquet(path).groupBy("batch_id").count().orderBy("batch_id").collect()]
+    assert len(kinds) > 1 and kinds == sorted(kinds)
+
+
+def test_word_shares_are_written_as_text(spark, sf_dir, tmp_path):
+    share = J.stream_word_share_job(spark, sf_dir, str(tmp_path / "share"))
+    assert spark.read.text(str(tmp_path / "share-0.txt")).count() == share.count()
 
 
 def test_source_options_only(spark):
@@ -152,5 +192,5 @@ def test_streams_equal_batch_on_odd_tables(spark, odd_dir):
     assert spark_rows(J.stream_word_count_job(spark, odd_dir)) == spark_rows(tumbling.select(F.col("w.end"), "word", "count"))
     assert spark_rows(J.stream_running_word_count_job(spark, odd_dir)) == spark_rows(words.groupBy("word").count())
     events = J.stream_click_events(records.where(F.col("topic") == "click-events"))
-    totals = events.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0)).alias("c"))
+    totals = events.groupBy("uid").agg(F.sum("click_count").alias("c"))
     assert spark_rows(J.stream_running_clicks_state_job(spark, odd_dir)) == spark_rows(totals)

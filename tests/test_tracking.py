@@ -63,6 +63,11 @@ def test_approx_within_five_percent(spark, sf_dir):
         assert abs(approx[day][1] - uv) <= 0.05 * uv
 
 
+def test_empty_guid_counts_in_sketches(spark):
+    visits = spark.createDataFrame([("2026-03-01", "u", "")], "day string, url string, guid string")
+    assert T.daily_uv_approx(visits).first().uv_approx == 1
+
+
 def test_ingest_round_trip(spark, sf_dir):
     table = T.track_log_ingest_job(spark, sf_dir)
     visits = T.visits_from(spark, sf_dir)
@@ -82,7 +87,10 @@ def test_first_rows_are_ordered(spark, sf_dir):
 def test_ingest_matches_reference_sql(spark, data_root, scale, tmp_path):
     data_dir = f"{data_root}/{scale}"
     table = T.track_log_ingest_job(spark, data_dir, str(tmp_path / "visits"))
-    assert_matches(table.select(*T.TRACK_FIELDS, "day"), duck_connection(data_dir), T.TRACK_LOG_INGEST_SQL)
+    assert_matches(table, duck_connection(data_dir), T.TRACK_LOG_INGEST_SQL)
+    lines = spark.read.parquet(f"{data_dir}/track_log.parquet").count()
+    rejected = spark.read.text(str(tmp_path / "visits-rejected"), lineSep="\n")
+    assert table.count() + rejected.count() == lines
 
 
 def test_weekly_visitors_from_daily_sketches(spark, sf_dir):
