@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.tables import SPACE, stored
+from clickscope.llm.tables import SPACE
+from clickscope.session import stored
 from clickscope.sources.files import read_table
 
 _WORDS = 5

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.tables import NOT_SPACE, stored, uniform
+from clickscope.llm.tables import NOT_SPACE, uniform
+from clickscope.session import stored
 from clickscope.sources.files import read_table
 
 

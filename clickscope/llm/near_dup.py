@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.tables import stored
+from clickscope.session import stored
 from clickscope.sources.files import read_table
 
 WORDS = 5  # words in a shingle
@@ -303,7 +303,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     leaves = grow_trees(classes.select("doc_id", "tokens"))
     leaves = stored(_to_compare(leaves, classes), "tree-leaves")
-    wanted = docs.join(leaves.select("doc_id").distinct(), "doc_id", "left_semi")
+    # As a table these ids have a known size: if they are few, Spark sends them
+    # to the documents instead of moving all texts.
+    wanted = docs.join(stored(leaves.select("doc_id").distinct(), "documents-to-compare"), "doc_id", "left_semi")
     sets = stored(_map_texts(wanted, lambda s: (s.astype("<u8").tobytes(),), "shingles binary"), "shingle-sets")
 
     def compare(groups: DataFrame) -> DataFrame:
