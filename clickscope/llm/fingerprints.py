@@ -102,19 +102,28 @@ def edited_texts(docs: DataFrame, next_ids: DataFrame) -> DataFrame:
     """Every text (null: empty) with its last third replaced by the beginning
     of the next document, as (doc_id, text, edited). The replacement has as
     many code points as the third, or all there are. Where several rows share
-    the next doc_id, the first beginning in text order is taken."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    the next doc_id, the first beginning in text order is taken. Rows without
+    a doc_id are left out.
+
+    Both joins below read the texts by doc_id in the same way, so Spark moves
+    them once and uses them twice.
+    """
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     third = F.floor(F.length("text") / 3).cast("int")
-    wanted = texts.select("doc_id", third.alias("third")).join(next_ids, "doc_id")
+    wanted = stored(
+        texts.select("doc_id", third.alias("third")).join(next_ids, "doc_id").withColumnRenamed("doc_id", "edited_id"),
+        "wanted-beginnings",
+    )
     beginnings = (
-        texts.withColumnRenamed("doc_id", "next_id")
-        .join(wanted, "next_id")
-        .select("doc_id", F.left("text", F.col("third")).alias("beginning"))
-        .groupBy("doc_id")
+        texts.join(wanted, F.col("doc_id") == F.col("next_id"))
+        .select("edited_id", F.left("text", F.col("third")).alias("beginning"))
+        .groupBy("edited_id")
         .agg(F.min("beginning").alias("beginning"))
     )
     edited = F.concat(F.left("text", F.length("text") - third), F.coalesce("beginning", F.lit("")))
-    return texts.join(beginnings, "doc_id", "left").select("doc_id", "text", edited.alias("edited"))
+    return texts.join(beginnings, F.col("doc_id") == F.col("edited_id"), "left").select(
+        "doc_id", "text", edited.alias("edited")
+    )
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
