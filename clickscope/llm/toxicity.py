@@ -56,12 +56,19 @@ class ToxicityModel:
         return found
 
 
-def _select_markers(bags: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
-    """Markers that toxic documents hold far more often than chance allows."""
-    everywhere = Counter(m for bag in bags for m in bag)
-    in_toxic = Counter(m for bag, label in zip(bags, toxic) if label for m in bag)
+def _select_markers(texts: pd.Series, toxic: np.ndarray, most: int) -> list[str]:
+    """Markers that toxic documents hold far more often than chance allows.
+    Counts one document at a time, and of the clean ones only what matters."""
+    held = lambda text: {m for w in set(_words(text)) for m in _markers(w)}
+    in_toxic: Counter = Counter()
+    for text in texts[toxic]:
+        in_toxic.update(held(text))
+    in_toxic = Counter({m: n for m, n in in_toxic.items() if n >= 4})
+    everywhere = Counter(in_toxic)
+    for text in texts[~toxic]:
+        everywhere.update(in_toxic.keys() & held(text))
     share = toxic.mean()
-    excess = {m: (n - share * everywhere[m]) / (share * everywhere[m]) ** 0.5 for m, n in in_toxic.items() if n >= 4}
+    excess = {m: (n - share * everywhere[m]) / (share * everywhere[m]) ** 0.5 for m, n in in_toxic.items()}
     return [m for m in sorted(excess, key=lambda m: (-excess[m], m))[:most] if excess[m] > 5]
 
 
@@ -79,13 +86,10 @@ def learn_toxicity(labelled: DataFrame, sample_docs: int = 12_000, markers: int
     toxic = sample["toxic"].to_numpy() == 1
     if not toxic.any():
         return ToxicityModel({}, 0.0)
-    bags = [{m for w in set(_words(text)) for m in _markers(w)} for text in sample["text"]]
-    number = {m: i for i, m in enumerate(_select_markers(bags, toxic, markers))}
+    number = {m: i for i, m in enumerate(_select_markers(sample["text"], toxic, markers))}
 
     doc_of, sentence_of, marker_of = [], [], []
-    for doc, (text, bag) in enumerate(zip(sample["text"], bags)):
-        if bag.isdisjoint(number):
-            continue
+    for doc, text in enumerate(sample["text"]):
         for sentence in _SENTENCE.findall(text):
             marks = {number[m] for w in set(_words(sentence)) for m in _markers(w) if m in number}
             if marks:
