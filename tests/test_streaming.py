@@ -118,15 +118,14 @@ def test_restart_resumes_from_checkpoint(spark, sf_dir, records):
     assert spark_rows(final) == spark_rows(_words(records).groupBy("word").count())
 
 
-def test_late_half_first(spark, sf_dir, records, tmp_path):
-    """Part files are read like one file. With the later half landed first,
+def test_newest_records_first(spark, sf_dir, records, tmp_path):
+    """Part files are read like one file. With the newest records landed first,
     running totals don't change, and windows fail instead of losing rows."""
     raw = spark.read.parquet(f"{sf_dir}/topic_records.parquet")
-    seconds = F.col("timestamp").cast("double")
-    middle = raw.select(F.percentile_approx(seconds, 0.5)).first()[0]
+    half_hour = F.floor(F.col("timestamp").cast("double") / 1800)
     table = str(tmp_path / "topic_records.parquet")
-    raw.where(seconds >= middle).coalesce(1).write.parquet(table)
-    raw.where(seconds < middle).coalesce(1).write.mode("append").parquet(table)
+    for (part,) in sorted(raw.select(half_hour).distinct().collect(), reverse=True):
+        raw.where(half_hour == part).coalesce(1).write.mode("append").parquet(table)
     running = spark_rows(_words(records).groupBy("word").count())
     assert spark_rows(J.stream_running_word_count_job(spark, str(tmp_path))) == running
 
