@@ -69,7 +69,15 @@ def _select_markers(texts: pd.Series, toxic: np.ndarray, most: int) -> list[str]
         everywhere.update(in_toxic.keys() & held(text))
     share = toxic.mean()
     excess = {m: (n - share * everywhere[m]) / (share * everywhere[m]) ** 0.5 for m, n in in_toxic.items()}
-    return [m for m in sorted(excess, key=lambda m: (-excess[m], m))[:most] if excess[m] > 5]
+    pure = lambda m: in_toxic[m] / everywhere[m]
+    chosen: dict[str, None] = {}
+    for m in sorted((m for m in excess if excess[m] > 5), key=lambda m: (-excess[m], m)):
+        # A beginning that is as telling stands for all words that share it,
+        # those not seen here included.
+        stems = (m[:n] + "*" for n in _STEMS if n < len(m.rstrip("*")))
+        if not any(stem in chosen and pure(stem) >= 0.95 * pure(m) for stem in stems):
+            chosen[m] = None
+    return list(chosen)[:most]
 
 
 def learn_toxicity(labelled: DataFrame, sample_docs: int = 12_000, markers: int = 1000, rounds: int = 400) -> ToxicityModel:
