@@ -303,9 +303,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     leaves = grow_trees(classes.select("doc_id", "tokens"))
     leaves = stored(_to_compare(leaves, classes), "tree-leaves")
-    # As a table these ids have a known size: if they are few, Spark sends them
-    # to the documents instead of moving all texts.
-    wanted = docs.join(stored(leaves.select("doc_id").distinct(), "documents-to-compare"), "doc_id", "left_semi")
+    # These ids grow with the corpus, so they are never sent to every task.
+    wanted = docs.join(leaves.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = stored(_map_texts(wanted, lambda s: (s.astype("<u8").tobytes(),), "shingles binary"), "shingle-sets")
 
     def compare(groups: DataFrame) -> DataFrame:
