@@ -74,6 +74,8 @@ def search(tree: KDTree, ids: np.ndarray, query: np.ndarray, own_id: int, bounds
             continue
         start, end = tree.spans[node]
         scores = tree.points[start:end] @ query
+        if scores.dtype == object:  # may exceed a long
+            scores = np.minimum(np.maximum(scores, -_LONG), _LONG)
         good = np.flatnonzero(scores >= kth) if kth is not None else np.arange(end - start)
         if len(good):
             found = [(scores[i], ids[tree.order[start + i]]) for i in good]
@@ -106,8 +108,7 @@ def _search_groups(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             bounds = tree.bounds(wanted)
             for i, (own, kth) in enumerate(zip(asked["vec_id"].to_pylist(), asked["kth"].to_pylist())):
                 for score, vec_id in search(tree, ids, wanted[i], own, bounds[i], k, kth):
-                    score = max(-_LONG, min(_LONG, int(score)))
-                    rows.append({"query_id": own, "vec_id": int(vec_id), "score": score})
+                    rows.append({"query_id": own, "vec_id": int(vec_id), "score": int(score)})
         return pa.Table.from_pylist(
             rows, schema=pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
         )
@@ -127,7 +128,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 40
 
     ``vectors`` has vec_id and embedding; ``is_query`` marks the rows that are
     looked up among all others. Components count as floor(256 * x), so scores
-    are whole numbers; one beyond the range of a long is cut to it. Rows whose
+    are whole numbers; one beyond the range of a long counts as its limit. Rows whose
     vector is null or holds a null, NaN or infinity take no part, and vectors
     are only compared with those of equal length. Returns query_id, rank (from
     1), vec_id and score; ties go to the smaller vec_id. Queries meet shards in

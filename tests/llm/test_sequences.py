@@ -115,9 +115,9 @@ def test_search_matches_brute_force(spark):
     sound = {i: [math.floor(256 * x) for x in v] for i, v in rows if v and all(x is not None and math.isfinite(x) for x in v)}
     want, top = {}, 2**63 - 1
     for q in (i for i in sound if i % 50 == 0):
-        found = [(-sum(a * b for a, b in zip(v, sound[q])), i) for i, v in sound.items() if i != q and len(v) == len(sound[q])]
-        for rank, (score, i) in enumerate(sorted(found)[:5], 1):
-            want[q, rank] = (i, max(-top, min(top, -score)))
+        score = lambda v: max(-top, min(top, sum(a * b for a, b in zip(v, sound[q]))))
+        found = [(-score(v), i) for i, v in sound.items() if i != q and len(v) == len(sound[q])]
+        want |= {(q, rank): (i, -minus) for rank, (minus, i) in enumerate(sorted(found)[:5], 1)}
     assert got == want
     assert top_k.top_k(df.where("false"), F.lit(True)).count() == 0
 
