@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -41,9 +42,15 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    @cached_property
+    def beginnings(self) -> set[str]:
+        return {m[:-1] for m in self.weights if m.endswith("*")}
+
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """(start, end, probability) of each sentence that holds a marker."""
-        known = {w for w in set(_words(text)) if any(m in self.weights for m in _markers(w))}
+        known = {
+            w for w in set(_words(text)) if w in self.weights or any(w[:n] in self.beginnings for n in _STEMS)
+        }
         if not known:
             return []
         found = []
