@@ -220,29 +220,33 @@ def _branch(node: Column, tokens: Column, name: str = "node") -> Column:
     return F.explode(F.array(*[F.xxhash64(node, F.lit(i), F.get(tokens, n)) for i, n in enumerate(number)])).alias(name)
 
 
-def grow_trees(documents: DataFrame) -> DataFrame:
+def grow_trees(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Leaves of all trees that hold at least two documents, one row for each
     member: node, docs (size), doc_id, branch (at the root), and whether the
     leaf is ``deep``, below the root. ``documents`` has doc_id and tokens.
-    Nodes that are still large at the greatest depth are returned whole."""
+    Nodes that are still large at the greatest depth are returned whole.
+
+    The second table has doc_id and ``crowded``, with a bit for each root
+    branch at which the document came to a large node. It also holds those
+    that are alone further down and so have no leaf there."""
     roots = documents.select(
         "doc_id", F.posexplode(F.slice("tokens", 1, TREES * BRANCHES)).alias("branch", "token")
     ).select(F.xxhash64("branch", "token").alias("node"), "doc_id", "branch", F.lit(False).alias("deep"))
     leaves, large = _large(roots)
+    crowds = large.groupBy("doc_id").agg(F.expr("bit_or(shiftleft(1, branch)) AS crowded"))
     for _ in range(MAX_DEPTH):
         if large.isEmpty():
-            return leaves
+            return leaves, crowds
         deeper = large.join(documents, "doc_id").select(
             _branch(F.col("node"), F.col("tokens")), "doc_id", "branch", F.lit(True).alias("deep")
         )
         small, large = _large(deeper)
         leaves = leaves.union(small)
-    return leaves.union(large)
+    return leaves.union(large), crowds
 
 
-def _to_compare(leaves: DataFrame, classes: DataFrame) -> DataFrame:
+def _to_compare(leaves: DataFrame, crowds: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``leaves`` whose documents have to be compared in full."""
-    crowds = leaves.where("deep").groupBy("doc_id").agg(F.expr("bit_or(shiftleft(1, branch)) AS crowded"))
     small = leaves.where(F.col("docs") <= NODE_DOCS).join(classes.select("doc_id", "low_bits"), "doc_id")
     likely = _map_groups(
         small.join(crowds, "doc_id", "left").select(
@@ -301,8 +305,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("digest", "copies", "first.*"),
         "shingle-classes",
     )
-    leaves = grow_trees(classes.select("doc_id", "tokens"))
-    leaves = stored(_to_compare(leaves, classes), "tree-leaves")
+    leaves, crowds = grow_trees(classes.select("doc_id", "tokens"))
+    leaves = stored(_to_compare(leaves, crowds, classes), "tree-leaves")
     # These ids grow with the corpus, so they are never sent to every task.
     wanted = docs.join(leaves.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = stored(_map_texts(wanted, lambda s: (s.astype("<u8").tobytes(),), "shingles binary"), "shingle-sets")

@@ -73,6 +73,21 @@ def test_large_nodes_keep_all_links(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(rows)
 
 
+def test_pairs_that_share_a_common_passage_are_linked(spark, monkeypatch):
+    """Pairs of near copies that all hold one passage, which brings them to
+    large nodes where most are alone further down."""
+    monkeypatch.setattr(near_dup, "NODE_DOCS", 64)
+    passage, rows = [f"p{i}" for i in range(14)], []
+    for pair in range(2500):
+        own = [f"w{pair}x{i}" for i in range(86)]
+        for copy in range(2):
+            rows.append((2 * pair + copy, " ".join(passage + own + [f"e{pair}y{copy}z{i}" for i in range(14)])))
+    a, b = (shingles(text) for _, text in rows[:2])
+    assert 0.75 < len(a & b) / len(a | b) < 0.8
+    got = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {doc_id: doc_id - doc_id % 2 for doc_id, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a bigint, b bigint")
     found = {r.doc_id: r.component for r in near_dup.components(links).collect()}
