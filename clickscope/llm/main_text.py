@@ -28,7 +28,24 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""(class|id|role|main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[a-z]+")
 #: Elements whose content is never shown as text.
-_HIDDEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "textarea", "select"}
+_HIDDEN = {"script", "style", "template", "noscript", "svg", "iframe", "textarea", "select"}
+_ENDINGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in _HIDDEN}
+#: What can stand in a head. Anything else ends it, as its end tag may be left out.
+_IN_HEAD = re.compile(
+    r"""\s+|<!--.*?(?:-->|\Z)|<[!?][^>]*>
+    |<(script|style|template|noscript|noframes)(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>
+    |<title(?=[\s/>])[^>]*>(?:(?!</?(?:title|head|body)(?=[\s/>])).)*+</title[^>]*>
+    |<(?:meta|link|base|basefont|bgsound)(?=[\s/>])(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+>
+    |</(?!(?:head|body|html|br)(?=[\s/>]))[a-z][^>]*>""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+#: Start and end tags of select and svg, outside of comments and raw text.
+_PAIRED = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    |<(script|style|template|noscript|iframe|textarea)(?=[\s/>])[^>]*>(?<!/>).*?(?:</\1(?=[\s/>])|\Z)
+    |<(/?)(select|svg)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 #: Elements that run along in the text of the block around them.
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
@@ -66,12 +83,28 @@ class Element:
         return found
 
 
+def _closed(html: str) -> dict[int, int]:
+    """Where each select and svg ends, by where it starts. Those that are never
+    closed are left out, also if a later one of their kind is closed."""
+    ends, starts = {}, {"select": [], "svg": []}
+    for match in _PAIRED.finditer(html):
+        if match[3]:
+            waiting = starts[match[3].lower()]
+            if not match[2]:
+                if not match[0].endswith("/>"):
+                    waiting.append(match.start())
+            elif waiting:
+                ends[waiting.pop()] = match.end()
+    return ends
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The block elements in page order, parents first, and the text blocks
     as (element number, text). Missing end tags are filled in as browsers do."""
     elements = [Element(-1, "page", "", None)]
     blocks: list[tuple[int, str]] = []
     open_now, run, at, links = [0], [], 0, 0
+    closed: dict[int, int] | None = None
 
     def close_run() -> None:
         if run:
@@ -90,9 +123,18 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         end, tag, attributes = match[1], (match[2] or "").lower(), match[3]
         if not tag:
             continue
+        if tag == "head" and not end:
+            while match := _IN_HEAD.match(html, at):
+                at = match.end()
+            continue
         if tag in _HIDDEN and not end:
-            if not attributes.endswith("/"):
-                ending = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
+            if attributes.endswith("/"):
+                continue
+            if tag in ("select", "svg"):
+                closed = _closed(html) if closed is None else closed
+                at = closed.get(match.start(), at)
+            else:
+                ending = _ENDINGS[tag].search(html, at)
                 at = ending.end() if ending else len(html)
             continue
         if tag in _INLINE:

@@ -63,6 +63,24 @@ def test_main_text_of_varied_pages():
     assert main_text.extract("", weights) == ""
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><title>No</title><meta charset=utf-8><style>p{}</style><body>",
+        "<head><meta name=a content='</head>'><script>'<p>'</script><title>No</title>",
+        "<head><title>No</title></head><body><svg viewBox='0 0 1 1'>",
+        "<head><title>No</title></head><body><select name=a>",
+        "<body><svg><svg><text>No</text></svg>",
+        "<body><svg><text>No</text><foreignObject><p>No</p></foreignObject></svg><select><option>No</select>",
+    ],
+)
+def test_main_text_after_missing_end_tags(start):
+    """Made-up pages that leave out end tags before their text."""
+    text = "The river rose by two metres in the night and flooded the old mill, but nobody was hurt."
+    page = f"<html>{start}<header>Site</header><article><h1>Flood</h1><p>{text}</p></article><svg></svg><select></select>"
+    assert main_text.extract(page, main_text.learn(PAGES)) == f"Flood\n{text}"
+
+
 def test_main_text_equals_articles(spark, sf_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf_dir}/pages.parquet").collect()}
     wrong = 0
