@@ -20,6 +20,10 @@ from clickscope.sources.files import read_table
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _LEVEL = 5
+#: Longer texts are compressed in pieces of so many bytes, each from the
+#: dictionary alone. Otherwise their own beginning would soon serve as well as
+#: any dictionary, and the margin between languages would shrink with length.
+_PIECE = 1 << 14
 
 
 def _letters(text: str) -> str:
@@ -83,7 +87,8 @@ def identify(text: Column, languages: dict[str, bytes], min_chars: int = 200, mi
                 found.append((UNKNOWN, 0.0, False))
                 continue
             content = letters.encode()
-            sizes = [(len(c.compress(content)), i) for i, (_, c) in enumerate(compressors)]
+            pieces = [content[at : at + _PIECE] for at in range(0, len(content), _PIECE)]
+            sizes = [(sum(len(c.compress(piece)) for piece in pieces), i) for i, (_, c) in enumerate(compressors)]
             (size, best), second = min(sizes), sorted(sizes)[min(1, len(sizes) - 1)][0]
             saved = second - size
             sure = len(sizes) == 1 or len(letters) < min_chars or saved >= min_margin * size

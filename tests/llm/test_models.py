@@ -28,6 +28,18 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert [r[0] for r in unknown] == ["und"]
 
 
+def test_language_of_long_texts(spark):
+    """A text is as reliable as its parts, however long it is."""
+    draw = random.Random(5)
+    words = {lang: ["".join(draw.choices(letters, k=draw.randrange(3, 9))) for _ in range(3000)]
+             for lang, letters in (("a", "abcdefghijklm"), ("b", "hijklmnopqrst"))}
+    languages = {lang: " ".join(draw.choices(known, k=20_000)).encode() for lang, known in words.items()}
+    texts = [(n, " ".join(draw.choices(words["b"], k=n))) for n in (100, 10_000, 1_500_000)]
+    df = spark.createDataFrame(texts, "n int, text string")
+    found = df.select("n", language.identify(F.col("text"), languages).alias("f")).collect()
+    assert {r.n: (r.f.lang, r.f.reliable) for r in found} == {n: ("b", True) for n, _ in texts}
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
