@@ -28,12 +28,15 @@ from clickscope.sources.files import read_table
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens that the vocabulary adds to the merged ones; they are recognised inside texts.
+ADDED = {"<|endoftext|>": 50256}
+
 
 @cache
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -63,7 +66,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id:
                 part = batch.slice(at, 256)
                 rows: list[list] = [[], [], [], [], []]
                 for doc_id, text in zip(part["doc_id"], part["text"].to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or ""), end_id).astype("<u4")
+                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                     starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         for column, value in zip(rows, (doc_id, piece, a, b - a, ids[a:b].tobytes())):

@@ -15,11 +15,15 @@ from clickscope.llm import mixing, packing, top_k
 TOKENIZER_DIR = os.environ["TOKENIZER_DIR"]
 
 
-def test_pieces_hold_the_tokenizer_s_ids(odd_docs):
+def test_pieces_hold_the_tokenizer_s_ids(spark, odd_docs):
     tokenizer = Tokenizer.from_file(f"{TOKENIZER_DIR}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    texts = {r.doc_id: r.text for r in odd_docs.collect()}
-    pieces = packing.token_pieces(odd_docs.dropDuplicates(["doc_id"]), f"{TOKENIZER_DIR}/byte_bpe_50k.tiktoken")
+    # Made-up texts that hold the name of an added token.
+    marked = ["one<|endoftext|>two", " <|endoftext|> \n<|endoftext|><|endoftext", "<|endoftext|>"]
+    docs = odd_docs.select("doc_id", "text").dropDuplicates(["doc_id"]).union(
+        spark.createDataFrame([(100 + i, text) for i, text in enumerate(marked)], "doc_id bigint, text string")
+    )
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    pieces = packing.token_pieces(docs, f"{TOKENIZER_DIR}/byte_bpe_50k.tiktoken")
     got = defaultdict(list)
     for row in pieces.orderBy("doc_id", "piece").collect():
         ids = np.frombuffer(row.ids, "<u4").tolist()
