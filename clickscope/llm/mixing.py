@@ -123,37 +123,61 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes.select((F.col("node") - (1 << levels)).alias("shard"), "quotas")
 
 
-def _last_documents(rows: DataFrame, blocks: DataFrame, seed: int) -> DataFrame:
-    """Ids of the documents that the last pass takes from the block in which
-    it ends: the largest that still fit first, so that the source comes within
-    a short document of its target. Works on counts per size; as a block has a
-    bounded number of words, so has its list of sizes."""
-    ends = blocks.where("share > 0 and share < block_size").select("source_no", "block", "share")
-    rows = rows.where("size > 0").join(ends, ["source_no", "block"]).dropDuplicates(["doc_id"])
-    counts = rows.groupBy("source_no", "share", "size").agg(F.count("*").alias("n"))
-    sizes = counts.groupBy("source_no", "share").agg(
+def _largest_fitting(docs: DataFrame, seed: int) -> DataFrame:
+    """Those of ``docs`` (doc_id, source_no, block, size, share) that fill the
+    share of their source, the largest that still fit first, and among equal
+    ones those of the first blocks. Works on counts per size."""
+    counts = docs.groupBy("source_no", "share", "size", "block").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("source_no", "share", "size").agg(F.sum("n").alias("n")).groupBy("source_no", "share").agg(
         F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes")
     )
 
     def fill(state: Column, item: Column) -> Column:
         n = F.least(item["n"], F.floor(state["left"] / item["size"]))
+        fits = F.concat(state["fits"], F.array(F.struct(item["size"].alias("size"), n.alias("fit"))))
         return F.struct(
-            (state["left"] - n * item["size"]).alias("left"),
-            F.concat(state["fits"], F.array(F.struct(item["size"].alias("size"), n.alias("n")))).alias("fits"),
+            (state["left"] - n * item["size"]).alias("left"), F.when(n > 0, fits).otherwise(state["fits"]).alias("fits")
         )
 
     start = F.struct(
         F.col("share").cast("double").alias("left"),
-        F.array().cast("array<struct<size:bigint,n:bigint>>").alias("fits"),
+        F.array().cast("array<struct<size:bigint,fit:bigint>>").alias("fits"),
     )
     fits = sizes.select("source_no", F.inline(F.aggregate("sizes", start, fill, lambda s: s["fits"])))
-    alike = Window.partitionBy("source_no", "size").orderBy(uniform(F.lit(seed), F.col("doc_id")), "doc_id")
+    before = Window.partitionBy("source_no", "size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    fits = (
+        counts.join(fits, ["source_no", "size"])
+        .withColumn("fit", F.col("fit") - F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .where("fit > 0")
+        .select("source_no", "block", "size", "fit")
+    )
+    alike = Window.partitionBy("source_no", "block", "size").orderBy(uniform(F.lit(seed), F.col("doc_id")), "doc_id")
     return (
-        rows.withColumn("place", F.row_number().over(alike))
-        .join(fits, ["source_no", "size"])
-        .where("place <= n")
-        .select("doc_id", F.lit(True).alias("last"))
+        docs.join(fits, ["source_no", "block", "size"])
+        .withColumn("place", F.row_number().over(alike))
+        .where("place <= fit")
+        .select("doc_id", "source_no", "block", "size")
+    )
+
+
+def _last_documents(rows: DataFrame, blocks: DataFrame, seed: int) -> DataFrame:
+    """The documents (doc_id, source_no, block, size) that the last pass takes
+    one by one: from the block in which it ends, and from later blocks what
+    that one could not fill, so that the source comes within a short document
+    of its target."""
+    ends = blocks.where("share > 0 and share < block_size").select("source_no", F.col("block").alias("end"), "share")
+    rows = rows.where("size > 0").select("doc_id", "source_no", "block", "size")
+    ending = rows.join(ends, "source_no").where("block = end").dropDuplicates(["doc_id"])
+    found = stored(_largest_fitting(ending, seed), "mix-ending")
+    filled = found.groupBy("source_no").agg(F.sum("size").alias("filled"))
+    open_ends = stored(
+        ends.join(filled, "source_no", "left")
+        .select("source_no", "end", (F.col("share") - F.coalesce("filled", F.lit(0))).alias("share"))
+        .where("share >= 1"),
+        "mix-open-ends",
     )
+    later = rows.join(open_ends, "source_no").where("block > end and size <= share").dropDuplicates(["doc_id"])
+    return stored(found.union(_largest_fitting(later, seed)), "mix-last")
 
 
 def plan_mix(
@@ -203,10 +227,16 @@ def plan_mix(
     blocks = stored(
         rows.groupBy("source_no", "block", "blocks", "passes", "rest")
         .agg(F.sum("size").alias("block_size"))
-        .withColumn("share", F.col("rest") - F.coalesce(F.sum("block_size").over(filled), F.lit(0)))
-        .withColumn("taken", F.col("passes") + (F.col("share") > 0).cast("long")),
+        .withColumn("share", F.col("rest") - F.coalesce(F.sum("block_size").over(filled), F.lit(0))),
         "mix-blocks",
     )
+    last = _last_documents(rows, blocks, seed + 1)
+    opened = last.select("source_no", "block", F.lit(True).alias("opened")).distinct()
+    in_part = (F.col("share") > 0) | F.col("opened").isNotNull()
+    blocks = stored(
+        blocks.join(opened, ["source_no", "block"], "left").withColumn("taken", F.col("passes") + in_part.cast("long")),
+        "mix-taken",
+    )
     quotas = blocks.groupBy("source_no").agg(F.sum("taken").alias("quota"))
     taken = quotas.agg(F.sum("quota")).first()[0] or 0
     levels = max(0, (taken // blocks_per_shard).bit_length())
@@ -239,10 +269,10 @@ def plan_mix(
         .join(blocks.select("source_no", "block", "share", "block_size"), ["source_no", "block"])
     )
 
-    in_last_pass = F.col("last").isNotNull() | (F.col("share") >= F.col("block_size"))
-    times = F.when(F.col("share") > 0, F.col("passes") + in_last_pass.cast("long")).otherwise(F.col("passes"))
+    in_last_pass = F.col("last").isNotNull() | ((F.col("share") > 0) & (F.col("share") >= F.col("block_size")))
+    times = F.col("passes") + in_last_pass.cast("long")
     shards = F.slice(F.col("draws.shard"), F.lit(1), times.cast("int"))
-    rows = rows.join(_last_documents(rows, blocks, seed + 1), "doc_id", "left")
+    rows = rows.join(last.select("doc_id", F.lit(True).alias("last")), "doc_id", "left")
     return rows.join(block_shards, ["source_no", "block"], "left").select(
         "doc_id",
         "size",

@@ -99,6 +99,15 @@ def test_mix_meets_its_targets(spark):
     )
 
 
+def test_mix_meets_its_targets_with_very_long_documents(spark):
+    """Blocks that hold little besides one long document can't fill the rest."""
+    rows = [(i, " ".join(["w"] * (5 if i % 20 else 450)), f"s{i % 3}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    plan = mixing.plan_mix(docs, weights=(1,), block_words=500).join(docs, "doc_id")
+    taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.size("shards")).alias("taken")).collect()
+    assert len(taken) == 3 and all(0 <= r.target - r.taken <= 5 for r in taken), taken
+
+
 def test_mix_of_odd_and_empty_tables(odd_docs, no_docs):
     plan = mixing.plan_mix(odd_docs)
     assert plan.count() == odd_docs.count()
