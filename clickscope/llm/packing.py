@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from clickscope.llm.tables import slices
 from clickscope.session import stored
 from clickscope.sources.files import read_table
 
@@ -31,6 +33,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Tokens that the vocabulary adds to the merged ones; they are recognised inside texts.
 ADDED = {"<|endoftext|>": 50256}
 
+#: White space as the vocabularies see it, and a long run of it without the
+#: character that goes with the word after it.
+WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_WHITE = re.compile(f"({WHITE}{{50000,}})(?={WHITE}|\\Z)")
+
 
 @cache
 def _encoding(path: str) -> tiktoken.Encoding:
@@ -39,6 +46,16 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of the tokens of ``text``. Very long white space is encoded apart
+    from the text around it, as SPLIT would run out of stack there."""
+    parts = LONG_WHITE.split(text) if len(text) > 50_000 else [text]
+    ids = [encoding.encode_to_numpy(part, allowed_special="all") for part in parts[::2]]
+    for i, space in enumerate(parts[1::2]):
+        ids.insert(2 * i + 1, np.array(encoding._encode_single_piece(space), np.uint32))
+    return np.concatenate(ids)
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenize the text of every row and cut it into pieces.
 
@@ -46,8 +63,8 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id:
     ``capacity`` it is cut into pieces of that length, the first of which may
     be shorter. ``ranks_path`` names a file of byte-level BPE ranks that every
     executor can read. Returns doc_id, piece, start (tokens before the piece),
-    length and ids (little-endian unsigned 32-bit numbers). A null or empty
-    text is one piece that holds only ``end_id``.
+    length, doc_tokens (of the whole document) and ids (little-endian unsigned
+    32-bit numbers). A null or empty text is one piece that holds only ``end_id``.
     """
     schema = StructType(
         [
@@ -55,6 +72,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id:
             StructField("piece", IntegerType()),
             StructField("start", LongType()),
             StructField("length", IntegerType()),
+            StructField("doc_tokens", LongType()),
             StructField("ids", BinaryType()),
         ]
     )
@@ -62,16 +80,15 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows: list[list] = [[], [], [], [], []]
+            for part in slices(batch, "text"):
+                rows: list[list] = [[] for _ in schema]
                 for doc_id, text in zip(part["doc_id"], part["text"].to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(encoding, text or ""), end_id).astype("<u4")
                     starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                        for column, value in zip(rows, (doc_id, piece, a, b - a, ids[a:b].tobytes())):
+                        for column, value in zip(rows, (doc_id, piece, a, b - a, len(ids), ids[a:b].tobytes())):
                             column.append(value)
-                types = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int32(), pa.binary())
+                types = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
                 rows[0] = [x.as_py() for x in rows[0]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(rows, types)], names=schema.names
@@ -155,6 +172,24 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Counter:
     return plan + best_fit(left, capacity)
 
 
+def ranked(pieces: DataFrame, order: list[str], most: int, cell_rows: int = 50_000) -> DataFrame:
+    """Add the ``rank`` of each row among those of equal length, from 0.
+
+    Rows are ranked by ``order`` within random cells and then across them, so
+    that a frequent length is spread over many tasks. ``most`` is the number
+    of rows of the most frequent one.
+    """
+    cell = F.pmod(F.xxhash64(*order), F.lit(most // cell_rows + 1)).alias("cell")
+    before = Window.partitionBy("length").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        pieces.groupBy("length", cell)
+        .count()
+        .select("length", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("cell_start"))
+    )
+    rank = F.row_number().over(Window.partitionBy("length", "cell").orderBy(*order)) - 1 + F.col("cell_start")
+    return pieces.select("*", cell).join(starts, ["length", "cell"]).withColumn("rank", rank).drop("cell", "cell_start")
+
+
 def pack(pieces: DataFrame, capacity: int = 1024, cell_rows: int = 50_000) -> DataFrame:
     """Give every row of ``pieces`` a place in a sequence of ``capacity``.
 
@@ -177,22 +212,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, cell_rows: int = 50_000) -> Da
         list(slots.items()), "length int, slots array<struct<first:bigint,n:bigint,sequence:bigint,offset:bigint>>"
     )
 
-    # Rank pieces of equal length: within random cells, then across them.
-    cells = max(counts.values(), default=0) // cell_rows + 1
-    cell = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(cells)).alias("cell")
-    before = Window.partitionBy("length").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cell_counts = pieces.groupBy("length", cell).count()
-    starts = cell_counts.select(
-        "length", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("cell_start")
-    )
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    in_cell = Window.partitionBy("length", "cell").orderBy("doc_id", "piece")
-    rank = F.row_number().over(in_cell) - 1 + F.col("cell_start")
     slot = F.filter("slots", lambda s: (s["first"] <= F.col("rank")) & (F.col("rank") < s["first"] + s["n"]))[0]
     return (
-        pieces.select(*kept, cell)
-        .join(starts, ["length", "cell"])
-        .withColumn("rank", rank)
+        ranked(pieces.select(*kept), ["doc_id", "piece"], max(counts.values(), default=0), cell_rows)
         .join(F.broadcast(places), "length")
         .withColumn("slot", slot)
         .select(
@@ -206,7 +229,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, cell_rows: int = 50_000) -> Da
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Places of all pieces of ``docs``, with a checksum of their token ids."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens")
     return pack(stored(pieces, "token-pieces"))
 
 

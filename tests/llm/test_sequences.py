@@ -33,6 +33,14 @@ def test_pieces_hold_the_tokenizer_s_ids(spark, odd_docs):
     assert got == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts.items()}
 
 
+def test_very_long_white_space_keeps_the_tokenizer_s_ids():
+    tokenizer = Tokenizer.from_file(f"{TOKENIZER_DIR}/byte_bpe_50k.json")
+    encoding = packing._encoding(f"{TOKENIZER_DIR}/byte_bpe_50k.tiktoken")
+    spaces, lines = " " * 2_000_000, "\n" * 2_000_000
+    for text in (spaces, "a" + spaces + "b", lines + "c\u3000" + " \n" * 60_000 + "<|endoftext|>" + "\t" * 60_000):
+        assert packing.token_ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_tight(odd_docs):
     rows = packing.packed_documents(odd_docs).collect()
     sequences = defaultdict(list)
