@@ -100,3 +100,35 @@ def top_values_bounded(
 def limit_rows(df: DataFrame, n: int, order_by: ColumnLike | Sequence[ColumnLike]) -> DataFrame:
     """The first ``n`` rows in a stated order (never an arbitrary ``n``)."""
     return df.orderBy(*_cols(order_by)).limit(n)
+
+
+def score_by_rank(df: DataFrame, column: str, scores: int = 5, ranges: int = 200) -> Column:
+    """A score from 1 to ``scores`` by rank: 1 + floor(scores * L / N), where N
+    is the number of rows and L how many of them have a lower value.
+
+    Equal values score equally. Rows are counted by value, the values ranked
+    within ranges of about equal size and then across them, so that no task
+    orders the whole table; only the lowest value of each score leaves Spark.
+    NULL scores NULL and doesn't count.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    is_date = dict(df.dtypes)[column] == "date"
+    number = F.unix_date("value") if is_date else F.col("value")
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = counts.agg(F.percentile_approx(number, shares, 100 * ranges)).first()[0] or []
+    span = F.lit(0)
+    for bound in sorted(set(bounds)):
+        span = span + (number > bound).cast("int")
+    ranged = counts.withColumn("span", span)
+    totals = ranged.groupBy("span").agg(F.sum("n").alias("held"))  # at most one row per range
+    earlier = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("span", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("start"))
+    lower = F.sum("n").over(Window.partitionBy("span").orderBy("value").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = ranged.withColumn("lower", F.coalesce(lower, F.lit(0))).join(F.broadcast(starts), "span")
+    everyone = totals.agg(F.sum("held")).first()[0] or 1
+    score = F.floor((F.col("start") + F.col("lower")) * scores / F.lit(everyone)) + 1
+    lowest = ranked.groupBy(score.cast("int").alias("score")).agg(F.min("value").alias("value")).collect()
+    result = F.when(F.col(column).isNull(), F.lit(None))
+    for row in sorted(lowest, key=lambda row: -row["score"]):
+        result = result.when(F.col(column) >= F.lit(row["value"]), row["score"])
+    return result.cast("int")

@@ -27,6 +27,7 @@ from clickscope.functions.access_log import (
 from clickscope.functions.dates import format_instant, wall_clock
 from clickscope.operators.ranking import top_k_by_count
 from clickscope.operators.relational import count_by_key, count_rows, frequent_keys
+from clickscope.operators.timeline import peak_in_span
 from clickscope.plans.geo import CITY_RANGES_CTE, enrich_geo, ipv4_long_sql
 from clickscope.session import ensure_checkpoint_dir, scratch_path
 from clickscope.sources.files import read_lines, read_table
@@ -100,6 +101,18 @@ def hourly_requests(logs: DataFrame) -> DataFrame:
     )
 
 
+def client_peaks(logs: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """Requests of each client, the most within any ``span_seconds`` and when
+    the earliest such span begins. Requests without a readable time are left out."""
+    timed = logs.select("ip_address", F.unix_seconds(request_time(F.col("date_time"))).alias("second"))
+    return peak_in_span(timed, "ip_address", "second", span_seconds).select(
+        "ip_address",
+        F.col("events").alias("requests"),
+        "peak",
+        F.timestamp_seconds("peak_second").alias("peak_start"),
+    )
+
+
 def endpoint_clients_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact requests and estimated distinct clients per endpoint, with a
     fixed-size sketch per endpoint instead of a distinct set."""
@@ -265,6 +278,10 @@ def access_hourly_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_requests(requests_from(spark, data_dir))
 
 
+def access_client_peaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return client_peaks(requests_from(spark, data_dir))
+
+
 def access_endpoint_clients_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoint_clients_approx(requests_from(spark, data_dir))
 
@@ -353,6 +370,13 @@ SELECT day, hour, count(*) AS requests, sum(content_size)::BIGINT AS bytes,
 FROM h WHERE day IS NOT NULL GROUP BY 1, 2
 """
 
+ACCESS_CLIENT_PEAKS_SQL = _REQUESTS_SQL + """
+, t AS (SELECT ip_address, try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS t FROM r),
+w AS (SELECT ip_address, t, count(*) OVER (PARTITION BY ip_address ORDER BY t
+        RANGE BETWEEN CURRENT ROW AND INTERVAL 3599 SECONDS FOLLOWING) AS n FROM t WHERE t IS NOT NULL)
+SELECT ip_address, count(*) AS requests, max(n) AS peak, arg_min(t, (-n, t)) AS peak_start FROM w GROUP BY ip_address
+"""
+
 ACCESS_LOG_REPORT_SQL = _REQUESTS_SQL + """
 , g AS (SELECT count(*) AS n, sum(content_size) AS s, min(content_size) AS mn, max(content_size) AS mx FROM r)
 SELECT 'line_count' AS section, NULL::VARCHAR AS key, n, NULL::DOUBLE AS value FROM g

@@ -105,7 +105,7 @@ def spend_date_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
 
-_FIELDS_SQL = """
+SPEND_CTE = """
 WITH f AS (
   SELECT line, CASE WHEN line = '' THEN [''] ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f
   FROM spend_log
@@ -120,18 +120,18 @@ WITH f AS (
 )
 """
 
-SPEND_INGEST_SQL = _FIELDS_SQL + "SELECT name, money FROM s"
-SPEND_REJECTED_LINES_SQL = _FIELDS_SQL + """
+SPEND_INGEST_SQL = SPEND_CTE + "SELECT name, money FROM s"
+SPEND_REJECTED_LINES_SQL = SPEND_CTE + """
 SELECT line, CASE WHEN len(f) < 4 THEN 'fields' ELSE 'money' END AS reason
 FROM g WHERE len(f) < 4 OR (f[4] <> '' AND NOT is_number)
 """
-TOP_SPEND_PER_NAME_SQL = _FIELDS_SQL + """
+TOP_SPEND_PER_NAME_SQL = SPEND_CTE + """
 SELECT name, list(money ORDER BY money DESC)[1:2] AS top_values FROM s WHERE money IS NOT NULL GROUP BY name
 """
-TOP_SCORES_BOUNDED_SQL = _FIELDS_SQL + """
+TOP_SCORES_BOUNDED_SQL = SPEND_CTE + """
 SELECT name, list(money ORDER BY money DESC)[1:5] AS top_values FROM s WHERE money IS NOT NULL GROUP BY name
 """
-SPEND_DATE_SPINE_SQL = _FIELDS_SQL + """
+SPEND_DATE_SPINE_SQL = SPEND_CTE + """
 , d AS (
   SELECT channel, CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                        THEN try_strptime(day, '%Y-%m-%d')::DATE END AS d

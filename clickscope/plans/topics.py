@@ -14,7 +14,7 @@ read as the count 3.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +30,13 @@ CLICK_EVENT_FIELDS = "uid:string,event_time:string,os_type:string,click_count:st
 REPLAY_OFFSETS = {0: 100, 1: 200, 2: 0, 3: 500}
 
 
-def unique_records(records: DataFrame, topic: str | None = None) -> DataFrame:
-    """One row per (topic, partition, offset) with its value, optionally for
-    one topic. Copies are equal, so ``distinct`` finds them by hashing; picking
+def unique_records(records: DataFrame, topic: str | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """One row per (topic, partition, offset) with its value and the columns
+    named by ``also``, optionally for one topic. Copies are equal, so ``distinct`` finds them by hashing; picking
     one row per id would sort whole records instead."""
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return records.select(*RECORD_ID, "value").distinct()
+    return records.select(*RECORD_ID, "value", *also).distinct()
 
 
 # Field layout of click messages: tab-separated user, item, category.
@@ -44,18 +44,18 @@ CLICK_LAYOUT = ["user", "item", "category"]
 
 
 def parse_click_lines(
-    records: DataFrame, sep: str = "\t", layout: list[str] = CLICK_LAYOUT
+    records: DataFrame, sep: str = "\t", layout: list[str] = CLICK_LAYOUT, also: Sequence[str] = ()
 ) -> DataFrame:
     """Well-formed click messages as ``partition, offset`` plus the fields
-    named by ``layout`` (for example ``user, brand, model`` with ``,``);
-    trailing separators are removed and other field counts are dropped."""
+    named by ``layout`` (for example ``user, brand, model`` with ``,``) and
+    the record columns named by ``also``; trailing separators are removed and other field counts are dropped."""
     quoted = re.escape(sep)
     text = F.regexp_replace(F.col("value").cast("string"), f"(?:{quoted})+\\z", "")
     fields = F.split(text, quoted, -1)
     return (
-        records.select("partition", "offset", fields.alias("f"))
+        records.select("partition", "offset", fields.alias("f"), *also)
         .where(F.size("f") == len(layout))
-        .select("partition", "offset", *[F.get("f", i).alias(name) for i, name in enumerate(layout)])
+        .select("partition", "offset", *[F.get("f", i).alias(name) for i, name in enumerate(layout)], *also)
     )
 
 
@@ -88,15 +88,17 @@ def whole_number(text: Column) -> Column:
     return text.try_cast("decimal(38,6)").try_cast("bigint")
 
 
-def parse_click_events(records: DataFrame) -> DataFrame:
-    """Typed fields of click-event JSON; unparsable text gives NULLs."""
+def parse_click_events(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Typed fields of click-event JSON, and the record columns named by
+    ``also``; unparsable text gives NULLs."""
     doc = click_event(F.col("value"))
-    return records.select("partition", "offset", doc.alias("doc")).select(
+    return records.select("partition", "offset", doc.alias("doc"), *also).select(
         "partition", "offset",
         F.col("doc.uid").alias("uid"),
         whole_number(F.col("doc.event_time")).alias("event_time"),
         F.col("doc.os_type").alias("os_type"),
         whole_number(F.col("doc.click_count")).alias("click_count"),
+        *also,
     )
 
 
@@ -179,21 +181,21 @@ def replay_from_offsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
 
-_CLICKS_SQL = """
+CLICKS_CTE = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records WHERE topic = 'user-clicks'),
 f AS (SELECT partition, "offset", string_split(rtrim(decode(value), chr(9)), chr(9)) AS f FROM r),
 c AS (SELECT partition, "offset", f[1] AS "user", f[2] AS item, f[3] AS category FROM f WHERE len(f) = 3)
 """
 
-WELL_FORMED_CLICK_LINES_SQL = _CLICKS_SQL + "SELECT * FROM c"
-CLICK_COUNTS_BY_KEY_SQL = _CLICKS_SQL + 'SELECT "user", count(*) AS n FROM c GROUP BY 1'
-TOP_ITEMS_PER_CATEGORY_SQL = _CLICKS_SQL + """
+WELL_FORMED_CLICK_LINES_SQL = CLICKS_CTE + "SELECT * FROM c"
+CLICK_COUNTS_BY_KEY_SQL = CLICKS_CTE + 'SELECT "user", count(*) AS n FROM c GROUP BY 1'
+TOP_ITEMS_PER_CATEGORY_SQL = CLICKS_CTE + """
 , n AS (SELECT category, item, count(*) AS click_count FROM c GROUP BY 1, 2)
 SELECT category, item, click_count, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY click_count DESC, item) AS rank FROM n)
 WHERE rank <= 3
 """
-PUBLISH_CLICK_MESSAGES_SQL = _CLICKS_SQL + """
+PUBLISH_CLICK_MESSAGES_SQL = CLICKS_CTE + """
 SELECT 'clicks-csv' AS topic, NULL::VARCHAR AS key, "user" || ',' || item || ',' || category AS value FROM c
 """
 REPLAY_FROM_OFFSETS_SQL = """
