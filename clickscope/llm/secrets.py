@@ -39,21 +39,48 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _running_sums(numbers: Column, part: int = 256) -> Column:
+    """Sums of the first 1, 2, ... numbers of an array that isn't empty. Adding
+    to an array copies it, so a long one is summed in parts."""
+
+    def sums(values: Column) -> Column:
+        def add(state: Column, x: Column) -> Column:
+            at = state["at"] + x
+            return F.struct(at.alias("at"), F.concat(state["sums"], F.array(at)).alias("sums"))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("sums"))
+        return F.aggregate(values, start, add, lambda state: state["sums"])
+
+    def joined(parts: Column) -> Column:
+        before = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        return _let(
+            sums(F.transform(parts, lambda p: F.element_at(p, -1))),
+            lambda ends: F.flatten(F.transform(parts, lambda p, i: F.transform(p, lambda x: x + before(ends, i)))),
+        )
+
+    last = F.floor((F.size(numbers) - 1) / part).cast("int")
+    firsts = F.sequence(F.lit(0), last)
+    return _let(F.transform(firsts, lambda i: sums(F.slice(numbers, i * part + 1, F.lit(part)))), joined)
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern`` as (start, end, value) in code points; value
     is the text of ``group``. The text between matches gives their positions."""
 
     def place(parts: Column) -> Column:
-        def add(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(parts["between"], i))
-            end = start + F.length(F.get(parts["whole"], i))
-            found = F.struct(start.alias("start"), end.alias("end"), F.get(parts["value"], i).alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
-
-        start = F.struct(
-            F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found")
-        )
-        return F.aggregate(F.sequence(F.lit(0), F.size(parts["whole"]) - 1), start, add, lambda s: s["found"])
+        steps = F.transform(parts["whole"], lambda m, i: F.length(m) + F.length(F.get(parts["between"], i)))
+
+        def with_values(ends: Column) -> Column:
+            return F.transform(
+                parts["whole"],
+                lambda m, i: F.struct(
+                    (F.get(ends, i) - F.length(m)).alias("start"),
+                    F.get(ends, i).alias("end"),
+                    F.get(parts["value"], i).alias("value"),
+                ),
+            )
+
+        return _let(steps, lambda numbers: _let(_running_sums(numbers), with_values))
 
     parts = F.struct(
         F.split(text, pattern).alias("between"),
