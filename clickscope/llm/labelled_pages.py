@@ -6,9 +6,10 @@ elements inside take over the mark of the one that holds them.
 
 _LONG = "The committee met on Tuesday and agreed, after a long debate, to rebuild the old bridge over the river. "
 _TALK = "I crossed that bridge every day when I was young, and nobody ever asked me what I thought about it. "
+_NOTE = "The ferry runs again from Monday, said the harbour office, but only as long as the water stays low enough for it. "
 _LINKS = '<li><a href="/a">Home</a></li><li><a href="/b">World</a></li><li><a href="/c">Sports</a></li>'
 
-PAGES = [
+_BODIES = [
     f"""<body main="0"><nav><ul>{_LINKS}</ul></nav><div class="ad">Nice shoes, half the price.</div>
     <article main="1"><h1>A new bridge</h1><p>{_LONG * 3}</p><p>Work starts soon.</p><p>{_LONG}</p></article>
     <footer>&copy; example.org. All rights reserved. {_LONG}</footer></body>""",
@@ -48,4 +49,34 @@ PAGES = [
     f"""<body main="0"><nav>{_LINKS}</nav><main main="1"><h1>Closed</h1></main><aside>{_LONG}</aside><footer>{_LONG}</footer></body>""",
     f"""<body><div main="1"><p>{_LONG * 2}</p><p>{_LONG}</p><p>The end.</p></div></body>""",
     f"""<body main="1"><h1>Notes</h1><p>{_LONG}</p><p>{_LONG * 2}</p></body>""",
+    # Pages without telling names: plain div, table cells, and lines set apart by br.
+    f"""<body main="0"><div main="1"><p>{_LONG * 2}</p><p>{_NOTE}</p></div></body>""",
+    f"""<body main="0"><div main="1"><h1>Ferry</h1><p>{_NOTE}</p></div></body>""",
+    f"""<body main="0"><div main="1">{_LONG}<br>{_NOTE}<br><br>{_LONG * 2}</div></body>""",
+    f"""<body main="0"><div><div><a href="/a">Home</a> <a href="/b">World</a></div><div main="1"><h2>Ferry</h2>{_NOTE}<br>{_LONG}</div>
+    <div>&copy; 2009</div></div></body>""",
+    f"""<body main="0"><div><ul>{_LINKS}</ul></div><div main="1"><p>{_NOTE * 2}</p><p>It is free.</p><p>{_LONG}</p></div>
+    <div><a href="/c">Contact</a></div></body>""",
+    f"""<body main="0"><table><tr><td><a href="/a">Home</a><br><a href="/b">World</a></td><td main="1"><p>{_NOTE}</p><p>{_LONG * 2}</p></td>
+    </tr><tr><td>&copy; 2009</td></tr></table></body>""",
+    f"""<body main="0"><table><tr><td><a href="/a">Home</a></td></tr><tr><td main="1">{_LONG}<br>{_NOTE * 2}</td></tr></table></body>""",
+    f"""<body main="0"><div main="1">{_NOTE * 3}<br>{_LONG * 4}</div></body>""",
+    f"""<body main="0"><div><a href="/a">Home</a> <a href="/b">World</a></div><div main="1">{_NOTE}<br><br>{_NOTE}</div></body>""",
+    f"""<body main="0"><h2>The Daily</h2><p>News</p><div main="1"><h1>Ferry</h1><p>{_NOTE}</p></div><div>Imprint</div></body>""",
+]
+
+_BODIES += [
+    f"""<body main="0"><div><a href="/a">Home</a></div><div main="1">{text}</div><div><a href="/b">Next</a></div></body>"""
+    for text in (_NOTE * 2, f"{_NOTE}<br>{_NOTE}", _LONG * 2, f"{_LONG}<br><br>{_NOTE}")
+]
+
+_BODIES += [
+    f"""<body main="0"><header><h1>The Daily</h1></header><div class="cookies">Please accept our cookies</div>
+    <article main="1"><h1>Ferry</h1><p>It runs again.</p><ul><li>Monday</li><li>Friday</li></ul></article><footer>Imprint</footer></body>""",
+    f"""<body main="0"><header><h1>The Daily</h1></header><main main="1"><h2>Ferry</h2><p>{_NOTE}</p></main><div>Copyright 2009</div></body>""",
+    f"""<body main="0"><div>The Daily</div><div main="1"><h1>Ferry</h1>{_NOTE}<br>{_NOTE}</div><div>Copyright 2009</div></body>""",
+]
+
+PAGES = [f"<html>{body}</html>" for body in _BODIES] + [
+    f"""<html><header>The Daily</header><article main="1"><h1>Ferry</h1><p>{_NOTE}</p></article></html>""",
 ]

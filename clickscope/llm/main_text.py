@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from clickscope.llm.labelled_pages import PAGES
 from clickscope.sources.files import read_table
 
+#: A quote begins a value only right after an equals sign.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""(class|id|role|main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[a-z]+")
@@ -43,7 +44,7 @@ _IN_HEAD = re.compile(
 _PAIRED = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|iframe|textarea)(?=[\s/>])[^>]*>(?<!/>).*?(?:</\1(?=[\s/>])|\Z)
-    |<(/?)(select|svg)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>""",
+    |<(/?)(select|svg)(?=[\s/>])(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+>""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 #: Elements that run along in the text of the block around them.
@@ -78,6 +79,8 @@ class Element:
     def features(self) -> list[str]:
         size = "none" if not self.chars else "short" if self.chars < 40 else "line" if self.chars < 100 else "long"
         found = [f"tag {self.tag}", f"text {size}", *{f"name {n.removesuffix('s')}" for n in self.names}]
+        if self.chars >= 400:
+            found.append("text very long")
         if self.linked * 2 > self.chars:
             found.append("links")
         return found
