@@ -36,7 +36,7 @@ def _line_hash(line: Column, min_chars: int) -> Column:
     key = F.translate(bare, _UPPER, _UPPER.lower())
     return F.when(
         F.length(bare) >= min_chars,
-        F.struct(F.xxhash64(key).alias(LINE[0]), F.xxhash64(key, F.lit(1)).alias(LINE[1])),
+        F.struct(F.xxhash64(key).alias(LINE[0]), F.xxhash64(F.lit(1), key).alias(LINE[1])),
     )
 
 
