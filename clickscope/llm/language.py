@@ -8,6 +8,7 @@ to the language whose dictionary makes it smallest.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
 import zstandard as zstd
@@ -18,7 +19,9 @@ from clickscope.llm.tables import training_rows, uniform
 from clickscope.sources.files import read_table
 
 UNKNOWN = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Characters such as ² and ½, which count as parts of words but aren't letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
 _LEVEL = 5
 #: Longer texts are compressed in pieces of so many bytes, each from the
 #: dictionary alone. Otherwise their own beginning would soon serve as well as
@@ -33,29 +36,30 @@ def _letters(text: str) -> str:
 
 
 def learn_languages(
-    labelled: DataFrame, texts_per_language: int = 600, chars_per_text: int = 4096, dictionary_bytes: int = 1 << 19
+    labelled: DataFrame, texts_per_language: int = 600, dictionary_chars: int = 1 << 19
 ) -> dict[str, bytes]:
     """Dictionaries by language, the most frequent language first.
 
     Learns from columns doc_id, text and lang; rows with a null are ignored.
     This is the only place where a sample stands for the corpus: about
-    ``texts_per_language`` random texts per language reach the driver, each
-    with at most ``chars_per_text`` characters.
+    ``texts_per_language`` random texts of each language fill a dictionary of
+    ``dictionary_chars``. Each gives an equal part, from a random place.
     """
     labelled = labelled.select("doc_id", "text", "lang").dropna()
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts_per_language / n)])
+    of_language = lambda value: F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, value(n))])[F.col("lang")]
+    chars = of_language(lambda n: dictionary_chars // min(n, texts_per_language))
+    start = uniform(F.lit(10), F.col("doc_id")) * F.greatest(F.length("text") - chars, F.lit(0))
     sample = (
-        labelled.where(uniform(F.lit(9), F.col("doc_id")) < share[F.col("lang")])
-        .select("doc_id", "lang", F.substring("text", 1, chars_per_text).alias("text"))
+        labelled.where(uniform(F.lit(9), F.col("doc_id")) < of_language(lambda n: texts_per_language / n))
+        .select("doc_id", "lang", F.substring("text", (F.floor(start) + 1).cast("int"), chars).alias("text"))
         .toPandas()
         .sort_values("doc_id")
     )
     texts = {lang: "\n".join(map(_letters, rows)) for lang, rows in sample.groupby("lang")["text"]}
-    order = sorted(texts, key=lambda lang: (-counts[lang], lang))
-    return {lang: texts[lang].encode()[:dictionary_bytes] for lang in order}
+    return {lang: texts[lang].encode() for lang in sorted(texts, key=lambda lang: (-counts[lang], lang))}
 
 
 def identify(text: Column, languages: dict[str, bytes], min_chars: int = 200, min_margin: float = 0.01) -> Column:
