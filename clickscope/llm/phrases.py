@@ -213,7 +213,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, range_bytes
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     found = stored(count_phrases(docs, least, range_bytes), "phrases")
-    everything = found.where("words = 0").select("lang", F.col("n").alias("all_words"))
+    # Stored apart, so that Spark sees how few languages there are and doesn't gather each in one task to join them.
+    everything = stored(found.where("words = 0").select("lang", F.col("n").alias("all_words")), "language-sizes")
     long = found.where("words > 1")
 
     # A longer phrase is as frequent as a part of it only if one a word longer is.
