@@ -9,7 +9,6 @@ find the passages that earned the label.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.tables import training_rows, uniform
+from clickscope.session import stored
 from clickscope.sources.files import read_table
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -63,66 +63,77 @@ class ToxicityModel:
         return found
 
 
-def _select_markers(texts: pd.Series, toxic: np.ndarray, most: int) -> list[str]:
-    """Markers that toxic documents hold far more often than chance allows.
-    Counts one document at a time, and of the clean ones only what matters."""
-    held = lambda text: {m for w in set(_words(text)) for m in _markers(w)}
-    in_toxic: Counter = Counter()
-    for text in texts[toxic]:
-        in_toxic.update(held(text))
-    in_toxic = Counter({m: n for m, n in in_toxic.items() if n >= 4})
-    everywhere = Counter(in_toxic)
-    for text in texts[~toxic]:
-        everywhere.update(in_toxic.keys() & held(text))
-    share = toxic.mean()
-    excess = {m: (n - share * everywhere[m]) / (share * everywhere[m]) ** 0.5 for m, n in in_toxic.items()}
-    pure = lambda m: in_toxic[m] / everywhere[m]
+def _select_markers(sample: DataFrame, most: int) -> list[str]:
+    """Markers that toxic documents hold far more often than chance allows,
+    from the columns text and toxic."""
+
+    @F.pandas_udf("array<string>")
+    def held(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted({m for w in set(_words(text)) for m in _markers(w)}))
+
+    share = sample.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+    by_chance = share * F.col("everywhere")
+    found = (
+        sample.select("toxic", F.explode(held("text")).alias("marker"))
+        .groupBy("marker")
+        .agg(F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count("*").alias("everywhere"))
+        .withColumn("excess", (F.col("in_toxic") - by_chance) / F.sqrt(by_chance))
+        .where("in_toxic >= 4 and excess > 5")
+        .collect()
+    )
+    pure = {row["marker"]: row["in_toxic"] / row["everywhere"] for row in found}
     chosen: dict[str, None] = {}
-    for m in sorted((m for m in excess if excess[m] > 5), key=lambda m: (-excess[m], m)):
+    for m in (row["marker"] for row in sorted(found, key=lambda row: (-row["excess"], row["marker"]))):
         # A beginning that is as telling stands for all words that share it,
         # those not seen here included.
         stems = (m[:n] + "*" for n in _STEMS if n < len(m.rstrip("*")))
-        if not any(stem in chosen and pure(stem) >= 0.95 * pure(m) for stem in stems):
+        if not any(stem in chosen and pure[stem] >= 0.95 * pure[m] for stem in stems):
             chosen[m] = None
     return list(chosen)[:most]
 
 
-def learn_toxicity(labelled: DataFrame, sample_docs: int = 12_000, markers: int = 1000, rounds: int = 400) -> ToxicityModel:
-    """Fit sentence weights to document labels (columns doc_id, text, toxic).
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000, markers: int = 1000, rounds: int = 400
+) -> ToxicityModel:
+    """Fit sentence weights to document labels.
 
-    This is the only place where a sample stands for the corpus: about
-    ``sample_docs`` random labelled documents reach the driver. Rows with a
-    null are ignored; without toxic ones the model finds nothing toxic.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic. This is the only
+    place where a sample stands for the corpus: about ``sample_docs`` random
+    labels are picked, and of their texts only the markers in each sentence
+    reach the driver. Rows with a null are ignored; without toxic ones the
+    model finds nothing toxic.
     """
-    labelled = labelled.select("doc_id", "text", "toxic").dropna()
-    total = labelled.count()
-    sample = labelled.where(uniform(F.lit(8), F.col("doc_id")) < sample_docs / max(total, 1)).toPandas()
-    sample = sample.sort_values("doc_id")
-    toxic = sample["toxic"].to_numpy() == 1
-    if not toxic.any():
+    labels = labels.select("doc_id", "toxic").dropna()
+    picked = labels.where(uniform(F.lit(8), F.col("doc_id")) < sample_docs / max(labels.count(), 1))
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropna()
+    sample = stored(sample, "labelled-texts")
+    if sample.where("toxic = 1").isEmpty():
         return ToxicityModel({}, 0.0)
-    number = {m: i for i, m in enumerate(_select_markers(sample["text"], toxic, markers))}
-
-    doc_of, sentence_of, marker_of = [], [], []
-    for doc, text in enumerate(sample["text"]):
-        for sentence in _SENTENCE.findall(text):
-            marks = {number[m] for w in set(_words(sentence)) for m in _markers(w) if m in number}
-            if marks:
-                sentence_of += [len(doc_of)] * len(marks)
-                marker_of += sorted(marks)
-                doc_of.append(doc)
-    docs, sentences, marks = map(np.array, (doc_of, sentence_of, marker_of))
-    if not len(docs):
+    number = {m: i for i, m in enumerate(_select_markers(sample, markers))}
+
+    @F.pandas_udf("array<array<int>>")
+    def by_sentence(texts: pd.Series) -> pd.Series:
+        marks = lambda sentence: sorted({number[m] for w in set(_words(sentence)) for m in _markers(w) if m in number})
+        return texts.map(lambda text: [m for m in map(marks, _SENTENCE.findall(text)) if m])
+
+    rows = sample.select("doc_id", "toxic", by_sentence("text").alias("marks")).collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["toxic"], row["marks"]))
+    toxic = np.array([row["toxic"] == 1 for row in rows])
+    found = [(doc, marks) for doc, row in enumerate(rows) for marks in row["marks"]]
+    if not found:
         return ToxicityModel({}, 0.0)
+    docs_of = np.array([doc for doc, _ in found])
+    sentences = np.repeat(np.arange(len(found)), [len(marks) for _, marks in found])
+    marks = np.concatenate([marks for _, marks in found])
 
     # Gradient descent with momentum, scaled per weight (Adam).
     weights = np.zeros(len(number) + 1)  # the last is the bias
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
-        p = 1 / (1 + np.exp(-weights[-1] - np.bincount(sentences, weights[marks], len(docs))))
+        p = 1 / (1 + np.exp(-weights[-1] - np.bincount(sentences, weights[marks], len(found))))
         p = np.clip(p, 1e-9, 1 - 1e-9)
-        harmless = np.exp(np.bincount(docs, np.log1p(-p), len(sample)))
-        slope = p * (1 - toxic[docs] / np.maximum(1 - harmless[docs], 1e-9))
+        harmless = np.exp(np.bincount(docs_of, np.log1p(-p), len(rows)))
+        slope = p * (1 - toxic[docs_of] / np.maximum(1 - harmless[docs_of], 1e-9))
         gradient = np.append(np.bincount(marks, slope[sentences], len(number)), slope.sum()) + 0.01 * weights
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
@@ -153,7 +164,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     learned = training_rows(F.col("doc_id"))
-    model = learn_toxicity(docs.where(learned).select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels.where(learned))
     return docs.select("doc_id", (~learned).alias("held_out"), toxicity(F.col("text"), model).alias("found")).select(
         "doc_id",
         "held_out",

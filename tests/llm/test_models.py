@@ -2,10 +2,13 @@
 exact rules."""
 
 import base64
+import itertools
+import math
 import random
 import re
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from clickscope.llm import language, main_text, secrets, toxicity
@@ -28,6 +31,37 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert [r[0] for r in unknown] == ["und"]
 
 
+def test_numbers_and_signs_have_no_language(spark):
+    languages = {"a": b"one two three", "b": b"eins zwei drei"}
+    df = spark.createDataFrame([("²",), ("½ 3",), ("Ⅷ ٣ ①",), ("_ - 7",), ("½ a",)], "text string")
+    found = [r[0] for r in df.select(language.identify(F.col("text"), languages)["lang"]).collect()]
+    assert found[:4] == ["und"] * 4 and found[4] != "und"
+
+
+def test_smallest_compressed_text_wins(spark):
+    """Scores and choices recomputed from the sizes for each dictionary."""
+    draw = random.Random(8)
+    words = {lang: ["".join(draw.choices(letters, k=5)) for _ in range(60)] for lang, letters in (("a", "abcdef"), ("b", "defghi"), ("c", "ghijkl"))}
+    languages = {lang: " ".join(draw.choices(w, k=900)).encode() for lang, w in words.items()}
+    texts = [" ".join(draw.choices(words[draw.choice("abc")], k=30) + draw.choices(words[draw.choice("abc")], k=20)) for _ in range(40)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, found in df.select("text", language.identify(F.col("text"), languages).alias("f")).collect():
+        sizes = []
+        for lang, content in languages.items():
+            known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            packer = zstandard.ZstdCompressor(level=5, dict_data=known, write_content_size=False, write_dict_id=False)
+            sizes.append((len(packer.compress(text.encode())), lang))
+        (best, lang), (second, _), _ = sorted(sizes)
+        assert found.lang == lang and found.score == pytest.approx(1 - 0.5 ** (1 + second - best))
+
+
+def test_dictionaries_take_a_part_of_every_text(spark):
+    texts = [f"{'x' * 50} " * 20 + chr(97 + i) * 60 + f" {'y' * 50}" * 20 for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    content = language.learn_languages(docs, dictionary_chars=20 * 2101)["en"].decode()
+    assert all(chr(97 + i) * 60 in content for i in range(20))
+
+
 def test_language_of_long_texts(spark):
     """A text is as reliable as its parts, however long it is."""
     draw = random.Random(5)
@@ -50,6 +84,17 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert right.get((0, 1), 0) <= 0.01 * right[0, 0]
 
 
+def test_documents_combine_sentences_by_noisy_or(spark):
+    weights, bias = {"bad": 2.0, "worse": 1.5, "fine": -1.0}, -1.5
+    text = "So bad. It was fine, bad and worse! Worse? Good. Bad bad bad."
+    df = spark.createDataFrame([(text,)], "text string")
+    score = df.select(toxicity.toxicity(F.col("text"), toxicity.ToxicityModel(weights, bias))["score"]).first()[0]
+    harmless = 1.0
+    for marks in (["bad"], ["fine", "bad", "worse"], ["worse"], ["bad"]):
+        harmless *= 1 - 1 / (1 + math.exp(-bias - sum(weights[m] for m in marks)))
+    assert score == pytest.approx(1 - harmless)
+
+
 def test_toxic_passages_are_located(spark, odd_docs, no_docs):
     model = toxicity.ToxicityModel({"awful": 9.0, "nasty*": 9.0}, -5.0)
     # Made-up remarks.
@@ -60,7 +105,50 @@ def test_toxic_passages_are_located(spark, odd_docs, no_docs):
     assert found.score > 0.95
     scores = odd_docs.select(toxicity.toxicity(F.col("text"), model)["score"]).distinct().collect()
     assert [r[0] for r in scores] == [0.0]
-    assert toxicity.learn_toxicity(no_docs.withColumn("toxic", F.lit(1))).weights == {}
+    assert toxicity.learn_toxicity(no_docs, no_docs.select("doc_id", F.lit(1).alias("toxic"))).weights == {}
+
+
+_FIRST = "The council has voted to keep the library open on Sundays, after more than four hundred readers had asked for it. "
+_SECOND = "Staff will be paid extra for the day, and a second reading room is to open once the roof has been mended."
+
+
+@pytest.mark.parametrize(
+    "body,text",
+    [
+        (f"<div><p>{_FIRST * 2}</p><p>{_SECOND}</p></div>", f"{_FIRST * 2}\n{_SECOND}"),
+        (f"<div><p><a href=x title=it's>Here</a> isn't all.</p><p>{_FIRST}</p><p>{_SECOND}</p></div>", f"Here isn't all.\n{_FIRST}\n{_SECOND}"),
+        (f"<div>{'<br>'.join([_FIRST, _SECOND] * 5)}</div>", " ".join([_FIRST, _SECOND] * 5)),
+        (f"<div><a href=a>Home</a> <a href=b>News</a></div><div>{_FIRST}<br><br>{_SECOND}</div>", f"{_FIRST} {_SECOND}"),
+        (f"<table><tr><td><a href=a>Home</a></td><td><p>{_FIRST}</p><p>{_SECOND}</p></td></tr></table>", f"{_FIRST}\n{_SECOND}"),
+    ],
+)
+def test_main_text_without_telling_names(body, text):
+    found = main_text.extract(f"<html><body>{body}</body></html>", main_text.learn(PAGES))
+    assert found == re.sub(" +", " ", text).replace(" \n", "\n").strip()
+
+
+def test_marginals_equal_enumeration():
+    elements = main_text.parse("<div class=a><p>x<p>y<div id=b><ul><li>z</ul></div></div><footer>w</footer>")[0]
+    draw = random.Random(3)
+    names = {f for e in elements for f in e.features()} | set(main_text._PAIRS.values())
+    weights = {name: draw.uniform(-2, 2) for name in sorted(names)}
+    total, content = 0.0, [0.0] * len(elements)
+    for states in itertools.product((0, 1), repeat=len(elements)):
+        score = sum(weights[f] for e, s in zip(elements, states) if s for f in e.features())
+        pairs = [(states[e.parent], s) for e, s in zip(elements[1:], states[1:])]
+        likelihood = math.exp(score + sum(weights[main_text._PAIRS[p]] for p in pairs if p != (0, 0)))
+        total += likelihood
+        content = [c + likelihood * s for c, s in zip(content, states)]
+    assert len(elements) > 6
+    assert main_text.marginals(elements, weights)[0] == pytest.approx([c / total for c in content])
+
+
+def test_odd_and_empty_page_tables(spark):
+    rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (3, "u", "<p")]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    texts = df.select(main_text.main_text(F.col("html"), main_text.learn(PAGES)).alias("t"))
+    assert len({r.t for r in texts.collect()}) <= 2 and texts.count() == 4
+    assert df.where("false").select(main_text.main_text(F.col("html"), {})).count() == 0
 
 
 def test_main_text_of_varied_pages():
