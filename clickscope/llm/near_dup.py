@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.tables import slices
 from clickscope.session import stored
 from clickscope.sources.files import read_table
 
@@ -34,8 +35,10 @@ TREES = 5
 BRANCHES = 2
 TOKENS = 32  # minwise tokens kept of each document
 #: Pairs with fewer equal tokens are not compared in full. A pair at the
-#: threshold has 24 on average and falls below this once in 10,000 times.
-LIKELY_TOKENS = 14
+#: threshold has 24 on average and falls below this once in 10 million times.
+LIKELY_TOKENS = 10
+#: Size of the filter for documents to compare, 8 MB for any number of them.
+FILTER_BITS = 1 << 26
 NODE_DOCS = 2048  # a node of this size is compared exhaustively
 MAX_DEPTH = 3
 
@@ -103,8 +106,7 @@ def _map_texts(docs: DataFrame, row: Callable[[np.ndarray], tuple], schema: str)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in slices(batch, "text", 2_000_000):
                 columns = list(zip(*map(row, shingle_sets(part["text"].to_pylist()))))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *map(pa.array, columns)], names=["doc_id", *names]
@@ -207,10 +209,16 @@ def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
         before = state
 
 
+def _growing(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join. They grow with the corpus, so they are never sent
+    to every task, and a small corpus takes the same way as a large one."""
+    return rows.hint("merge")
+
+
 def _large(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows (node, ...) of small nodes with company, and of large ones."""
     sizes = rows.groupBy("node").agg(F.count("*").alias("docs")).where("docs > 1")
-    rows = stored(rows.join(sizes, "node"), "tree-nodes")
+    rows = stored(rows.join(_growing(sizes), "node"), "tree-nodes")
     return rows.where(F.col("docs") <= NODE_DOCS), rows.where(F.col("docs") > NODE_DOCS)
 
 
@@ -237,7 +245,7 @@ def grow_trees(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     for _ in range(MAX_DEPTH):
         if large.isEmpty():
             return leaves, crowds
-        deeper = large.join(documents, "doc_id").select(
+        deeper = large.join(_growing(documents), "doc_id").select(
             _branch(F.col("node"), F.col("tokens")), "doc_id", "branch", F.lit(True).alias("deep")
         )
         small, large = _large(deeper)
@@ -247,9 +255,9 @@ def grow_trees(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _to_compare(leaves: DataFrame, crowds: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``leaves`` whose documents have to be compared in full."""
-    small = leaves.where(F.col("docs") <= NODE_DOCS).join(classes.select("doc_id", "low_bits"), "doc_id")
+    small = leaves.where(F.col("docs") <= NODE_DOCS).join(_growing(classes.select("doc_id", "low_bits")), "doc_id")
     likely = _map_groups(
-        small.join(crowds, "doc_id", "left").select(
+        small.join(_growing(crowds), "doc_id", "left").select(
             "node",
             "doc_id",
             "low_bits",
@@ -258,7 +266,7 @@ def _to_compare(leaves: DataFrame, crowds: DataFrame, classes: DataFrame) -> Dat
         ),
         _likely,
     ).toDF("node", "doc_id")
-    return leaves.join(likely, ["node", "doc_id"], "left_semi").union(leaves.where(F.col("docs") > NODE_DOCS))
+    return leaves.join(_growing(likely), ["node", "doc_id"], "left_semi").union(leaves.where(F.col("docs") > NODE_DOCS))
 
 
 def _deal(leaves: DataFrame) -> DataFrame:
@@ -284,6 +292,23 @@ def _deal(leaves: DataFrame) -> DataFrame:
     return by_chunk.union(others).select(F.xxhash64("node", "x", "y").alias("group"), "doc_id", "component").distinct()
 
 
+def _filtered(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and a few others.
+
+    Each id sets one bit of a filter, which has the same size for any number
+    of ids and so can be sent to every task. Texts are then picked while they
+    are read, and none is moved. A full filter lets more of the others pass.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    rows = docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket")).join(F.broadcast(bits), "bucket")
+    return rows.where(F.getbit(byte, (at % 8).cast("int")) == 1).select("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) into near-duplicate components.
 
@@ -307,12 +332,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     leaves, crowds = grow_trees(classes.select("doc_id", "tokens"))
     leaves = stored(_to_compare(leaves, crowds, classes), "tree-leaves")
-    # These ids grow with the corpus, so they are never sent to every task.
-    wanted = docs.join(leaves.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    wanted = _filtered(docs, leaves)
     sets = stored(_map_texts(wanted, lambda s: (s.astype("<u8").tobytes(),), "shingles binary"), "shingle-sets")
 
     def compare(groups: DataFrame) -> DataFrame:
-        rows = groups.join(sets, "doc_id").select("group", "doc_id", "component", "shingles")
+        rows = groups.join(_growing(sets), "doc_id").select("group", "doc_id", "component", "shingles")
         return stored(_map_groups(rows, _links), "links")
 
     # The first tree connects most near copies; large leaves go chunk by chunk.
@@ -331,9 +355,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = classes.where("copies > 1").select("digest", F.col("doc_id").alias("same"))
     return (
         sums.select("doc_id", "n_shingles", "digest")
-        .join(copies, "digest", "left")
+        .join(_growing(copies), "digest", "left")
         .withColumn("same", F.coalesce("same", "doc_id"))
-        .join(known.withColumnRenamed("doc_id", "same"), "same", "left")
+        .join(_growing(known.withColumnRenamed("doc_id", "same")), "same", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "same").alias("component_id"))
     )
 
