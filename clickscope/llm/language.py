@@ -20,8 +20,8 @@ from clickscope.sources.files import read_table
 
 UNKNOWN = "und"
 #: Characters such as ² and ½, which count as parts of words but aren't letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
+_NUMBERS = re.compile(f"[{''.join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())}]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 _LEVEL = 5
 #: Longer texts are compressed in pieces of so many bytes, each from the
 #: dictionary alone. Otherwise their own beginning would soon serve as well as
@@ -32,7 +32,8 @@ _PIECE = 1 << 14
 def _letters(text: str) -> str:
     """Lower-case words only: digits, marks and markup say nothing about the
     language, but would fill the dictionaries."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip()
+    letters = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return letters if letters.replace(" ", "").isalpha() else _NUMBERS.sub(" ", letters).strip()
 
 
 def learn_languages(
