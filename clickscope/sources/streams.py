@@ -48,11 +48,12 @@ def kafka_options(
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Keys and values as UTF-8 text, record metadata kept."""
+    """Keys and values as UTF-8 text, record metadata kept. Bytes that aren't
+    valid UTF-8 become the replacement character."""
     return records.select(
         "topic", "partition", "offset",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
         "timestamp",
     )
 

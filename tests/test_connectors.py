@@ -7,6 +7,7 @@ from clickscope.sinks.messages import encode_delimited, encode_json
 from clickscope.sources.catalog import save_catalog_table, scan_catalog_table, sql_over_views
 from clickscope.sources.files import scan_delimited, scan_json, scan_text
 from clickscope.sources.jdbc import jdbc_read_options
+from clickscope.sources.streams import decode_records
 from tests.oracle import spark_rows
 
 
@@ -54,3 +55,10 @@ def test_message_encodings(spark, sf_dir):
     members = spark.read.parquet(f"{sf_dir}/members.parquet").limit(5)
     assert encode_json(members, ["name", "age"]).columns == ["key", "value"]
     assert encode_delimited(members, ["name", "favorite_color"]).where("key IS NOT NULL").count() == 0
+
+
+def test_invalid_bytes_become_replacement_characters(spark):
+    rows = [("t", 0, 0, None, b"caf\xc3\xa9"), ("t", 0, 1, b"\xff", b"a\xc3(b")]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary")
+    decoded = decode_records(records.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()
+    assert [(r.key, r.value) for r in decoded] == [(None, "café"), ("\ufffd", "a\ufffd(b")]
