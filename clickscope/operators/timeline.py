@@ -63,3 +63,21 @@ def last_before(rows: DataFrame, known: DataFrame, key: str, time: str, value: l
         .join(carried, [key, "block"], "left")
         .select("row.*", F.coalesce("seen", "carried").alias("last"))
     )
+
+
+def with_previous(rows: DataFrame, within: list[str], order: list[str], block: str = "hour") -> DataFrame:
+    """Add to every row the one before it: a struct ``before`` of the columns
+    ``order``, NULL for the first row of a group.
+
+    ``rows`` has the columns ``within`` (the group) and ``order``, of which the
+    first is a timestamp, and no row twice. Each time block is put in order by
+    itself; only its first and last row take part in the step across blocks.
+    """
+    rows = rows.select(*within, *order, F.struct(*order).alias("row"), F.date_trunc(block, order[0]).alias("block"))
+    inside = rows.withColumn("before", F.lag("row").over(Window.partitionBy(*within, "block").orderBy(*order)))
+    ends = rows.groupBy(*within, "block").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    first_of_block = ends.withColumn("before", F.lag("last").over(Window.partitionBy(*within).orderBy("block")))
+    columns = [c for c in within if c not in order]
+    return inside.where("before is not null").select(*columns, *order, "before").union(
+        first_of_block.select(*columns, "first.*", "before")
+    )

@@ -1,4 +1,5 @@
-"""How visitors use the site over time: visits, and return on later days."""
+"""How visitors use the site over time: visits, return on later days, and which
+visitor ids are one person."""
 
 from __future__ import annotations
 
@@ -6,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.delimited import split_fields
+from clickscope.operators.graphs import connected_groups
 from clickscope.plans.tracking import visits_from
+from clickscope.session import stored
 from clickscope.sources.files import read_lines
 
 
@@ -74,6 +77,38 @@ def visitor_retention(visits: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("visitors") / everyone)
 
 
+def visitor_accounts(lines: DataFrame) -> DataFrame:
+    """Distinct ``guid, account`` of tracking lines with a guid; account is NULL
+    for a visitor who wasn't logged in."""
+    fields = lines.select(split_fields(F.col("line"), "\t").alias("f")).where(F.size("f") >= 18)
+    account = F.get("f", 18)
+    used = fields.select(F.get("f", 5).alias("guid"), F.when(account != "", account).alias("account"))
+    return used.where("guid != ''").distinct()
+
+
+def visitor_identities(used: DataFrame) -> DataFrame:
+    """Visitor ids that are one person because they used the same account, or
+    are joined by a chain of such links. ``used`` has distinct guid, account.
+
+    An account links each of its visitor ids to the smallest of them, so one
+    shared by very many ids adds one link for each, not one for each pair.
+    """
+    logged_in = used.where("account is not null")
+    accounts = stored(logged_in.groupBy("account").agg(F.min("guid").alias("first_guid")), "accounts")
+    groups = stored(connected_groups(logged_in.join(accounts, "account").select("guid", "first_guid")), "identities")
+
+    def person(rows: DataFrame, guid: str) -> DataFrame:
+        found = rows.join(groups.withColumnRenamed("id", guid), guid, "left")
+        return found.withColumn("person_id", F.coalesce("group", guid)).drop("group")
+
+    guids = person(used.select("guid").distinct(), "guid")
+    n_guids = guids.groupBy("person_id").agg(F.count("*").alias("guids"))
+    n_accounts = person(accounts, "first_guid").groupBy("person_id").agg(F.count("*").alias("accounts"))
+    return guids.join(n_guids, "person_id").join(n_accounts, "person_id", "left").select(
+        "guid", "person_id", "guids", F.coalesce("accounts", F.lit(0)).alias("accounts")
+    )
+
+
 def visit_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_sessions(page_views(read_lines(spark, data_dir, "track_log")))
 
@@ -82,6 +117,10 @@ def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_retention(visits_from(spark, data_dir))
 
 
+def visitor_identities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_identities(stored(visitor_accounts(read_lines(spark, data_dir, "track_log")), "visitor-accounts"))
+
+
 # Reference SQL (DuckDB)
 VISIT_SESSIONS_SQL = """
 WITH f AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log),
@@ -105,3 +144,13 @@ SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*) AS visitors
        count(*) / max(count(*)) OVER (PARTITION BY first_day) AS share
 FROM n GROUP BY first_day, days_later
 """
+
+VISITOR_IDENTITIES_SQL = """
+WITH RECURSIVE f AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM track_log),
+u AS (SELECT DISTINCT f[6] AS guid, nullif(f[19], '') AS account FROM f WHERE len(f) >= 18 AND f[6] <> ''),
+l AS (SELECT DISTINCT a.guid, b.guid AS other FROM u a JOIN u b USING (account)),
+r AS (SELECT guid, guid AS other FROM u UNION SELECT r.guid, l.other FROM r JOIN l ON l.guid = r.other),
+p AS (SELECT guid, min(other) AS person_id, count(*) AS guids FROM r GROUP BY guid),
+n AS (SELECT person_id, count(DISTINCT account) AS accounts FROM p JOIN u USING (guid) GROUP BY person_id)
+SELECT guid, person_id, guids, accounts FROM p JOIN n USING (person_id)
+"""

@@ -8,7 +8,12 @@ from tests.oracle import assert_matches, duck_connection
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
-    "job,sql", [(V.visit_sessions_job, V.VISIT_SESSIONS_SQL), (V.visitor_retention_job, V.VISITOR_RETENTION_SQL)]
+    "job,sql",
+    [
+        (V.visit_sessions_job, V.VISIT_SESSIONS_SQL),
+        (V.visitor_retention_job, V.VISITOR_RETENTION_SQL),
+        (V.visitor_identities_job, V.VISITOR_IDENTITIES_SQL),
+    ],
 )
 def test_matches_reference_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
