@@ -9,6 +9,10 @@ and take late ones as they come; that state grows with the stream and lives in
 RocksDB. Windows close ``delay`` after the latest record. A job over archived
 records fails if any came later than that, instead of leaving them out.
 
+Visits, confirmed clicks and word shares are written once, when nothing more
+can change them. After an archive's last record a closing record far behind it
+is read, so that all that still waits for later records is written too.
+
 Output: every job writes through ``changelog_sink`` (one folder per
 micro-batch, replay-safe) and returns a batch DataFrame over what it wrote.
 
@@ -19,18 +23,27 @@ in arrival-time windowing: Spark aligns window starts, so ``startTime`` is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickscope.plans.topics import RECORD_ID, click_event, whole_number
+from clickscope.plans.topics import (
+    CLICKS_CTE,
+    CLICK_EVENTS_EXTRACT_SQL,
+    RECORD_ID,
+    click_event,
+    parse_click_events,
+    parse_click_lines,
+    whole_number,
+)
 from clickscope.session import scratch_path, stored
 from clickscope.sinks.files import sink_text
 from clickscope.sources.files import read_table, table_path
-from clickscope.sources.streams import decode_records, land_capped_archive, topic_archive_stream
+from clickscope.sources.streams import TOPIC_RECORD_SCHEMA, decode_records, land_capped_archive, topic_archive_stream
 from clickscope.streaming.sinks import all_rows, changelog_sink, latest_batch, latest_rows
 
 DELAY = "10 minutes"
@@ -121,6 +134,86 @@ def running_clicks_state(events: DataFrame) -> DataFrame:
     )
 
 
+def click_visits(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each user, reported once they have ended: a click more than
+    the gap after the one before starts a new visit.
+
+    ``clicks`` has timestamp (with a watermark), user, item and category. Clicks
+    may come in any order within the watermark's delay. State holds open visits
+    only, each as its first and last time and the clicks per item and category,
+    so it doesn't grow with the number of clicks.
+    """
+    gap = gap_seconds * 1_000_000
+    schema = "user string, first long, last long, clicks long, items long, top_category string"
+
+    def add(counts: dict[str, int], more: dict[str, int]) -> None:
+        for name, n in more.items():
+            counts[name] = counts.get(name, 0) + n
+
+    def joined(visits: list[list]) -> list[list]:
+        found: list[list] = []
+        for first, last, items, categories in sorted(visits, key=lambda visit: visit[0]):
+            if found and first - found[-1][1] <= gap:
+                found[-1][1] = max(found[-1][1], last)
+                add(found[-1][2], items)
+                add(found[-1][3], categories)
+            else:
+                found.append([first, last, dict(items), dict(categories)])
+        return found
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        visits = json.loads(state.get[0]) if state.exists else []
+        if not state.hasTimedOut:
+            for batch in batches:
+                times = batch["micros"].tolist()
+                new = ([t, t, {i: 1}, {c: 1}] for t, i, c in zip(times, batch["item"], batch["category"]))
+                visits = joined([*visits, *new])
+        watermark = state.getCurrentWatermarkMs() * 1000
+        ended = [visit for visit in visits if visit[1] + gap < watermark]
+        still_open = [visit for visit in visits if visit[1] + gap >= watermark]
+        if still_open:
+            state.update((json.dumps(still_open),))
+            state.setTimeoutTimestamp((min(visit[1] for visit in still_open) + gap) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if ended:
+            rows = [
+                (key[0], first, last, sum(categories.values()), len(items), min(categories, key=lambda name: (-categories[name], name)))
+                for first, last, items, categories in ended
+            ]
+            yield pd.DataFrame(rows, columns=["user", "first", "last", "clicks", "items", "top_category"])
+
+    visits = (
+        clicks.select("timestamp", F.unix_micros("timestamp").alias("micros"), "user", "item", "category")
+        .groupBy("user")
+        .applyInPandasWithState(follow, schema, "visits string", "append", GroupStateTimeout.EventTimeTimeout)
+    )
+    return visits.select(
+        "user", F.timestamp_micros("first").alias("visit_start"), F.timestamp_micros("last").alias("visit_end"),
+        "clicks", "items", "top_category",
+    )
+
+
+def confirmed_clicks(clicks: DataFrame, events: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Each click with the number of events of the same user at or up to
+    ``within_seconds`` after it, and the time of the earliest.
+
+    ``clicks`` has partition, offset, user, item, category and timestamp;
+    ``events`` has uid and timestamp, and both have a watermark. It tells when a
+    click can't be confirmed any more and an event can't confirm any: both then
+    leave the state, and the click is reported.
+    """
+    clicks = clicks.withColumnRenamed("timestamp", "clicked_at")
+    events = events.where("uid is not null").select("uid", F.col("timestamp").alias("seen_at"))
+    until = F.col("clicked_at") + F.expr(f"INTERVAL {within_seconds} SECONDS")
+    confirms = (F.col("user") == F.col("uid")) & (F.col("seen_at") >= F.col("clicked_at")) & (F.col("seen_at") <= until)
+    return (
+        clicks.join(events, confirms, "left")
+        .groupBy("partition", "offset", "user", "item", "category", "clicked_at")
+        .agg(F.count("seen_at").alias("confirmations"), F.min("seen_at").alias("confirmed_at"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Running a stream to its end and reading what it wrote
 # --------------------------------------------------------------------------
@@ -154,6 +247,36 @@ def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> Da
     return records if topic is None else topic_stream(records, topic)
 
 
+# A record of each topic that reads as a word, a click and an event.
+_CLOSING = {"app-words": "end", "user-clicks": "\t\tend", "click-events": '{"uid": ""}'}
+
+
+def run_to_end(
+    spark: SparkSession, data_dir: str, results: Callable[[DataFrame], DataFrame], name: str, transform=None
+) -> DataFrame:
+    """All that ``results``, given the archived records as a stream, writes in
+    append mode.
+
+    Rows wait there until the watermark passes them, which the last records of
+    an archive can't bring about. So the stream is resumed with one closing
+    record of each topic, a year after the latest. What these would add
+    themselves is never complete and never written.
+    """
+    base = scratch_path(spark, name)
+    closing = f"{base}/closing"
+    spark.createDataFrame([], TOPIC_RECORD_SCHEMA).write.parquet(closing)
+    stream = results(_records(spark, data_dir).unionByName(topic_archive_stream(spark, closing)))
+    run_to_table(spark, stream, name, "append", transform, base)
+
+    latest = read_table(spark, data_dir, "topic_records").agg(F.coalesce(F.max("timestamp"), F.timestamp_seconds(F.lit(0))).alias("latest"))
+    texts = F.explode(F.create_map(*[F.lit(text) for pair in _CLOSING.items() for text in pair])).alias("topic", "value")
+    latest.select(texts, "latest").select(
+        "topic", F.lit(-1).alias("partition"), F.lit(0).cast("long").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"), (F.col("latest") + F.expr("INTERVAL 365 DAYS")).alias("timestamp"),
+    ).write.mode("append").parquet(closing)
+    return all_rows(spark, run_to_table(spark, stream, name, "append", transform, base))
+
+
 def _windows(spark: SparkSession, counts: DataFrame, name: str, keys: list[str]) -> DataFrame:
     """Final rows of windowed ``counts``. While the archive is read, windows
     only gather in the changelog; at its end all are complete, and each is
@@ -198,19 +321,21 @@ def word_shares(counts: DataFrame) -> DataFrame:
 
 
 def stream_word_share_job(spark: SparkSession, data_dir: str, text_prefix: str | None = None) -> DataFrame:
-    """Word shares, also written after each non-empty batch as the text folder
-    ``<text_prefix>-<batch id>.txt`` (window end, word, share)."""
+    """Word shares of each window once it is complete, also written by each
+    non-empty batch as the text folder ``<text_prefix>-<batch id>.txt``
+    (window end, word, share)."""
     prefix = text_prefix or scratch_path(spark, "word-share")
 
+    def counts(records: DataFrame) -> DataFrame:
+        return windowed_counts(stream_words(unique_records(topic_stream(records, "app-words"), DELAY)), ["word"])
+
     def shares(batch: DataFrame, batch_id: int) -> DataFrame:
         found = word_shares(batch)
         if batch_id >= 0 and not batch.isEmpty():
             sink_text(found, f"{prefix}-{batch_id}.txt", found.columns, mode="overwrite")
         return found
 
-    words = stream_words(unique_records(_records(spark, data_dir, "app-words")))
-    path = run_to_table(spark, windowed_counts(words, ["word"]), "word_share", "complete", shares)
-    return latest_batch(spark, path)
+    return run_to_end(spark, data_dir, counts, "word_share", shares).drop("batch_id")
 
 
 def running_words(records: DataFrame) -> DataFrame:
@@ -254,6 +379,22 @@ def stream_user_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windows(spark, sums, "user_clicks", ["uid"]).select("window_end", "uid", "clicks")
 
 
+def stream_click_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    def visits(records: DataFrame) -> DataFrame:
+        return click_visits(stream_click_lines(unique_records(topic_stream(records, "user-clicks"), DELAY)))
+
+    return run_to_end(spark, data_dir, visits, "click_visits").drop("batch_id")
+
+
+def stream_click_confirmations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    def confirmations(records: DataFrame) -> DataFrame:
+        clicks = parse_click_lines(unique_records(topic_stream(records, "user-clicks"), DELAY), also=["timestamp"])
+        events = parse_click_events(unique_records(topic_stream(records, "click-events"), DELAY), also=["timestamp"])
+        return confirmed_clicks(clicks, events)
+
+    return run_to_end(spark, data_dir, confirmations, "click_confirmations").drop("batch_id")
+
+
 def top_items_in_windows(counts: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most clicked items per (window, category), ties by item."""
     w = Window.partitionBy("window_end", "category").orderBy(F.col("n").desc(), F.col("item"))
@@ -345,3 +486,16 @@ def stream_checkpoint_restart_job(spark: SparkSession, data_dir: str, cap: int =
         query.awaitTermination(1)
     query.stop()
     return running_word_count_from(spark, words, base)
+
+
+# Reference SQL (DuckDB)
+STREAM_CLICK_CONFIRMATIONS_SQL = CLICKS_CTE + f"""
+, e AS ({CLICK_EVENTS_EXTRACT_SQL}),
+t AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_records),
+s AS (SELECT uid, timestamp AS seen_at FROM e JOIN t USING (partition, "offset") WHERE topic = 'click-events' AND uid IS NOT NULL)
+SELECT c.partition, c."offset", c."user", c.item, c.category, t.timestamp AS clicked_at,
+       count(s.seen_at) AS confirmations, min(s.seen_at) AS confirmed_at
+FROM c JOIN t ON t.topic = 'user-clicks' AND t.partition = c.partition AND t."offset" = c."offset"
+LEFT JOIN s ON s.uid = c."user" AND s.seen_at BETWEEN t.timestamp AND t.timestamp + INTERVAL 60 SECOND
+GROUP BY ALL
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickscope.sinks.jdbc import write_jdbc
+
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
 
@@ -71,29 +73,39 @@ def all_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_batch_jdbc(
+    rows: DataFrame, batch_id: int, table: str, execute: Callable[[str], None], append: Callable[[DataFrame, str], None]
+) -> None:
+    """Put ``rows`` in a database table as batch ``batch_id``, in place of what
+    an earlier, perhaps broken-off, attempt left of it."""
+    execute(f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
+    if not rows.isEmpty():
+        append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table)
+
+
 def stream_sink_jdbc(
     stream: DataFrame,
     url: str,
     table: str,
     checkpoint: str,
-    properties: dict[str, str] | None = None,
-    batch_size: int = 500,
+    execute: Callable[[str], None],
     transform: BatchFn | None = None,
+    **options: str,
 ) -> StreamingQuery:
-    """Append every non-empty micro-batch to a database table with its
-    ``batch_id``, committing ``batch_size`` rows at a time. Readers
-    de-duplicate on ``batch_id`` plus the row key if a batch is replayed."""
+    """Write every micro-batch to a database table with its ``batch_id``.
+
+    The table must exist, with that column. ``execute`` runs one statement on
+    the database and commits it; a replayed batch deletes its rows that way
+    before it writes them again. ``options`` are those of ``write_jdbc``.
+    """
+
+    def append(rows: DataFrame, to: str) -> None:
+        write_jdbc(rows, url, to, mode="append", **options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        if out.isEmpty():
-            return
-        (
-            out.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("append")
-            .option("batchsize", batch_size)
-            .jdbc(url, table, properties=properties or {})
-        )
+        batch.persist()  # read more than once, but computed once
+        replace_batch_jdbc(transform(batch, batch_id) if transform else batch, batch_id, table, execute, append)
+        batch.unpersist()
 
     return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, False)
 

@@ -8,6 +8,7 @@ from clickscope.sources.catalog import save_catalog_table, scan_catalog_table, s
 from clickscope.sources.files import scan_delimited, scan_json, scan_text
 from clickscope.sources.jdbc import jdbc_read_options
 from clickscope.sources.streams import decode_records
+from clickscope.streaming.sinks import replace_batch_jdbc
 from tests.oracle import spark_rows
 
 
@@ -62,3 +63,15 @@ def test_invalid_bytes_become_replacement_characters(spark):
     records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary")
     decoded = decode_records(records.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()
     assert [(r.key, r.value) for r in decoded] == [(None, "café"), ("\ufffd", "a\ufffd(b")]
+
+
+def test_replayed_batches_replace_their_rows_in_a_database(spark):
+    held = []  # stands for the database table
+
+    def execute(statement):
+        assert statement.startswith("DELETE FROM counts WHERE batch_id = ")
+        held[:] = [row for row in held if row.batch_id != int(statement.split()[-1])]
+
+    for batch_id, size in [(0, 3), (1, 2), (1, 4), (2, 0)]:
+        replace_batch_jdbc(spark.range(size), batch_id, "counts", execute, lambda rows, to: held.extend(rows.collect()))
+    assert [(r.id, r.batch_id) for r in held] == [(i, 0) for i in range(3)] + [(i, 1) for i in range(4)]

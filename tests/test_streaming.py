@@ -42,6 +42,7 @@ def test_window_counts_equal_batch(spark, sf_dir, records):
     assert spark_rows(J.stream_token_total_job(spark, sf_dir)) == spark_rows(totals.select(F.col("w.end"), "count"))
 
     share = J.stream_word_share_job(spark, sf_dir)
+    assert spark_rows(share.select("window_end", "word")) == spark_rows(tumbling.select(F.col("w.end"), "word"))
     sums = share.groupBy("window_end").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
     assert share.columns == ["window_end", "word", "share"]
@@ -146,7 +147,8 @@ def test_every_batch_writes_all_running_counts(spark, sf_dir):
 
 def test_word_shares_are_written_as_text(spark, sf_dir, tmp_path):
     share = J.stream_word_share_job(spark, sf_dir, str(tmp_path / "share"))
-    assert spark.read.text(str(tmp_path / "share-0.txt")).count() == share.count()
+    texts = spark.read.text(str(tmp_path / "share-*.txt"))
+    assert spark_rows(texts) == spark_rows(share.select(F.concat_ws("\t", *share.columns)))
 
 
 def test_source_options_only(spark):
