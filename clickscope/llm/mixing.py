@@ -58,37 +58,56 @@ def source_targets(
     )
 
 
-def _sent_left(quotas: Column, node: Column, seed: int) -> Column:
-    """How many blocks of each source go to the left half of a node.
+def _draw(quota: Column, left: Column, total: Column, chance: Column) -> Column:
+    """How many of ``quota`` blocks fall on ``left`` of ``total`` places: the
+    hypergeometric number at ``chance`` (0 to 1).
 
-    Blocks are drawn one after another: the next one goes left with the
-    probability (places free on the left) / (blocks still to place).
+    Each number's weight follows from that of the number before. Weights are
+    added up within twelve standard deviations of the mean, so the work grows
+    with the root of the quota; what lies beyond is less than rounding errors.
     """
-    total = F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q)
+    part = left / F.greatest(total, F.lit(1))
+    spread = F.sqrt(quota * part * (1 - part) * (total - quota) / F.greatest(total - 1, F.lit(1)))
+    whole = lambda value: value.cast("long")
+    least = F.greatest(F.lit(0).cast("long"), quota - (total - left), whole(F.floor(quota * part - 12 * spread - 20)))
+    most = F.least(quota, left, whole(F.ceil(quota * part + 12 * spread + 20)))
+
+    def following(weight: Column, n: Column) -> Column:
+        return weight * ((quota - n).cast("double") * (left - n)) / ((n + 1).cast("double") * (total - left - quota + n + 1))
+
+    numbers, one = F.sequence(least, most), F.lit(1.0).alias("weight")
+    everything = F.aggregate(
+        numbers,
+        F.struct(one, F.lit(0.0).alias("sum")),
+        lambda s, n: F.struct(following(s["weight"], n).alias("weight"), (s["sum"] + s["weight"]).alias("sum")),
+        lambda s: s["sum"],
+    )
+    return F.aggregate(
+        numbers,
+        F.struct(one, (chance * everything).alias("ahead"), least.alias("n")),
+        lambda s, n: F.struct(
+            following(s["weight"], n).alias("weight"),
+            (s["ahead"] - s["weight"]).alias("ahead"),
+            F.when(s["ahead"] >= s["weight"], F.least(n + 1, most)).otherwise(s["n"]).alias("n"),
+        ),
+        lambda s: s["n"],
+    )
 
-    def draw_source(state: Column, quota: Column) -> Column:
-        number = F.size(state["left"])
-        start = F.struct(
-            state["free"].alias("free"), state["rest"].alias("rest"), F.lit(0).cast("long").alias("n")
-        )
 
-        def draw_block(s: Column, i: Column) -> Column:
-            goes = (uniform(F.lit(seed), node, number, i) * s["rest"] < s["free"]).cast("long")
-            return F.struct(
-                (s["free"] - goes).alias("free"), (s["rest"] - 1).alias("rest"), (s["n"] + goes).alias("n")
-            )
+def _sent_left(quotas: Column, node: Column, seed: int) -> Column:
+    """How many blocks of each source go to the left half of a node. Source by
+    source, its blocks fall on the places that are still free on either side."""
+    total = F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q)
 
-        blocks = F.when(quota > 0, F.sequence(F.lit(1).cast("long"), quota)).otherwise(
-            F.array().cast("array<bigint>")
-        )
+    def draw_source(state: Column, quota: Column) -> Column:
+        chance = uniform(F.lit(seed), node, F.size(state["left"]))
+        # A list of one, so that the number is drawn once for its two uses.
+        drawn = F.array(_draw(quota, state["free"], state["rest"], chance))
         return F.aggregate(
-            blocks,
-            start,
-            draw_block,
-            lambda s: F.struct(
-                s["free"].alias("free"),
-                s["rest"].alias("rest"),
-                F.concat(state["left"], F.array(s["n"])).alias("left"),
+            drawn,
+            state,
+            lambda s, n: F.struct(
+                (s["free"] - n).alias("free"), (s["rest"] - quota).alias("rest"), F.concat(s["left"], F.array(n)).alias("left")
             ),
         )
 
@@ -98,6 +117,28 @@ def _sent_left(quotas: Column, node: Column, seed: int) -> Column:
     return F.aggregate(quotas, start, draw_source, lambda s: s["left"])
 
 
+def sums_before(rows: DataFrame, group: str, order: Sequence[str], value: str, span: int = 10_000) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all earlier rows of the group.
+
+    The last column of ``order`` is a whole number. It is cut into ranges of
+    ``span``, each summed by itself, so a group of any size fills many tasks.
+    """
+    *outer, last = order
+    ranges = [group, *outer, "range"]
+    rows = rows.withColumn("range", F.floor(F.col(last) / span))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*ranges).agg(F.sum(value).alias("sum"))
+    ahead = F.sum("sum").over(earlier(Window.partitionBy(group).orderBy(*outer, "range")))
+    inside = F.sum(value).over(earlier(Window.partitionBy(*ranges).orderBy(last)))
+    zero = F.lit(0).cast("long")
+    return (
+        rows.withColumn("inside", F.coalesce(inside, zero))
+        .join(sums.select(*ranges, F.coalesce(ahead, zero).alias("ahead")), ranges)
+        .withColumn("before", F.col("ahead") + F.col("inside"))
+        .drop("range", "inside", "ahead")
+    )
+
+
 def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     """Deal the block quotas of one row (array ``quotas``) to 2**levels shards.
 
@@ -223,11 +264,13 @@ def plan_mix(
     )
 
     # How much of the last, partial pass each block covers.
-    filled = Window.partitionBy("source_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_sizes = stored(
+        rows.groupBy("source_no", "block", "blocks", "passes", "rest").agg(F.sum("size").alias("block_size")), "mix-block-sizes"
+    )
     blocks = stored(
-        rows.groupBy("source_no", "block", "blocks", "passes", "rest")
-        .agg(F.sum("size").alias("block_size"))
-        .withColumn("share", F.col("rest") - F.coalesce(F.sum("block_size").over(filled), F.lit(0))),
+        sums_before(block_sizes, "source_no", ["block"], "block_size")
+        .withColumn("share", F.col("rest") - F.col("before"))
+        .drop("before"),
         "mix-blocks",
     )
     last = _last_documents(rows, blocks, seed + 1)
@@ -258,10 +301,11 @@ def plan_mix(
         .select("source_no", "shard", F.explode(F.sequence("first", F.col("first") + F.col("col") - 1)).alias("draw"))
     )
     # Draw number n of a source is pass n / blocks; blocks are numbered at random.
-    order = Window.partitionBy("source_no").orderBy("pass", "block")
     units = blocks.select(
-        "source_no", "block", F.explode(F.when(F.col("taken") > 0, F.sequence(F.lit(1).cast("long"), "taken"))).alias("pass")
-    ).withColumn("draw", (F.row_number().over(order) - 1).cast("long"))
+        "source_no", "block", F.explode(F.when(F.col("taken") > 0, F.sequence(F.lit(1).cast("long"), "taken"))).alias("pass"),
+        F.lit(1).alias("unit"),
+    )
+    units = sums_before(units, "source_no", ["pass", "block"], "unit").withColumnRenamed("before", "draw")
     block_shards = (
         units.join(draws, ["source_no", "draw"])
         .groupBy("source_no", "block")
@@ -288,11 +332,12 @@ def mixed_documents(docs: DataFrame, seed: int = 20, **options) -> DataFrame:
     plan = plan_mix(docs, seed=seed, **options).dropDuplicates(["doc_id"])
     copies = plan.select("doc_id", F.posexplode("shards").alias("mix_copy", "mix_shard"))
     place = uniform(F.lit(seed + 2), F.col("doc_id"), F.col("mix_copy"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # whatever its columns are called
     return (
-        docs.join(copies, "doc_id")
+        rows.join(copies, F.col("row.doc_id") == F.col("doc_id"))
         .repartition("mix_shard")
         .sortWithinPartitions("mix_shard", place)
-        .select(*docs.columns)
+        .select("row.*")
     )
 
 
