@@ -26,8 +26,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -194,23 +196,64 @@ def click_visits(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
+def _confirmations(within: int) -> Callable[[Column, Column], Column]:
+    """For lists of click times and event times, in microseconds from the start
+    of their slot: per click, how many events came up to ``within`` after it,
+    and the time of the earliest. Found by sorting, not by comparing pairs."""
+
+    @F.arrow_udf("array<struct<confirmations: bigint, first: bigint>>")
+    def count(clicked: pa.Array, seen: pa.Array) -> pa.Array:
+        def on_one_line(times: pa.Array) -> np.ndarray:
+            # Slots are set so far apart that no click reaches the next one's events.
+            slot = np.repeat(np.arange(len(times)), times.value_lengths().to_numpy())
+            return slot * (4 * within) + times.flatten().to_numpy()
+
+        clicks, events = on_one_line(clicked), np.sort(on_one_line(seen))
+        start = np.searchsorted(events, clicks, "left")
+        n = np.searchsorted(events, clicks + within, "right") - start
+        first = np.append(events, 0)[start] % (4 * within)
+        found = pa.StructArray.from_arrays([pa.array(n), pa.array(first, mask=n == 0)], ["confirmations", "first"])
+        ends = np.cumsum(clicked.value_lengths().to_numpy())
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), found)
+
+    return count
+
+
 def confirmed_clicks(clicks: DataFrame, events: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Each click with the number of events of the same user at or up to
     ``within_seconds`` after it, and the time of the earliest.
 
     ``clicks`` has partition, offset, user, item, category and timestamp;
-    ``events`` has uid and timestamp, and both have a watermark. It tells when a
-    click can't be confirmed any more and an event can't confirm any: both then
-    leave the state, and the click is reported.
+    ``events`` has uid and timestamp, and both have a watermark. State holds them
+    by user and slot. Slots begin every ``within_seconds`` and are twice as long,
+    so the one in whose first half a click lies has all events that can confirm
+    it. Once the watermark has passed a slot, its clicks are reported and it
+    leaves the state. Work grows with clicks and events, not with their pairs.
     """
-    clicks = clicks.withColumnRenamed("timestamp", "clicked_at")
-    events = events.where("uid is not null").select("uid", F.col("timestamp").alias("seen_at"))
-    until = F.col("clicked_at") + F.expr(f"INTERVAL {within_seconds} SECONDS")
-    confirms = (F.col("user") == F.col("uid")) & (F.col("seen_at") >= F.col("clicked_at")) & (F.col("seen_at") <= until)
-    return (
-        clicks.join(events, confirms, "left")
-        .groupBy("partition", "offset", "user", "item", "category", "clicked_at")
-        .agg(F.count("seen_at").alias("confirmations"), F.min("seen_at").alias("confirmed_at"))
+    within = within_seconds * 1_000_000
+    click = F.struct("partition", "offset", "item", "category", F.col("timestamp").alias("clicked_at"))
+    seen = clicks.select("timestamp", "user", click.alias("click")).unionByName(
+        events.where("uid is not null").select("timestamp", F.col("uid").alias("user")), allowMissingColumns=True
+    )
+    slot = F.window("timestamp", f"{2 * within_seconds} seconds", f"{within_seconds} seconds")
+    since = F.unix_micros("timestamp") - F.unix_micros("slot.start")
+    slots = (
+        seen.select(slot.alias("slot"), "timestamp", "user", "click")
+        .withColumn("since", since)
+        .where(F.col("click").isNull() | (F.col("since") < within))
+        .groupBy("slot", "user")
+        .agg(
+            F.collect_list(F.when(F.col("click").isNotNull(), F.struct("click", "since"))).alias("clicks"),
+            F.collect_list(F.when(F.col("click").isNull(), F.col("since"))).alias("seen"),
+        )
+        .where(F.size("clicks") > 0)
+    )
+    found = slots.withColumn("found", _confirmations(within)(F.col("clicks.since"), F.col("seen")))
+    each = found.select("slot", "user", F.explode(F.arrays_zip(F.col("clicks.click").alias("click"), "found")).alias("c"))
+    return each.select(
+        "c.click.partition", "c.click.offset", "user", "c.click.item", "c.click.category", "c.click.clicked_at",
+        "c.found.confirmations",
+        F.timestamp_micros(F.unix_micros("slot.start") + F.col("c.found.first")).alias("confirmed_at"),
     )
 
 

@@ -79,3 +79,34 @@ def test_confirmations(spark, data_root, scale):
 
 
 CONFIRMATION_COLUMNS = ["partition", "offset", "user", "item", "category", "clicked_at", "confirmations", "confirmed_at"]
+
+
+def test_confirmations_without_pairs(spark, tmp_path):
+    """Made-up records: a busy user with a click and an event each millisecond,
+    and one with events just inside and just outside the minute."""
+    start, n = 1_772_438_400_000_000, 3000
+    edge = start + 59_999_999
+    click, event = "concat(user, '\\ti\\tx')", "concat('{\"uid\": \"', user, '\"}')"
+    busy = spark.range(n).select(F.lit("busy").alias("user"), (F.lit(start) + F.col("id") * 1000).alias("micros"))
+    edges = [edge - 1, edge, edge + 60_000_000, edge + 60_000_001]
+    events = busy.union(spark.createDataFrame([("edge", t) for t in edges], busy.schema))
+    clicks = busy.union(spark.createDataFrame([("edge", edge), ("alone", edge)], busy.schema))
+    end = spark.createDataFrame([("end", start + 10**10)], busy.schema)  # closes all before it
+    for number, (topic, value, rows) in enumerate([
+        ("user-clicks", click, clicks), ("click-events", event, events), ("user-clicks", click, end), ("click-events", event, end),
+    ]):
+        rows.selectExpr(
+            f"'{topic}' topic", f"{number} partition", "monotonically_increasing_id() offset", "cast(null as binary) key",
+            f"cast({value} as binary) value", "timestamp_micros(micros) timestamp",
+        ).write.mode("append").parquet(f"{tmp_path}/in")
+
+    records = topic_archive_stream(spark, f"{tmp_path}/in")
+    confirmed = J.confirmed_clicks(
+        topics.parse_click_lines(J.unique_records(J.topic_stream(records, "user-clicks"), "10 minutes"), also=["timestamp"]),
+        topics.parse_click_events(J.unique_records(J.topic_stream(records, "click-events"), "10 minutes"), also=["timestamp"]),
+    )
+    assert "Join" not in confirmed._jdf.queryExecution().analyzed().toString()
+    out = spark.read.parquet(J.run_to_table(spark, confirmed, "confirmed", "append"))
+    got = out.select("user", F.unix_micros("clicked_at"), "confirmations", F.unix_micros("confirmed_at"))
+    want = [("busy", start + i * 1000, n - i, start + i * 1000) for i in range(n)]
+    assert Counter(map(tuple, got.collect())) == Counter([*want, ("edge", edge, 2, edge), ("alone", edge, 0, None)])
