@@ -471,12 +471,19 @@ def stream_transform_batches_job(spark: SparkSession, data_dir: str) -> DataFram
     return all_rows(spark, path).select("batch_id", "topic", "n")
 
 
+def _land_capped(spark: SparkSession, data_dir: str, cap: int, topic: str | None = None) -> str:
+    """Land the topic archive, or one topic of it, in files of at most ``cap``
+    records of a partition each, and return their folder."""
+    path = scratch_path(spark, "capped_archive")
+    records = read_table(spark, data_dir, "topic_records")
+    land_capped_archive(records if topic is None else topic_stream(records, topic), path, cap)
+    return path
+
+
 def _capped_archive(spark: SparkSession, data_dir: str, cap: int) -> DataFrame:
     """The topic archive as a stream that takes at most ``cap`` records of a
     partition per trigger."""
-    path = scratch_path(spark, "capped_archive")
-    land_capped_archive(read_table(spark, data_dir, "topic_records"), path, cap)
-    return topic_archive_stream(spark, path, max_files_per_trigger=1)
+    return topic_archive_stream(spark, _land_capped(spark, data_dir, cap), max_files_per_trigger=1)
 
 
 def stream_rate_limited_job(spark: SparkSession, data_dir: str, cap: int = 1000) -> DataFrame:
@@ -517,18 +524,19 @@ def running_word_count_from(spark: SparkSession, words: DataFrame, base: str) ->
 
 
 def stream_checkpoint_restart_job(spark: SparkSession, data_dir: str, cap: int = 500) -> DataFrame:
-    """Running word counts of a job that is stopped after its first batch and
-    started again from its checkpoint."""
+    """Running word counts of a job that is stopped after its first batch, of at
+    most ``cap`` records of a partition, and started again from its checkpoint.
+    It then reads all that has piled up at once."""
     base = scratch_path(spark, "restart")
-    words = topic_stream(_capped_archive(spark, data_dir, cap), "app-words")
+    landed = _land_capped(spark, data_dir, cap, "app-words")
     query = changelog_sink(
-        running_words(words), f"{base}/out", f"{base}/checkpoint", "complete",
-        available_now=False, every="1 day",
+        running_words(topic_archive_stream(spark, landed, max_files_per_trigger=1)),
+        f"{base}/out", f"{base}/checkpoint", "complete", available_now=False, every="1 day",
     )
     while query.isActive and not query.lastProgress:
         query.awaitTermination(1)
     query.stop()
-    return running_word_count_from(spark, words, base)
+    return running_word_count_from(spark, topic_archive_stream(spark, landed), base)
 
 
 # Reference SQL (DuckDB)

@@ -119,6 +119,16 @@ def test_restart_resumes_from_checkpoint(spark, sf_dir, records):
     assert spark_rows(final) == spark_rows(_words(records).groupBy("word").count())
 
 
+def test_restart_reads_the_rest_at_once(spark, sf_dir, records):
+    """What has piled up while the job was stopped takes one batch, however many
+    capped ones it would fill."""
+    final = J.stream_checkpoint_restart_job(spark, sf_dir, cap=50)
+    out = final.inputFiles()[0].partition("/batch_id=")[0]
+    totals = spark.read.parquet(out).groupBy("batch_id").agg(F.sum("n").alias("n")).orderBy("batch_id").collect()
+    assert [r.batch_id for r in totals] == [0, 1]
+    assert 0 < totals[0].n < totals[1].n == _words(records).count()
+
+
 def test_newest_records_first(spark, sf_dir, records, tmp_path):
     """Part files are read like one file. With the newest records landed first,
     running totals don't change, and windows fail instead of losing rows."""
