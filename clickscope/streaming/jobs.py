@@ -13,8 +13,9 @@ Visits, confirmed clicks and word shares are written once, when nothing more
 can change them. After an archive's last record a closing record far behind it
 is read, so that all that still waits for later records is written too.
 
-Output: every job writes through ``changelog_sink`` (one folder per
-micro-batch, replay-safe) and returns a batch DataFrame over what it wrote.
+Output: jobs write through ``changelog_sink`` (one folder per micro-batch,
+replay-safe), or ``append_sink`` if they only store records, and return a
+batch DataFrame over what they wrote.
 
 Sliding windows end on multiples of the slide counted from the epoch, as
 in arrival-time windowing: Spark aligns window starts, so ``startTime`` is
@@ -46,7 +47,7 @@ from clickscope.session import scratch_path, stored
 from clickscope.sinks.files import sink_text
 from clickscope.sources.files import read_table, table_path
 from clickscope.sources.streams import TOPIC_RECORD_SCHEMA, decode_records, land_capped_archive, topic_archive_stream
-from clickscope.streaming.sinks import all_rows, changelog_sink, latest_batch, latest_rows
+from clickscope.streaming.sinks import all_rows, append_sink, changelog_sink, latest_batch, latest_rows
 
 DELAY = "10 minutes"
 TOPICS = ["app-words", "user-clicks", "click-events"]
@@ -460,7 +461,7 @@ def stream_union_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(spark, path).select(*RECORD_ID, "value")
 
 
-def _per_topic_counts(batch: DataFrame, batch_id: int) -> DataFrame:
+def _per_topic_counts(batch: DataFrame, batch_id: int | None = None) -> DataFrame:
     return batch.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -488,10 +489,14 @@ def _capped_archive(spark: SparkSession, data_dir: str, cap: int) -> DataFrame:
 
 def stream_rate_limited_job(spark: SparkSession, data_dir: str, cap: int = 1000) -> DataFrame:
     """Records per topic, read with a cap on intake: 200 records a second per
-    partition, with triggers of five seconds. Totals equal an uncapped read."""
-    stream = unique_records(_capped_archive(spark, data_dir, cap))
-    path = run_to_table(spark, stream, "rate_limited", "append", _per_topic_counts)
-    return all_rows(spark, path).groupBy("topic").agg(F.sum("n").alias("n"))
+    partition, with triggers of five seconds. Totals equal an uncapped read.
+
+    A trigger only stores its records, so its work doesn't grow with what came
+    before; copies are dropped and totals taken from all that was stored."""
+    base = scratch_path(spark, "rate_limited")
+    append_sink(_capped_archive(spark, data_dir, cap), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    taken = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{base}/out")
+    return _per_topic_counts(unique_records(taken))
 
 
 def stream_running_clicks_state_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stream sinks built on ``foreachBatch``.
+"""Stream sinks, most of them built on ``foreachBatch``.
 
 ``changelog_sink`` writes every micro-batch to its own folder
 ``batch_id=N`` of a Parquet table, overwriting that folder, so a batch
@@ -53,6 +53,13 @@ def changelog_sink(
     return _run(writer, checkpoint, available_now, every)
 
 
+def append_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append the rows of every micro-batch to a Parquet table as they are, until
+    the available input is consumed. Spark's log in the table makes a replayed
+    batch count once. The least work per batch, for many small ones."""
+    return _run(stream.writeStream.format("parquet").option("path", path), checkpoint, True)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The last row written for each key of a changelog table."""
     table = spark.read.parquet(path)

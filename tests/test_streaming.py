@@ -1,4 +1,5 @@
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,19 @@ def test_no_batch_exceeds_the_intake_cap(spark, sf_dir):
     assert batches.select("batch_id").distinct().count() > 1
 
 
+def test_capped_triggers_keep_no_state(spark, sf_dir):
+    """Else each of many small triggers would take longer than the one before."""
+    totals = J.stream_rate_limited_job(spark, sf_dir, cap=200)
+    base = totals.inputFiles()[0].removeprefix("file://").partition("/out/")[0]
+    assert os.path.isdir(f"{base}/checkpoint/commits") and not os.path.exists(f"{base}/checkpoint/state")
+
+
+def test_capped_read_of_an_empty_archive(spark, sf_dir, tmp_path):
+    spark.read.parquet(f"{sf_dir}/topic_records.parquet").limit(0).write.parquet(f"{tmp_path}/topic_records.parquet")
+    assert J.stream_rate_limited_job(spark, str(tmp_path)).collect() == []
+    assert J.stream_checkpoint_restart_job(spark, str(tmp_path)).collect() == []
+
+
 def test_restart_resumes_from_checkpoint(spark, sf_dir, records):
     final = J.stream_checkpoint_restart_job(spark, sf_dir, cap=300)
     assert spark_rows(final) == spark_rows(_words(records).groupBy("word").count())
