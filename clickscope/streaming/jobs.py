stream_click_visits: find visits with session windows instead of Python state

Symptom: following visits over 0.01 GB of topic records took 6743 CPU seconds per GB of input.
Evidence: 6235 of these seconds were spent in Python workers, which were handed the clicks and the stored visits of one user at a time, and built a table for each user.
Fix: visits are session windows, aggregated and kept in state by Spark itself. Clicks are sent to their user's task before they are aggregated, since aggregates of single clicks are larger than the clicks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2248 -> 583 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 42 -> 75 MB; at 6 GB of input CPU 5737 -> 910 s, shuffle 0.66 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.77 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 134 -> 302 MB; with hot keys, at 1 GB of input CPU 1952 -> 604 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 42 -> 75 MB.

@@ -143,58 +143,20 @@ def click_visits(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     ``clicks`` has timestamp (with a watermark), user, item and category. Clicks
     may come in any order within the watermark's delay. State holds open visits
-    only, each as its first and last time and the clicks per item and category,
-    so it doesn't grow with the number of clicks.
-    """
-    gap = gap_seconds * 1_000_000
-    schema = "user string, first long, last long, clicks long, items long, top_category string"
-
-    def add(counts: dict[str, int], more: dict[str, int]) -> None:
-        for name, n in more.items():
-            counts[name] = counts.get(name, 0) + n
-
-    def joined(visits: list[list]) -> list[list]:
-        found: list[list] = []
-        for first, last, items, categories in sorted(visits, key=lambda visit: visit[0]):
-            if found and first - found[-1][1] <= gap:
-                found[-1][1] = max(found[-1][1], last)
-                add(found[-1][2], items)
-                add(found[-1][3], categories)
-            else:
-                found.append([first, last, dict(items), dict(categories)])
-        return found
+    only, each with its distinct items and the clicks per category. Session
+    windows that touch are one, so a pause of exactly the gap doesn't end a visit.
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        visits = json.loads(state.get[0]) if state.exists else []
-        if not state.hasTimedOut:
-            for batch in batches:
-                times = batch["micros"].tolist()
-                new = ([t, t, {i: 1}, {c: 1}] for t, i, c in zip(times, batch["item"], batch["category"]))
-                visits = joined([*visits, *new])
-        watermark = state.getCurrentWatermarkMs() * 1000
-        ended = [visit for visit in visits if visit[1] + gap < watermark]
-        still_open = [visit for visit in visits if visit[1] + gap >= watermark]
-        if still_open:
-            state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp((min(visit[1] for visit in still_open) + gap) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if ended:
-            rows = [
-                (key[0], first, last, sum(categories.values()), len(items), min(categories, key=lambda name: (-categories[name], name)))
-                for first, last, items, categories in ended
-            ]
-            yield pd.DataFrame(rows, columns=["user", "first", "last", "clicks", "items", "top_category"])
-
-    visits = (
-        clicks.select("timestamp", F.unix_micros("timestamp").alias("micros"), "user", "item", "category")
-        .groupBy("user")
-        .applyInPandasWithState(follow, schema, "visits string", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    return visits.select(
-        "user", F.timestamp_micros("first").alias("visit_start"), F.timestamp_micros("last").alias("visit_end"),
-        "clicks", "items", "top_category",
-    )
+    Clicks are sent to their user's task as they are: aggregates of single clicks
+    take more room than the clicks.
+    """
+    visit = F.session_window("timestamp", f"{gap_seconds} seconds")
+    return clicks.repartition("user").groupBy(visit, "user").agg(
+        F.min("timestamp").alias("visit_start"),
+        F.max("timestamp").alias("visit_end"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.size(F.collect_set("item")).cast("long").alias("items"),
+        F.mode("category", True).alias("top_category"),
+    ).drop("session_window")
 
 
 def _confirmations(within: int) -> Callable[[Column, Column], Column]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.plans import topics
-from clickscope.sources.streams import topic_archive_stream
+from clickscope.sources.streams import TOPIC_RECORD_SCHEMA, topic_archive_stream
 from clickscope.streaming import jobs as J
 from tests.oracle import assert_matches, duck_connection
 
@@ -69,6 +69,34 @@ def test_visits_over_many_batches(spark, tmp_path):
     assert got.select("batch_id").distinct().count() > 1  # reported as they end, not all at the end
 
 
+def test_visits_of_odd_records(spark, tmp_path):
+    """Made-up records: pauses of exactly the gap and a microsecond more, copies,
+    empty names, categories on a par, and texts that aren't clicks."""
+    start, gap = datetime.datetime(2026, 3, 2, 8), datetime.timedelta(minutes=30)
+    later = start + gap + datetime.timedelta(microseconds=1)
+    seen = [
+        (b"a\ti1\tx", start), (b"a\ti2\ty", start + gap), (b"b\ti1\tx", start), (b"b\ti1\tx", later),
+        (b"\t\tz", start), (b"c\ti\t\xc3\xa9\t\t", start), (b"c\ti\tz", start), (None, start), (b"", start), (b"a\tb", start),
+        (b"end\ti\tx", start + 9 * gap),
+    ]
+    records = [("user-clicks", 0, n, None, value, time) for n, (value, time) in enumerate(seen)]
+    spark.createDataFrame([*records, *records], TOPIC_RECORD_SCHEMA).write.parquet(f"{tmp_path}/in")
+    visits = J.click_visits(J.stream_click_lines(J.unique_records(topic_archive_stream(spark, f"{tmp_path}/in"), "10 minutes")))
+    got = spark.read.parquet(J.run_to_table(spark, visits, "odd_visits", "append")).drop("batch_id")
+    assert Counter(map(tuple, got.collect())) == Counter([
+        ("a", start, start + gap, 2, 2, "x"), ("b", start, start, 1, 1, "x"), ("b", later, later, 1, 1, "x"),
+        ("", start, start, 1, 1, "z"), ("c", start, start, 2, 1, "z"),
+    ])
+
+
+def test_visits_stay_in_the_engine(spark, tmp_path):
+    """Visits are found by the engine's own session windows, not row by row in Python."""
+    spark.createDataFrame([], TOPIC_RECORD_SCHEMA).write.parquet(f"{tmp_path}/in")
+    visits = J.click_visits(J.stream_click_lines(J.unique_records(topic_archive_stream(spark, f"{tmp_path}/in"), "10 minutes")))
+    plan = visits._jdf.queryExecution().analyzed().toString()
+    assert "session_window" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_confirmations(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
