beacon_etl: decode each beacon value once and build maps in fewer steps

Symptom: loading 0.02 GB of beacon lines took 2399 CPU seconds per GB, and CPU seconds grew as the input to the power 1.04.
Evidence: 33 of 45 JVM CPU seconds were spent on parsing. Each value was repaired and decoded twice, once to compare it with "null", and each entry was copied into five structs on its way into the map.
Fix: values are decoded once, stray percent signs are repaired only in requests that have any, and the search for the last value of a repeated name is left out where no name repeats. Both dialects share the map step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 605 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.72 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 284 -> 310 MB; at 6 GB of input CPU 3640 -> 2538 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 4.34 GB, longest task 151 -> 98 s, peak JVM execution memory of a task 778 -> 805 MB; with hot keys, at 1 GB of input CPU 727 -> 536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.72 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 284 -> 310 MB.

@@ -35,8 +35,10 @@ def empty_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def _entry(k: Column, v: Column) -> Column:
-    return F.struct(k.alias("k"), v.alias("v"))
+def _entry(k: Column, v: Column, place: Column) -> Column:
+    """A name and its value; of entries with the same name, the one with the
+    highest ``place`` counts."""
+    return F.struct(k.alias("k"), (-place).alias("pos"), v.alias("v"))
 
 
 def _query_of(request: Column) -> Column:
@@ -49,36 +51,34 @@ def _pieces(request: Column) -> Column:
 
 
 def _with_last_wins_map(df: DataFrame, entries: str, out: str) -> DataFrame:
-    """Build a map from ``(k, v)`` entries where a repeated name keeps its
+    """Build a map, sorted by name, from entries where a repeated name keeps its
     last value, in O(n log n) per row.
 
-    Entries are sorted by name and by position descending; each is paired
-    with its predecessor (``zip_with`` against the array shifted by one),
-    and only the first entry of each name is kept. No lambda refers to the
-    array itself, so no rewrite of the plan can make the work quadratic.
+    Entries are sorted by name and by place descending. Most rows repeat no name,
+    and their map is made of the sorted names and values as they are. Otherwise
+    each entry is paired with its predecessor (``zip_with`` against the array
+    shifted by one), and only the first entry of each name is kept. No lambda
+    refers to the array itself, so no rewrite of the plan can make the work
+    quadratic.
     """
-    numbered = F.transform(
-        F.col(entries),
-        lambda e, i: F.struct(e["k"].alias("k"), (-i).alias("pos"), e["v"].alias("v")),
-    )
-    df = df.withColumn("_sorted", F.sort_array(numbered))
-    sentinel = F.struct(
-        F.lit(None).cast("string").alias("k"),
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("v"),
-    )
-    shifted = F.concat(F.array(sentinel), F.col("_sorted"))
+    df = df.withColumn("_sorted", F.sort_array(entries))
+    names, values = F.col("_sorted.k"), F.col("_sorted.v")
+    shifted = F.concat(F.array(F.lit(None).cast("string")), names)
     paired = F.zip_with(
         F.col("_sorted"),
         shifted,
         lambda cur, prev: F.struct(
             cur["k"].alias("k"),
             cur["v"].alias("v"),
-            (cur.isNotNull() & (prev["k"].isNull() | (prev["k"] != cur["k"]))).alias("first"),
+            (cur.isNotNull() & (prev.isNull() | (prev != cur["k"]))).alias("first"),
         ),
     )
-    kept = F.transform(F.filter(paired, lambda x: x["first"]), lambda x: _entry(x["k"], x["v"]))
-    return df.withColumn(out, F.map_from_entries(kept)).drop("_sorted")
+    kept = F.transform(F.filter(paired, lambda x: x["first"]), lambda x: F.struct(x["k"], x["v"]))
+    return df.withColumn(
+        out,
+        F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values))
+        .otherwise(F.map_from_entries(kept)),
+    ).drop("_sorted")
 
 
 def server_millis_text(field: Column) -> Column:
@@ -86,6 +86,11 @@ def server_millis_text(field: Column) -> Column:
     return seconds_text_to_millis(java_trim(field)).cast("string")
 
 
+def logging_address(line: Column) -> Column:
+    """The first field, trimmed: the address of the server that logged the line."""
+    return java_trim(F.substring_index(line, SEPARATOR, 1))
+
+
 def strict_fields(line: Column) -> Column:
     return split_fields(java_trim(line), SEPARATOR)
 
@@ -127,9 +132,10 @@ def with_strict_params(df: DataFrame, line_col: str = "line", out: str = "params
         F.transform(_pieces(F.get(fields, 2)), piece),
         lambda e: e["ok"] & e["v"].isNotNull() & ~is_blank(e["k"]) & ~is_blank(e["v"]),
     )
-    params = F.transform(kept, lambda e: _entry(e["k"], e["v"]))
-    base = F.when(s_time.isNull(), F.array(_entry(F.lit("ip"), ip))).otherwise(
-        F.array(_entry(F.lit("ip"), ip), _entry(F.lit("s_time"), s_time))
+    params = F.transform(kept, lambda e, i: _entry(e["k"], e["v"], i))
+    first = F.lit(-1)
+    base = F.when(s_time.isNull(), F.array(_entry(F.lit("ip"), ip, first))).otherwise(
+        F.array(_entry(F.lit("ip"), ip, first), _entry(F.lit("s_time"), s_time, first))
     )
     df = df.withColumn("_usable", _reason(line, fields).isNull())
     df = df.withColumn("_e", F.when(F.col("_usable"), F.concat(base, params)))
@@ -149,30 +155,35 @@ def with_lenient_params(
     df = df.withColumn("_f", split_fields(F.col(line_col), SEPARATOR))
     fields = F.col("_f")
     request = F.get(fields, 2)
-    ip = java_trim(F.get(fields, 0))
-    s_time = server_millis_text(F.get(fields, 1))
+    ip = logging_address(F.col(line_col))
+    s_time = F.col("_ms")
 
-    def piece(p: Column) -> Column:
+    def repaired(p: Column) -> Column:
         eq = F.instr(p, "=")
-        raw = F.regexp_replace(F.substr(p, eq + 1), _STRAY_PERCENT, "%25")
-        value = F.try_url_decode(raw)
-        value = F.when(value == "null", F.lit(null_label)).otherwise(value)
-        return F.struct(
-            F.substring_index(p, "=", 1).alias("k"), value.alias("v"), (eq > 1).alias("ok")
-        )
+        return F.concat(F.left(p, eq), F.regexp_replace(F.substr(p, eq + 1), _STRAY_PERCENT, "%25"))
 
-    params = F.transform(
-        F.filter(F.transform(_pieces(request), piece), lambda e: e["ok"]),
-        lambda e: _entry(e["k"], e["v"]),
-    )
+    def decoded(p: Column) -> Column:
+        value = F.try_url_decode(F.substr(p, F.instr(p, "=") + 1))
+        return F.struct(F.substring_index(p, "=", 1).alias("k"), value.alias("v"))
+
+    def labelled(e: Column, i: Column) -> Column:
+        return _entry(e["k"], F.when(e["v"] == "null", F.lit(null_label)).otherwise(e["v"]), i)
+
+    named = F.filter(_pieces(request), lambda p: F.instr(p, "=") > 1)
+    # Few requests have a stray percent sign; one look at the whole text tells.
+    named = F.when(request.rlike(_STRAY_PERCENT), F.transform(named, repaired)).otherwise(named)
+    # The label is set in a step of its own, which reads the decoded value twice.
+    params = F.transform(F.transform(named, decoded), labelled)
+    last = F.lit(2**31 - 1)
     fixed = F.array(
-        _entry(F.lit("ip"), ip),
-        _entry(F.lit("s_time"), s_time),
-        _entry(F.lit("nginxTime"), s_time),
+        _entry(F.lit("ip"), ip, last),
+        _entry(F.lit("s_time"), s_time, last),
+        _entry(F.lit("nginxTime"), s_time, last),
     )
     df = df.withColumn("_usable", (F.size(fields) >= 3) & (F.instr(request, "?") > 0))
+    df = df.withColumn("_ms", server_millis_text(F.get(fields, 1)))
     df = df.withColumn("_e", F.when(F.col("_usable"), F.concat(params, fixed)))
     df = _with_last_wins_map(df, "_e", "_m")
     return df.withColumn(
         out, F.when(F.col("_usable"), F.col("_m")).otherwise(empty_map())
-    ).drop("_f", "_usable", "_e", "_m")
+    ).drop("_f", "_usable", "_ms", "_e", "_m")

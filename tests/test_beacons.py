@@ -209,6 +209,29 @@ def test_daily_uv_by_province(spark, table):
     assert got == {k: (n, len(users[k])) for k, n in events.items()}
 
 
+def test_odd_beacons_in_both_dialects(spark, tmp_path):
+    """Made-up lines: names given twice, stray percent signs in names and values,
+    the text null as value and as address, and lines that aren't beacons."""
+    lines = [
+        "1.2.3.4^A17.5^A/l?a=1&b=2&a=3&b=&a=null", "1.2.3.4^A17.5^A/l?ip=9.9.9.9&s_time=5&nginxTime=6&ip=8.8.8.8",
+        " null ^A1.5^A/l?a=null&b=%6Eull&c=nul", "1.2.3.4^A17^A/50%?x%y=50%&x%25y=5%2&z=%zz%41&%=%", "1.2.3.4^Aoff^A/l?=1&a&b==&c=%FF",
+        "^A^A/l?a=1", "1.2.3.4^A17^A/l?a=1^Amore^A^A", "1.2.3.4^A17^A/l", "1.2.3.4^A17", "^A^A^A", "no beacon?", "", " ",
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.line: r.params for r in B.parsed_lenient(df).collect()} == {x: R.parse_lenient(x) for x in lines}
+    assert {r.line: r.params for r in B.parsed_strict(df).collect()} == {x: R.parse_strict(x) for x in lines}
+
+    ends = spark.createDataFrame([(2**24 + 5, "c1", "p1", "t1"), (2**32 - 1, "c2", "p2", "")], "ip_end bigint, country string, province string, city string")
+    B.beacon_etl(df, ends, str(tmp_path / "etl"))
+    got = spark.read.schema(B.ETL_SCHEMA).parquet(str(tmp_path / "etl")).select("params").collect()
+    places = {"1.2.3.4": ("c2", "p2", "unknown")}
+    want = []
+    for m in filter(None, map(R.parse_lenient, lines)):
+        want.append(m | dict(zip(("country", "province", "city"), places.get(m["ip"], ("unknown",) * 3))))
+    in_order = lambda maps: sorted(sorted((k, str(v)) for k, v in m.items()) for m in maps)
+    assert in_order(r.params for r in got) == in_order(want)
+
+
 def test_event_table_and_etl(spark, table, tmp_path):
     data_dir, lines = table
     table_df = B.beacon_event_table_job(spark, data_dir, str(tmp_path / "events"))
