beacon_etl: look up each logging address once and leave events in place

Symptom: loading 0.02 GB of beacon lines shuffled 67 MB, eight times as much as for a tenth of the lines.
Evidence: the join with the address ranges sent whole events to tasks by block of addresses. Logging servers are few and share a block, so that nearly all events went to one task.
Fix: the distinct logging addresses are read from the lines, looked up and saved first. Spark then sees how few they are and sends them to the events. If they are many, it still chooses a shuffle join. The lines are read once more for this, for their first field only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 605 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.72 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 284 -> 310 MB; at 6 GB of input CPU 3640 -> 2538 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 4.34 GB, longest task 151 -> 98 s, peak JVM execution memory of a task 778 -> 805 MB; with hot keys, at 1 GB of input CPU 727 -> 536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.72 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 284 -> 310 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.beacon import (
     NULL_LABEL,
+    SEPARATOR,
+    logging_address,
     strict_reject_reason,
     with_lenient_params,
     with_strict_params,
@@ -27,7 +29,7 @@ from clickscope.functions.delimited import java_trim
 from clickscope.operators.relational import pin_column
 from clickscope.plans import geo
 from clickscope.sinks.files import write_partitioned
-from clickscope.session import scratch_path
+from clickscope.session import scratch_path, stored
 from clickscope.sources.files import read_lines, read_table
 
 # Declared event kinds: parameter value, id and name.
@@ -176,10 +178,22 @@ def daily_uv_by_province(parsed: DataFrame, city_ends: DataFrame) -> DataFrame:
     )
 
 
-def add_geography(parsed: DataFrame, city_ends: DataFrame, unknown: str = geo.UNKNOWN) -> DataFrame:
+def add_geography(
+    parsed: DataFrame, city_ends: DataFrame, unknown: str = geo.UNKNOWN, addresses: DataFrame | None = None
+) -> DataFrame:
     """Add ``country``, ``province`` and ``city`` entries to each map from
-    the address in its ``ip`` entry."""
-    located = geo.enrich_geo(parsed.withColumn("_ip", param("ip")), city_ends, "_ip", unknown)
+    the address in its ``ip`` entry.
+
+    ``addresses``, if given, has every such address once, as ``ip``. These are
+    then looked up in place of the events and saved as a table, so Spark knows
+    how few they are and can join them without moving the events.
+    """
+    events = parsed.withColumn("_ip", param("ip"))
+    if addresses is None:
+        located = geo.enrich_geo(events, city_ends, "_ip", unknown)
+    else:
+        places = stored(geo.enrich_geo(addresses, city_ends, "ip", unknown), "address-places")
+        located = events.join(places, events["_ip"].eqNullSafe(places["ip"]), "left")
     places = F.create_map(*[x for name in ("country", "province", "city") for x in (F.lit(name), F.col(name))])
     rest = F.map_filter("params", lambda k, _: ~k.isin("country", "province", "city"))
     return located.select("line", F.map_concat(rest, places).alias("params"))
@@ -192,7 +206,8 @@ def beacon_etl(lines: DataFrame, city_ends: DataFrame, path: str) -> None:
     """Lenient parse, geography, UTC day; written partitioned by day.
     Rerunning a day replaces that day only."""
     parsed = parsed_lenient(lines).where(F.size("params") > 0)
-    events = add_geography(parsed, city_ends)
+    addresses = lines.where(F.contains("line", F.lit(SEPARATOR))).select(logging_address(F.col("line")).alias("ip"))
+    events = add_geography(parsed, city_ends, addresses=addresses.distinct())
     s_time = param("s_time").try_cast("bigint")
     out = events.select("params", utc_day_of_millis(s_time).alias("day"))
     write_partitioned(out, path, ["day"])

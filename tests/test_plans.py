@@ -67,6 +67,20 @@ def test_beacon_geography_parses_once_and_keeps_events_in_place(spark, sf_dir):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_beacon_load_keeps_events_in_place_beside_many_ranges(spark, sf_dir, monkeypatch):
+    """The listed ranges are too large to send to every task; the few addresses aren't."""
+    written = []
+    monkeypatch.setattr(beacons, "write_partitioned", lambda df, path, days: written.append(_plan(df)))
+    lines = spark.read.parquet(f"{sf_dir}/beacon_log.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        beacons.beacon_etl(lines, spark.read.parquet(f"{sf_dir}/ip_city_ends.parquet"), "unused")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in written[0] and "BroadcastHashJoin" in written[0]
+
+
 @pytest.mark.parametrize("job", [topics.click_counts_by_key_job, topics.replay_from_offsets_job])
 def test_record_copies_are_found_by_hashing(spark, sf_dir, job):
     assert "SortAggregate" not in _plan(job(spark, sf_dir))
