@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clickscope.operators.relational import pin_column
 from clickscope.plans.topics import (
     CLICKS_CTE,
     CLICK_EVENTS_EXTRACT_SQL,
@@ -195,9 +196,9 @@ def confirmed_clicks(clicks: DataFrame, events: DataFrame, within_seconds: int =
     """
     within = within_seconds * 1_000_000
     click = F.struct("partition", "offset", "item", "category", F.col("timestamp").alias("clicked_at"))
-    seen = clicks.select("timestamp", "user", click.alias("click")).unionByName(
-        events.where("uid is not null").select("timestamp", F.col("uid").alias("user")), allowMissingColumns=True
-    )
+    # Pinned, or the filter would parse each event's message again.
+    known = pin_column(events.select("timestamp", F.col("uid").alias("user")), "user").where("user is not null")
+    seen = clicks.select("timestamp", "user", click.alias("click")).unionByName(known, allowMissingColumns=True)
     slot = F.window("timestamp", f"{2 * within_seconds} seconds", f"{within_seconds} seconds")
     since = F.unix_micros("timestamp") - F.unix_micros("slot.start")
     slots = (

@@ -138,3 +138,14 @@ def test_confirmations_without_pairs(spark, tmp_path):
     got = out.select("user", F.unix_micros("clicked_at"), "confirmations", F.unix_micros("confirmed_at"))
     want = [("busy", start + i * 1000, n - i, start + i * 1000) for i in range(n)]
     assert Counter(map(tuple, got.collect())) == Counter([*want, ("edge", edge, 2, edge), ("alone", edge, 0, None)])
+
+
+def test_confirmations_filter_events_without_parsing_again(spark, data_root):
+    records = spark.read.parquet(f"{data_root}/sf0.01/topic_records.parquet")
+    confirmed = J.confirmed_clicks(
+        topics.parse_click_lines(J.topic_stream(records, "user-clicks"), also=["timestamp"]),
+        topics.parse_click_events(J.topic_stream(records, "click-events"), also=["timestamp"]),
+    )
+    lines = confirmed._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("from_json" in x for x in lines)
+    assert not [x for x in lines if "Filter" in x and "from_json" in x]
